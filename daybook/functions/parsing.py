@@ -11,7 +11,7 @@ from daybook.functions.days import midnight
 
 # The accepted spellings of instants, amounts and flags.
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_INSTANT = rf"(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z| UTC|[+-]{_CLOCK})?)?"
+_INSTANT = rf"\d{{4}}-\d{{2}}-\d{{2}}(?:[ T]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?(?:Z| UTC|[+-]{_CLOCK})??)?"
 _AMOUNT = r"[+-]?\d{1,12}(?:\.\d\d?)?"
 _FLAG = r"(?i:false|true)"
 
@@ -38,17 +38,18 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _is_instant(text: str) -> str:
-    return f"({_matches(text, _INSTANT)} AND try_cast({text} AS DATE) IS NOT NULL)"
+    return f"({_matches(text, _INSTANT)} AND (try_cast({text} AS DATE) >= DATE '0001-01-01') IS TRUE)"
 
 
 def _to_instant(text: str) -> str:
     """Every branch spells out UTC, because a bare time would be read in the session's zone."""
     return f"""CASE
+        WHEN octet_length({text}) = 19 THEN try_cast({text} || 'Z' AS TIMESTAMP_LTZ)
         WHEN octet_length({text}) <= 10 THEN {midnight(f"unix_date(try_cast({text} AS DATE))")}
         WHEN octet_length({text}) >= 25 AND substr({text}, -6, 1) IN ('+', '-')
             THEN try_cast(left({text}, octet_length({text}) - 6) || 'Z' AS TIMESTAMP_LTZ)
                 - try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)
-        ELSE try_cast(replace(replace({text}, ' UTC'), 'Z') || 'Z' AS TIMESTAMP_LTZ)
+        ELSE try_cast(IF(substr({text}, -1) > '9', {text}, {text} || 'Z') AS TIMESTAMP_LTZ)
     END"""
 
 

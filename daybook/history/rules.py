@@ -69,11 +69,11 @@ def segment(usage_rate: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def rating(rows_in_use: str, rows: str) -> dict[str, str]:
+def rating(usage_rate: str) -> dict[str, str]:
     """Formulas for a history row's status, usage rate, risk segment and scope."""
     return {
         "reporting_date_status": ROW_STATUS,
-        "usage_rate_last_180d": f"({rows_in_use}) / ({rows})",
+        "usage_rate_last_180d": usage_rate,
         "account_segmentation": segment("usage_rate_last_180d"),
         "portfolio_scope": f"reporting_date_status IN ({quoted(IN_SCOPE_STATUSES)})",
     }

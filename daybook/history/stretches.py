@@ -10,37 +10,21 @@ account has, it brings at most one row per calendar day into a window.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
 from daybook.functions.days import effective_day
 from daybook.history import rules, usage
 from daybook.history.calendar import REPORTING_DAY_OF_PAYMENT, Calendar
-from daybook.operators.credit import BEFORE, IN_ORDER, SO_FAR, with_opening_credit
+from daybook.operators.credit import BEFORE, IN_ORDER, SO_FAR, WHOLE_LIFE, with_opening_credit
 from daybook.operators.layout import spread_by
 
-NO_BOOKING = "array(string(NULL))"
+# A day without bookings has a single row, whose status is null.
+NO_BOOKING = {"statuses": "array(string(NULL))", "marks_if_on": "chr(1)", "marks_if_off": "chr(0)"}
 
 # All that the history needs to know of a payment.
 PAYMENT_COLUMNS = ("account_id", "is_down_payment", "paid_at", "amount_cents")
 
-# The columns of a finished stretch that vary within an account. All others describe the account.
-OWN_COLUMNS = (
-    "start_day",
-    "end_day",
-    "days",
-    "start_amount_cents",
-    "start_instalment_cents",
-    "paid_cents",
-    "repaid_cents",
-    "statuses",
-    "credited_cents",
-    "opening_cents",
-    "credit_days",
-    "next_cut_off_day",
-    "prior_cut_off_day",
-    "usage",
-)
-
 
 def daily_payments(payments: DataFrame) -> DataFrame:
     """Totals per account and reporting day, which is the day after the payment. Works on streams too.
@@ -137,12 +121,24 @@ def with_credit(stretches: DataFrame) -> DataFrame:
 
 
 def with_past(stretches: DataFrame) -> DataFrame:
-    """Add what a stretch must know of those before it: the latest cut-off and the usage so far."""
+    """Add what a stretch must know of those before it: the latest cut-off, and the recent `use_marks`.
+
+    An account's marks are joined once and are no longer than its history, so at most a few kilobytes.
+    """
+    days_on = "int(IF(start_day < billing_day OR paid_cents >= price_cents, days, least(credit_days, days)))"
+    marks = f"binary(repeat(marks_if_on, {days_on}) || repeat(marks_if_off, int(days) - {days_on}))"
+    rows = "int(days) * size(statuses)"
     return (
-        stretches.select("*", *named(**usage.PATTERN))
-        .select("*", *named(prior_cut_off_day=f"max(next_cut_off_day) OVER ({BEFORE})", **usage.COUNTS_BEFORE))
-        .select("*", *named(usage=usage.STRUCT))
-        .drop("top_up_cents", *usage.PATTERN, *usage.COUNTS_BEFORE)
+        stretches.select(
+            "*",
+            *named(
+                prior_cut_off_day=f"max(next_cut_off_day) OVER ({BEFORE})",
+                _all_marks=f"listagg({marks}) OVER ({WHOLE_LIFE})",
+                _rows_through=f"sum({rows}) OVER ({SO_FAR})",
+            ),
+        )
+        .select("*", *named(use_marks=usage.last_marks("_all_marks", f"({rows} + {usage.ROWS_BEFORE})", "int(_rows_through)")))
+        .drop("top_up_cents", "marks_if_on", "marks_if_off", "_all_marks", "_rows_through")
     )
 
 
@@ -154,16 +150,23 @@ def dated_bookings(write_offs: DataFrame) -> DataFrame:
 
 
 def with_statuses(rows: DataFrame, bookings: DataFrame, day: str) -> DataFrame:
-    """Add `statuses`: the write-off statuses in force on a day, sorted with null first.
-
-    The history has one row per element, so an account without a booking gets a single null.
-    """
-    per_account = bookings.groupBy("account_id").agg(
-        *named(_bookings="sort_array(collect_list(struct(write_off_status, day)))")
+    """Add the write-off `statuses` in force on a day, sorted with null first, and that day's possible marks."""
+    periods = (
+        bookings.groupBy(*named(booked_account="account_id"))
+        .agg(*named(booked="sort_array(collect_list(struct(write_off_status AS status, day)))"))
+        .select("*", *named(since="explode(array_distinct(booked.day))"))
+        .select(
+            "booked_account",
+            "since",
+            *named(
+                until="array_min(filter(booked.day, day -> day > since))",
+                _statuses="filter(booked, booking -> booking.day <= since).status",
+                _marks_if_on=usage.day_marks("_statuses", device_works=True),
+                _marks_if_off=usage.day_marks("_statuses", device_works=False),
+            ),
+        )
     )
-    in_force = f"filter(_bookings, booking -> booking.day <= {day}).write_off_status"
-    return (
-        rows.join(per_account, "account_id", "left")
-        .select("*", *named(statuses=f"IF(size({in_force}) > 0, {in_force}, {NO_BOOKING})"))
-        .drop("_bookings")
+    in_force = F.expr(f"account_id = booked_account AND since <= {day} AND ({day} >= until) IS NOT TRUE")
+    return rows.join(periods, in_force, "left").select(
+        rows["*"], *named(**{name: f"coalesce(_{name}, {default})" for name, default in NO_BOOKING.items()})
     )

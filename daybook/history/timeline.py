@@ -1,6 +1,6 @@
 """The account history in compact form, from which any of its days can be produced."""
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ def daily_payments_and_calendar(payments: DataFrame) -> tuple[DataFrame, Calenda
     return daily, Calendar.of(daily)
 
 
+@dataclass(frozen=True)
 class Timeline:
     """Every account's history as stretches of uneventful days.
 
@@ -27,9 +28,8 @@ class Timeline:
     account-by-day table is never shuffled, sorted or held in memory.
     """
 
-    def __init__(self, stretches: DataFrame, calendar: Calendar):
-        self.stretches = stretches
-        self.calendar = calendar
+    stretches: DataFrame
+    calendar: Calendar
 
     @classmethod
     def build(
@@ -39,7 +39,7 @@ class Timeline:
         bookings = None if write_offs is None else stretches.dated_bookings(write_offs)
         credited = stretches.with_credit(stretches.payment_stretches(accounts, daily, calendar, bookings))
         if bookings is None:
-            booked = credited.select("*", *named(statuses=stretches.NO_BOOKING))
+            booked = credited.select("*", *named(**stretches.NO_BOOKING))
         else:
             booked = stretches.with_statuses(credited, bookings, "start_day")
         return cls(stretches.with_past(booked), calendar)
@@ -54,67 +54,46 @@ class Timeline:
         """The history without write-offs, for jobs that look at money alone."""
         return cls.build(portfolio.accounts, *daily_payments_and_calendar(portfolio.payments))
 
-    @classmethod
-    def from_pieces(cls, pieces: DataFrame, calendar: Calendar) -> "Timeline":
-        """A timeline over `pieces` that were stored earlier."""
-        timeline = cls(usage.first_pieces(pieces), calendar)
-        timeline.pieces = pieces
-        return timeline
-
-    @cached_property
-    def pieces(self) -> DataFrame:
-        """The stretches, split further so that each also knows its usage rates."""
-        return usage.split_into_pieces(self.stretches, stretches.OWN_COLUMNS)
-
     def staged(self) -> "Timeline":
         """The same timeline computed once, for a job that reads it several times."""
-        return Timeline.from_pieces(staged(self.pieces, "timeline"), self.calendar)
+        return Timeline(staged(self.stretches, "timeline"), self.calendar)
 
     def without_last(self, days: int) -> "Timeline":
         """The dated history as it stood some days ago. No day depends on a later one, so it is a cut."""
         calendar = self.calendar.without_last(days)
-        pieces = (
-            self.pieces.where(f"start_day <= {calendar.last_day}")
-            .withColumn("end_day", F.expr(f"least(end_day, {calendar.last_day})"))
-            .withColumn("days", F.expr("end_day - start_day + 1"))
-            .withColumn("to_row", F.expr(f"least(to_row, {usage.LAST_ROW})"))
-        )
-        return Timeline.from_pieces(pieces, calendar)
+        return Timeline(self.stretches.where(f"start_day <= {calendar.last_day}"), calendar)
+
+    def where(self, condition: str) -> "Timeline":
+        """Only the stretches that meet a condition, so that the others need not be expanded."""
+        return Timeline(self.stretches.where(condition), self.calendar)
 
     def days(self, pick: Pick = every_day) -> DataFrame:
         """One row per account and picked day: payments, credit, device status and lateness."""
-        spans = self.stretches.select("*", *named(from_day="start_day", to_day="end_day"))
-        return with_day_values(pick(spans))
+        spans = self.stretches.select("*", *named(from_day="start_day", to_day=f"least(end_day, {self.calendar.last_day})"))
+        return _with_day_values(pick(spans))
 
     def rows(self, pick: Pick = every_day) -> DataFrame:
-        """Like `days`, but once per write-off status in force, with usage rate, segment and scope.
-
-        `place` numbers the rows of a day from 0, and `row_number` those of an account from 1.
-        """
-        spans = (
-            self.pieces.selectExpr("*", "posexplode(statuses) AS (place, write_off_status)")
-            .select(
-                "*",
-                *named(
-                    origin="usage.origin + place",
-                    from_day=f"start_day + {usage.days_through('from_row - 1', 'origin')}",
-                    to_day=f"start_day + {usage.days_through('to_row', 'origin')} - 1",
-                ),
-            )
-            .where("(from_day > to_day) IS NOT TRUE")
-        )
-        in_use = f"{usage.rows_in_use('usage', 'row_number')} - {usage.rows_in_use('trailing_usage', 'left_row')}"
-        return with_day_values(pick(spans)).select(
-            "*",
-            *named(
-                row_number="origin + usage.rows_per_day * coalesce(day - start_day + 1, 1)",
-                left_row=f"row_number - {rules.USAGE_ROWS}",
-                **rules.rating(in_use, f"least(row_number, {rules.USAGE_ROWS})"),
-            ),
-        )
-
-
-def with_day_values(days: DataFrame) -> DataFrame:
+        """Like `days`, but once per write-off status in force, with usage rate, segment and scope."""
+        return _rated(self.days(pick).selectExpr("*", "posexplode(statuses) AS (place, write_off_status)"))
+
+    def row_at(self, place: str, pick: Pick = every_day) -> DataFrame:
+        """Of each picked day's `rows`, only the one at a place, counted from 0; none where that is null."""
+        placed = self.days(pick).select("*", *named(place=place, write_off_status="get(statuses, place)"))
+        return _rated(placed.where("place IS NOT NULL"))
+
+
+def _rated(rows: DataFrame) -> DataFrame:
+    days_left = "int(days - coalesce(day - start_day, 0))"
+    return rows.select(
+        "*",
+        *named(
+            mark=f"length(use_marks) - {days_left} * size(statuses) + place + 1",
+            **rules.rating(usage.usage_rate("use_marks", through="mark")),
+        ),
+    )
+
+
+def _with_day_values(days: DataFrame) -> DataFrame:
     """Work out how things stand on the `day` of each row, from the stretch that holds it."""
     return days.select(
         "*",

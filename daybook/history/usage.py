@@ -1,99 +1,29 @@
 """The trailing usage rate, without a sliding window over days.
 
-The rows in use among the last 181 are a difference of two running counts: the count at this row,
-minus the count 181 rows earlier. Within a stretch the running count is a simple function of the row
-number, held in a small `usage` struct. So a row needs only its own stretch's struct and that of the
-stretch 181 rows back. Stretches are split into *pieces* wherever the latter changes.
+Use is recorded as *marks*: one byte per history row, 1 if the row counts as in use and 0 if not. A
+stretch carries its own marks behind those of the 180 rows before it, so the usage rate of any of its
+rows is a count of set bits in a slice.
 
-Rows, not days, are counted: a day has one row for each write-off status in force, each at a fixed
-*place*. The row of a null status, which comes first, follows the device. Any other row is in use
-only if its booking happens to be spelled like a status in use.
+Rows, not days, are counted: a day has one row for each write-off status in force.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from daybook.functions.columns import named
+from daybook.functions.columns import quoted
 from daybook.history.rules import IN_USE_STATUSES, USAGE_ROWS
-from daybook.operators.credit import BEFORE
-
-_BOOKED = [status.lower() for status in IN_USE_STATUSES]
-
-# The device works on the first `days_in_use` days of a stretch. Places count from 1; 0 is absent.
-PATTERN = {
-    "rows_per_day": "bigint(size(statuses))",
-    "days_in_use": """CASE
-        WHEN statuses[0] IS NOT NULL THEN 0
-        WHEN start_day < billing_day OR paid_cents >= price_cents THEN days
-        ELSE least(credit_days, days)
-    END""",
-    **{f"{name}_place": f"array_position(statuses, '{name.upper()}')" for name in _BOOKED},
-}
-
-_BOOKED_PER_DAY = " + ".join(f"int({name}_place > 0)" for name in _BOOKED)
-COUNTS_BEFORE = {
-    "rows_before": f"coalesce(sum(days * rows_per_day) OVER ({BEFORE}), 0)",
-    "in_use_before": f"coalesce(sum(days_in_use + days * ({_BOOKED_PER_DAY})) OVER ({BEFORE}), 0)",
-}
-
-# The origin of a place is the row number it would have had on the day before the stretch.
-_BOOKED_ORIGINS = ", ".join(
-    f"IF({name}_place > 0, rows_before + {name}_place - rows_per_day, NULL) AS {name}_origin" for name in _BOOKED
-)
-STRUCT = f"""struct(
-    rows_per_day, days_in_use, in_use_before, rows_before + 1 - rows_per_day AS origin, {_BOOKED_ORIGINS}
-)"""
-
-FIRST_ROW = "usage.origin + usage.rows_per_day"
-LAST_ROW = "usage.origin + usage.rows_per_day * (days + 1) - 1"
-
-
-def days_through(row: str, origin: str, usage: str = "usage") -> str:
-    """On how many days of a stretch the place with this origin comes at or before a row number."""
-    return f"(({row} - {origin}) DIV {usage}.rows_per_day)"
 
+ROWS_BEFORE = USAGE_ROWS - 1
 
-def rows_in_use(usage: str, row: str) -> str:
-    """The account's rows in use through a row number, given the struct of the stretch holding it."""
-    device = f"least({usage}.days_in_use, {days_through(row, f'{usage}.origin', usage)})"
-    booked = (f"coalesce({days_through(row, f'{usage}.{name}_origin', usage)}, 0)" for name in _BOOKED)
-    return f"coalesce({usage}.in_use_before + {device} + {' + '.join(booked)}, 0)"
 
+def day_marks(statuses: str, device_works: bool) -> str:
+    """The marks of one day. The row of a null status follows the device; others go by their spelling."""
+    in_use = f"coalesce(status IN ({quoted(IN_USE_STATUSES)}), {device_works})"
+    return f"array_join(transform({statuses}, status -> chr(int({in_use}))), '')"
 
-def split_into_pieces(stretches: DataFrame, own_columns: Sequence[str]) -> DataFrame:
-    """Repeat each stretch once per run of rows, `from_row` to `to_row`, with one `trailing_usage`.
 
-    Each stretch announces itself twice: at its own first row, and 181 rows later, where its rows
-    begin to leave the window. Carrying both kinds of announcement forward pairs them up.
-    """
-    of_account = [column for column in stretches.columns if column not in own_columns]
-    in_order = "PARTITION BY account_id ORDER BY from_row"
-    announcements = stretches.select("*", *named(_delay=f"explode(array(0, {USAGE_ROWS}))")).select(
-        *of_account,
-        *named(
-            from_row=f"{FIRST_ROW} + _delay",
-            _entering=f"IF(_delay = 0, struct({', '.join(own_columns)}), NULL)",
-            _leaving="IF(_delay > 0, usage, NULL)",
-        ),
-    )
-    paired = announcements.select(
-        *of_account,
-        "from_row",
-        *named(
-            _next_row=f"lead(from_row) OVER ({in_order})",
-            _stretch=f"last(_entering, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
-            trailing_usage=f"last(_leaving, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
-        ),
-    )
-    return (
-        paired.select("*", "_stretch.*")
-        .select("*", *named(to_row=f"least(_next_row - 1, {LAST_ROW})"))
-        .where("from_row <= to_row")
-        .drop("_stretch", "_next_row")
-    )
+def last_marks(marks: str, rows: int | str, through: str) -> str:
+    """At most `rows` marks that end at the position `through`."""
+    return f"substr({marks}, greatest({through} - {rows}, 0) + 1, least({through}, {rows}))"
 
 
-def first_pieces(pieces: DataFrame) -> DataFrame:
-    """The stretches that pieces were split from."""
-    return pieces.where(f"from_row = {FIRST_ROW}").drop("trailing_usage", "from_row", "to_row")
+def usage_rate(marks: str, through: str) -> str:
+    """The share in use among the row at the position `through` and up to 180 rows before it."""
+    return f"bitmap_count({last_marks(marks, USAGE_ROWS, through)}) / least({through}, {USAGE_ROWS})"

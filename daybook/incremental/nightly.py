@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named, quoted
-from daybook.history import rules, stretches
+from daybook.history import rules, stretches, usage
 from daybook.history.calendar import Calendar
 from daybook.history.daily import published
 from daybook.history.timeline import Timeline
@@ -28,9 +28,8 @@ HISTORY_COLUMNS = (
     "portfolio_scope",
 )
 
-# What a night needs of the night before, besides `recent_use`: a 1 or 0 per recent history row.
-_CARRIED = ("paid_cents", "repaid_cents", "credited_cents", "credit_cents", "used_cents", "cut_off_day")
-_ROWS_CARRIED = rules.USAGE_ROWS - 1
+# What a night needs of the night before.
+_CARRIED = ("paid_cents", "repaid_cents", "credited_cents", "credit_cents", "used_cents", "cut_off_day", "use_marks")
 
 
 class NightlyHistory:
@@ -61,33 +60,17 @@ class NightlyHistory:
         self.history.append(_history_rows(self.carry.read()), batch=day)
 
 
-def _marks(device_status: str) -> str:
-    """One character per history row of a day: 1 if the row counts as in use."""
-    in_use = f"coalesce(status, {device_status}) IN ({quoted(rules.IN_USE_STATUSES)})"
-    return f"array_join(transform(statuses, status -> IF({in_use}, '1', '0')), '')"
-
-
 def _carry_after(timeline: Timeline) -> DataFrame:
-    on, off = _marks("'ENABLED'"), _marks("'DISABLED'")
-    marks = f"repeat({on}, int(usage.days_in_use)) || repeat({off}, int(days - usage.days_in_use))"
-    return (
-        timeline.days(spans.on("end_day"))
-        .where(f"day > {timeline.calendar.last_day - _ROWS_CARRIED}")
-        .groupBy("account_id")
-        .agg(
-            *named(
-                **{column: f"max_by({column}, day)" for column in _CARRIED},
-                recent_use=f"right(array_join(sort_array(collect_list(struct(day, {marks} AS marks))).marks, ''), {_ROWS_CARRIED})",
-            )
-        )
-    )
+    return timeline.days(spans.on(timeline.calendar.last_day)).select("account_id", *_CARRIED)
 
 
 def _advance(day: int, accounts: DataFrame, carry: DataFrame, daily: DataFrame, write_offs: DataFrame) -> DataFrame:
     """Every account registered by `day`, moved on by one day. A new account starts from nothing."""
-    yesterday = carry.select("account_id", *named(before=f"struct({', '.join(_CARRIED)}, recent_use)"))
+    yesterday = carry.select("account_id", *named(before=f"struct({', '.join(_CARRIED)})"))
     received = daily.where(f"day = {day}").select("account_id", *named(received="struct(amount_cents, instalment_cents)"))
     is_cut_off = "paid_cents < price_cents AND used_cents = 0 AND before.used_cents > 0"
+    works = f"device_status IN ({quoted(rules.IN_USE_STATUSES)})"
+    recent_marks = usage.last_marks("before.use_marks", usage.ROWS_BEFORE, through="length(before.use_marks)")
     return (
         stretches.with_contract_days(accounts, Calendar(day, day))
         .where("first_day IS NOT NULL")
@@ -109,19 +92,18 @@ def _advance(day: int, accounts: DataFrame, carry: DataFrame, daily: DataFrame,
                 **spend(available="coalesce(before.credit_cents, 0) + top_up_cents"),
                 cut_off_day=f"IF({is_cut_off}, day, before.cut_off_day)",
                 **rules.STANDING,
-                recent_use=f"right(coalesce(before.recent_use, ''), {_ROWS_CARRIED}) || {_marks('device_status')}",
+                use_marks=f"coalesce({recent_marks}, X'') || binary(IF({works}, marks_if_on, marks_if_off))",
             ),
         )
     )
 
 
 def _history_rows(today: DataFrame) -> DataFrame:
-    through_this_row = "left(recent_use, length(recent_use) - size(statuses) + place + 1)"
     rows = today.selectExpr("*", "posexplode(statuses) AS (place, write_off_status)").select(
         "*",
         *named(
-            marks=f"right({through_this_row}, {rules.USAGE_ROWS})",
-            **rules.rating(rows_in_use="length(replace(marks, '0'))", rows="length(marks)"),
+            mark="length(use_marks) - size(statuses) + place + 1",
+            **rules.rating(usage.usage_rate("use_marks", through="mark")),
         ),
     )
     return published(rows, *HISTORY_COLUMNS)

@@ -17,6 +17,7 @@ from daybook.functions.columns import named
 IN_ORDER = "PARTITION BY account_id ORDER BY start_day"
 SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
 BEFORE = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+WHOLE_LIFE = f"{IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def with_opening_credit(stretches: DataFrame, **alongside: str) -> DataFrame:

@@ -21,6 +21,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """End a span of generated code here, without moving a row.
+
+    Spark fuses consecutive steps into one Java method, and the JVM refuses to compile a method over
+    8,000 bytes, which then runs many times slower. A `coalesce` that merges nothing separates them.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def salted_join(many: DataFrame, few: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
     """An inner join that spreads each key's rows of `many` over several tasks by copying those of `few`.
 

@@ -36,7 +36,7 @@ _DEFINITIONS = {
     "cleaned_write_offs": lambda m: cleaning.published_write_offs(m.portfolio.write_offs),
     DAILY_PAYMENTS: lambda m: daily_payments(m.portfolio.payments),
     "date_spine": lambda m: m.calendar.spine(m.portfolio.spark),
-    TIMELINE: lambda m: Timeline.build(m.portfolio.accounts, m[DAILY_PAYMENTS], m.calendar, m.portfolio.write_offs).pieces,
+    TIMELINE: lambda m: Timeline.build(m.portfolio.accounts, m[DAILY_PAYMENTS], m.calendar, m.portfolio.write_offs).stretches,
     "accounts_history_beginner": lambda m: daily.basic_history(m.timeline),
     "accounts_history_advanced": lambda m: daily.full_history(m.timeline),
     "cohorts_beginner": lambda m: curves.curves_by_age(curves.age_points(m.timeline)),
@@ -88,7 +88,7 @@ class Models:
 
     @cached_property
     def timeline(self) -> Timeline:
-        return Timeline.from_pieces(self[TIMELINE], self.calendar)
+        return Timeline(self[TIMELINE], self.calendar)
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -67,7 +67,7 @@ def cash_by_state(timeline: Timeline, payments: DataFrame) -> DataFrame:
         .groupBy("account_id", *named(day=utc_day("paid_at"), channel=f"coalesce(channel, '{UNKNOWN}')"))
         .agg(*named(payments="count(*)", cents="sum(amount_cents)"))
     )
-    states = states_on(timeline, spans.on("end_day")).select("account_id", "day", "state")
+    states = states_on(timeline, spans.on("to_day")).select("account_id", "day", "state")
     return (
         incoming.join(states, ["account_id", "day"], "left")
         .groupBy(*named(payment_month=period_start("day"), channel="channel", state="coalesce(state, 'NONE')"))

@@ -15,6 +15,7 @@ from daybook.functions.days import as_date, midnight
 from daybook.functions.numbers import at_least_zero, money, stable_sum
 from daybook.history import rules
 from daybook.history.timeline import Timeline
+from daybook.operators.layout import compiled_apart
 from daybook.operators.spans import Pick, every_day
 from daybook.risk import defaults, lateness, lifetime, segments
 from daybook.risk.repossession import Repossession
@@ -70,10 +71,9 @@ BOOKING_COLUMNS = (
 def exposures(timeline: Timeline, pick: Pick = every_day) -> DataFrame:
     """The active accounts on the picked days: of each day, the first history row that is in scope."""
     device_place = f"IF(statuses[0] IS NULL AND device_status IN ({quoted(rules.IN_SCOPE_STATUSES)}), 1, NULL)"
-    booked_places = (f"nullif(array_position(statuses, '{status}'), 0)" for status in rules.IN_SCOPE_STATUSES)
+    booked_places = (f"nullif(int(array_position(statuses, '{status}')), 0)" for status in rules.IN_SCOPE_STATUSES)
     return (
-        timeline.rows(pick)
-        .where(f"place + 1 <=> coalesce({device_place}, least({', '.join(booked_places)}))")
+        timeline.row_at(f"coalesce({device_place}, least({', '.join(booked_places)})) - 1", pick)
         .select(
             "account_id",
             "branch_id",
@@ -84,6 +84,7 @@ def exposures(timeline: Timeline, pick: Pick = every_day) -> DataFrame:
             "repaid_cents",
             *named(financed_cents=rules.FINANCED_CENTS, usage_segment="account_segmentation"),
         )
+        .transform(compiled_apart)
     )
 
 

@@ -64,13 +64,13 @@ def _journeys(timeline: Timeline) -> DataFrame:
     """
     last_day = timeline.calendar.last_day
     usage_rates = {
-        f"usage_at_{threshold}": f"min_by(usage_rate_last_180d, IF(chunk >= {threshold}, row_number, NULL))"
+        f"usage_at_{threshold}": f"min_by(usage_rate_last_180d, IF(chunk >= {threshold}, day, NULL))"
         for threshold in range(1, CHUNKS)
     }
     segments = [f"IF(day_one_rows > 0, '{AT_REGISTRATION}', NULL)", *map(rules.segment, usage_rates)]
     return (
         timeline.rows(spans.on_each("start_day", f"{last_day}L"))
-        .select("*", *named(chunk=chunk_of("perc_paid")))
+        .select("*", *named(chunk=f"IF(place = 0, {chunk_of('perc_paid')}, NULL)"))
         .groupBy("account_id")
         .agg(
             *named(

@@ -1,15 +1,23 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# The library applies these to its own writes in any session that has not chosen otherwise.
+WRITE_SETTINGS = {
     # Raw text is dear to parse for its size, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Spark's default, INT96, is deprecated, slow, and useless for skipping data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+SETTINGS = WRITE_SETTINGS | {
+    "spark.sql.session.timeZone": "UTC",
     # Jobs share most of their generated code; keeping it spares the JVM compiling it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,3 +26,16 @@ def session(name: str = "daybook", overrides: dict[str, str] | None = None) -> S
     """Start or join a session. The master and the cluster's size are left to `spark-submit`."""
     settings = SparkConf(loadDefaults=False).setAll(list((SETTINGS | (overrides or {})).items()))
     return SparkSession.builder.appName(name).config(conf=settings).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves unset."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from daybook.functions.columns import named
-from daybook.sources.schemas import SCHEMAS
+from daybook.session import default_settings
+from daybook.sources.schemas import RAW_TABLES, SCHEMAS
+from daybook.storage.tables import Warehouse
 
 # The extracts' dialect: RFC 4180 quoting, values kept exactly as written, times to the microsecond.
 CSV_DIALECT = {
@@ -18,7 +20,7 @@ CSV_DIALECT = {
 }
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, **dialect: str) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, name: str, line_end: str = "\n") -> DataFrame:
     """Read `<name>.csv`, a file or a folder of files, under its declared schema.
 
     The read fails on any file whose header differs from the schema, and on any malformed record.
@@ -26,11 +28,23 @@ def read_extract(spark: SparkSession, folder: str, name: str, **dialect: str) ->
     """
     return (
         spark.read.schema(SCHEMAS[name])
-        .options(**(CSV_DIALECT | dialect), multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .options(**(CSV_DIALECT | {"lineSep": line_end}), multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(f"{folder}/{name}.csv")
     )
 
 
+def load(folder: str, warehouse: Warehouse, line_end: str = "\n") -> None:
+    """Replace the stored raw tables. None is replaced unless all three extracts could be read."""
+    # Spark compares headers under this setting.
+    with default_settings(warehouse.spark, {"spark.sql.caseSensitive": "true"}):
+        drafts = {
+            name: warehouse.table(name).draft(read_extract(warehouse.spark, folder, name, line_end))
+            for name in RAW_TABLES
+        }
+    for name, draft in drafts.items():
+        warehouse.table(name).commit(draft)
+
+
 def profile(name: str, rows: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and characters of each column, from a single scan."""
     values = ", ".join(f"string(`{column}`)" for column in rows.columns)

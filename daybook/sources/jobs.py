@@ -10,14 +10,14 @@ from daybook.sources.schemas import RAW_TABLES
 from daybook.storage.tables import Warehouse
 
 
-def load_extracts(spark: SparkSession, source: str, target: str | None = None, **dialect: str) -> DataFrame:
+def load_extracts(spark: SparkSession, source: str, target: str | None = None, line_end: str = "\n") -> DataFrame:
     """Replace the three stored raw tables with the CSV extracts in a folder, and profile their columns.
 
-    The target can then be the source of other jobs. `dialect` overrides options of the CSV reader.
+    The target can then be the source of other jobs.
     """
     warehouse = Warehouse(spark, target)
-    stored = {name: warehouse.publish(name, extracts.read_extract(spark, source, name, **dialect)) for name in RAW_TABLES}
-    return reduce(DataFrame.unionByName, (extracts.profile(name, rows) for name, rows in stored.items()))
+    extracts.load(source, warehouse, line_end)
+    return reduce(DataFrame.unionByName, (extracts.profile(name, warehouse.table(name).read()) for name in RAW_TABLES))
 
 
 def cleaned_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,8 +1,18 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
+import json
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.session import WRITE_SETTINGS, default_settings
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a folder that must not exist yet."""
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.partitionBy(*partition_by).parquet(path)
 
 
 class Folder:
@@ -58,3 +68,18 @@ class Folder:
 
     def _child(self, name: str):
         return self._to_path(self._path, name)
+
+
+class Journal:
+    """Numbered JSON records in a folder. A record is written once, and only the latest is read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> dict:
+        """The record with the highest number; empty if there is none."""
+        name = self._folder.last_name("[0-9]*.json")
+        return json.loads(self._folder.read_text(name)) if name else {}
+
+    def add(self, number: int, record: dict) -> None:
+        self._folder.create_text(f"{number:09d}.json", json.dumps(record))

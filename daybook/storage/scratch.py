@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.storage.files import Folder
+from daybook.storage.files import Folder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,7 +34,7 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     only the columns it needs.
     """
     path = f"{scratch_folder(rows.sparkSession, name)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,9 +11,9 @@ A stopped write has no commit and stays invisible. Nothing is ever deleted; fold
 `Table.folders()` are free for a retention job. A table has one writer at a time.
 """
 
-import json
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
 
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.storage.files import Folder
+from daybook.session import default_settings
+from daybook.storage.files import Journal, write_parquet
 from daybook.storage.scratch import scratch_folder
 
 # After this many upserts a table is rewritten whole, which bounds the work of reading it.
 MAX_PENDING_UPSERTS = 16
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -54,7 +57,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._commits = Folder(spark, f"{path}/commits")
+        self._commits = Journal(spark, f"{path}/commits")
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -84,63 +87,66 @@ class Table:
         """The stored rows that agree with some row of `wanted` in the given columns."""
         return self.read().join(wanted.select(*columns).distinct(), list(columns), "left_semi")
 
-    def replace(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None
-    ) -> "Table":
+    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None) -> "Table":
         """Make `rows` the whole content of the table."""
-        latest = self._latest()
-        if not latest.covers(batch):
-            self._add(rows, Commit(latest.number, partition_by=list(partition_by)), batch)
+        if not self._latest().covers(batch):
+            self.commit(self.draft(rows, partition_by, batch))
         return self
 
     def replace_where(self, rows: DataFrame, condition: str) -> "Table":
         """Swap the stored rows that meet an SQL condition for those of `rows` that meet it."""
         latest = self._latest()
-        kept = f"({condition}) IS NOT TRUE"
-        filters = {folder: [*latest.filters.get(folder, []), kept] for folder in latest.folders}
-        self._add(rows.where(condition), latest, latest.batch, filters=filters)
+        filters = {folder: [*latest.filters.get(folder, []), f"({condition}) IS NOT TRUE"] for folder in latest.folders}
+        self.commit(self._extended(dataclasses.replace(latest, filters=filters), rows.where(condition)))
         return self
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> "Table":
         latest = self._latest()
         if not latest.covers(batch):
-            self._add(rows, latest, batch)
+            self.commit(self._extended(latest, rows, batch))
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> "Table":
         """Insert or update rows, one per non-null key, without rewriting the others."""
         latest = self._latest()
         if not latest.covers(batch):
-            self._add(rows, latest, batch, key=list(key))
-            if len(latest.folders) >= MAX_PENDING_UPSERTS:
-                self._add(self.read(), self._latest(), batch, keep_folders=False)
+            upserted = self._extended(dataclasses.replace(latest, key=list(key)), rows, batch)
+            self.commit(upserted)
+            if len(upserted.folders) > MAX_PENDING_UPSERTS:
+                self.commit(self._extended(dataclasses.replace(upserted, folders=[], filters={}), self.read()))
         return self
 
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> Commit:
+        """Write a replacement that stays invisible until it is committed."""
+        return self._extended(Commit(self._latest().number, partition_by=list(partition_by)), rows, batch)
+
+    def commit(self, commit: Commit) -> None:
+        """Fails if another writer has committed since the draft was begun."""
+        self._commits.add(commit.number, dataclasses.asdict(commit))
+
     def _latest(self) -> Commit:
-        name = self._commits.last_name("[0-9]*.json")
-        return Commit(**json.loads(self._commits.read_text(name))) if name else Commit()
+        return Commit(**self._commits.latest())
 
-    def _add(
-        self, rows: DataFrame, base: Commit, batch: int | None, keep_folders: bool = True, **changes
-    ) -> None:
-        """Write rows to a new folder, then commit it on top of `base`."""
+    def _extended(self, base: Commit, rows: DataFrame, batch: int | None = None) -> Commit:
+        """Write rows to a new folder, and describe the table that has it on top of `base`."""
         folder = uuid4().hex
-        rows.write.partitionBy(*base.partition_by).parquet(self._location(folder))
-        commit = asdict(base) | {
-            "number": base.number + 1,
-            "batch": base.batch if batch is None else batch,
-            "schema": rows.schema.jsonValue(),
-            "folders": [*base.folders, folder] if keep_folders else [folder],
-            **changes,
-        }
-        self._commits.create_text(f"{commit['number']:09d}.json", json.dumps(commit))
+        write_parquet(rows, self._location(folder), base.partition_by)
+        return dataclasses.replace(
+            base,
+            number=base.number + 1,
+            batch=base.batch if batch is None else batch,
+            schema=rows.schema.jsonValue(),
+            folders=[*base.folders, folder],
+        )
 
     def _location(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
+        """Partitions are listed by one task per core; Spark's own choice is a task for each."""
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*map(self._location, folders))
 
     def _read_filtered(self, commit: Commit, folder: str) -> DataFrame:
         return reduce(DataFrame.where, commit.filters.get(folder, []), self._scan(commit, [folder]))

@@ -9,6 +9,7 @@ from daybook.functions.numbers import money
 from daybook.operators.layout import salted_join
 from daybook.sources.cleaning import PAYMENTS, WRITE_OFFS
 from daybook.sources.schemas import LOSS_STATUSES
+from daybook.storage.scratch import kept
 from daybook.storage.tables import Warehouse
 from daybook.streaming.consumer import Consumer, first_seen
 
@@ -25,11 +26,11 @@ class PaymentsAfterWriteOff(Consumer):
     brings the later of its two records.
     """
 
-    name = "write_off_alerts"
+    name = "write_off_alert_records"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.records = warehouse.table("write_off_alert_records")
+        self.alerts = warehouse.table("write_off_alerts")
 
     def prepare(self, raw_payments: DataFrame, raw_write_offs: DataFrame) -> DataFrame:
         payments = PAYMENTS.typed(raw_payments).where("amount_cents > 0").select(*_PAYMENT)
@@ -38,12 +39,13 @@ class PaymentsAfterWriteOff(Consumer):
         return first_seen(records.where("account_id IS NOT NULL"), records.columns)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        records = self.records.append(rows.select("*", *named(batch=f"{batch}L")), batch=batch).read()
-        new, old = records.where(f"batch = {batch}"), records.where(f"batch < {batch}")
-        self.table.append(_matches(new, records).unionByName(_matches(old, new)), batch=batch)
+        with kept(rows) as new:
+            old = self.table.read() if self.table.exists() else new.limit(0)
+            self.alerts.append(_matches(new, old.unionByName(new)).unionByName(_matches(old, new)), batch=batch)
+            self.table.append(new, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.alerts.read()
 
 
 def _matches(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """What all stream consumers share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.columns import named
+from daybook.session import default_settings
 from daybook.storage.tables import Warehouse
 
 # State is never evicted, so it is kept on disk and checkpointed as changes rather than whole.
@@ -24,6 +24,7 @@ class Consumer(ABC):
 
     Spark delivers a batch again if it stopped before recording it. `store` writes every table under
     the batch's number, and `table` last, so a repeated batch completes what is missing and no more.
+    That last write must read the whole batch, since Spark saves its own state only as rows are computed.
     """
 
     name: str
@@ -54,12 +55,11 @@ class Consumer(ABC):
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._store_once)
         )
-        with _default_settings(self.warehouse.spark, STATE_SETTINGS):
+        with default_settings(self.warehouse.spark, STATE_SETTINGS):
             return writer.start()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_batch(batch):
-            # Spark saves its own state only while the batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
             self.store(rows, batch)
@@ -78,16 +78,3 @@ def first_seen(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.sources.arrivals import BATCHES, arrival_windows
 from daybook.sources.portfolio import Portfolio
 from daybook.sources.schemas import RAW_PAYMENTS, SCHEMAS, as_instants
-from daybook.storage.files import Folder
+from daybook.storage.files import Folder, write_parquet
 from daybook.streaming.consumer import Consumer
 
 
@@ -28,7 +28,7 @@ class Feed:
         """Add a delivery, all of its files at once. One that is already there is left as it is."""
         folder, name, draft = Folder(self.spark, self.path), f"delivery-{number:09d}", f"draft-{uuid4().hex}"
         if not folder.has(name):
-            rows.write.parquet(f"{self.path}/{draft}")
+            write_parquet(rows, f"{self.path}/{draft}")
             folder.rename(draft, name)
 
 
