@@ -10,6 +10,7 @@ from daybook.history import rules
 from daybook.history.daily import account_age
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
+from daybook.operators.layout import compiled_apart
 
 # Curves by age have one point every 30 days.
 DAYS_PER_POINT = 30
@@ -67,37 +68,37 @@ def curves_by_term(
 ) -> DataFrame:
     """The share of the financed amount that each monthly cohort has used, by share of the term gone.
 
-    An account counts once per step, on its first day in it. Steps only move one way, so that is the
-    day whose step differs from the day before, and no window over days is needed.
+    An account counts once per step, on its first day in it: the day that takes it less than one day's
+    progress past the start of a step. That needs no window over days. It is worked out in whole numbers,
+    since rounding would move the many accounts that land exactly on a step.
     """
-
-    def step(centidays: str) -> str:
-        """In whole numbers, since rounding would move accounts that land exactly on a step."""
-        cents_per_step = f"{step_percent} * {rules.FINANCED_CENTS}"
-        exact = floor_div(f"try_multiply({centidays}, rate_cents)", cents_per_step)
-        return f"coalesce({exact}, floor(double({centidays}) * rate_cents / nullif({cents_per_step}, 0)))"
-
-    first_in_step = "day = first_day OR billed_centidays < 100 OR step <> step_before"
+    step_size = f"{step_percent} * {rules.FINANCED_CENTS}"
+    runs_backwards = f"int((rate_cents < 0) <> ({step_size} < 0))"
+    enters_step = f"pmod(abs(progress) - {runs_backwards}, nullif(abs({step_size}), 0)) < 100 * abs(rate_cents)"
+    beyond_bigint = f"floor(double(billed_centidays) * rate_cents / nullif({step_size}, 0))"
+    within_horizon = f"IF(step <= {horizon_percent // step_percent}, double(step) * {step_percent}, NULL)"
+    first_billed_day = "greatest(first_day, day_one - 1 + ceil(included_centidays / 100))"
     return (
-        timeline.days(spans.between("day_one - 1 + ceil(included_centidays / 100)", "to_day"))
-        .where(f"included_centidays IS NOT NULL AND rate_cents <> 0 AND {rules.FINANCED_CENTS} <> 0")
+        timeline.where(f"included_centidays IS NOT NULL AND rate_cents <> 0 AND {step_size} <> 0")
+        .days(spans.between(first_billed_day, "to_day"))
         .select(
             "*",
             *named(
                 billed_centidays="reporting_day * 100 - included_centidays",
-                step=step("billed_centidays"),
-                step_before=step("billed_centidays - 100"),
+                progress="try_multiply(billed_centidays, rate_cents)",
             ),
         )
-        .where(f"IF(step <= {horizon_percent // step_percent}, {first_in_step}, false)")
-        .groupBy(*named(cohort_month=rules.cohort(), perc_term_elapsed_approx=f"double(step) * {step_percent}"))
+        .where(f"day = first_day OR billed_centidays < 100 OR ({enters_step}) IS NOT FALSE")
+        .transform(compiled_apart)
+        .select("*", *named(step=f"coalesce({floor_div('progress', step_size)}, {beyond_bigint})"))
+        .groupBy(*named(cohort_month=rules.cohort(), perc_term_elapsed_approx=within_horizon))
         .agg(
             *named(
-                accounts="count(*)",
+                accounts=f"count({within_horizon})",
                 amount_paid_percent=ratio("sum(consumed_cents)", f"sum({rules.FINANCED_CENTS})"),
             )
         )
         .select("*", *named(cohort_accounts="max(accounts) OVER (PARTITION BY cohort_month)"))
-        .where(f"100 * accounts >= {min_coverage_percent} * cohort_accounts")
+        .where(f"accounts > 0 AND 100 * accounts >= {min_coverage_percent} * cohort_accounts")
         .drop("accounts", "cohort_accounts")
     )

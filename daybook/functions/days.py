@@ -35,10 +35,5 @@ def period_start(day: str, period: str = "month") -> str:
     return midnight(f"unix_date(trunc({as_date(day)}, '{period}'))")
 
 
-def month_number(day: str) -> str:
-    """Months from January 1970 to the month that holds a day."""
-    return f"((year({as_date(day)}) - 1970) * 12 + month({as_date(day)}) - 1)"
-
-
 def months_later(day: str, months: str) -> str:
     return f"bigint(unix_date(add_months({as_date(day)}, int({months}))))"

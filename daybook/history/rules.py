@@ -45,18 +45,28 @@ def released(day: str, instalments: str) -> str:
     END"""
 
 
-# How the device stands on a day, write-offs aside. `cut_off_day` is the latest day on which the
-# credit ran out; an account that never had credit has none and is never counted late.
-STANDING = {
-    "device_status": """CASE
-        WHEN day < billing_day THEN 'ENABLED'
+def device_status(day: str, uses_credit: str) -> str:
+    """How the device stands, write-offs aside. `uses_credit` is null where the day's use is unknown."""
+    return f"""CASE
+        WHEN {day} < billing_day THEN 'ENABLED'
         WHEN paid_cents >= price_cents THEN 'UNLOCKED'
-        WHEN used_cents > 0 THEN 'ENABLED'
-        WHEN used_cents IS NOT NULL THEN 'DISABLED'
-    END""",
-    "days_disabled": "IF(used_cents = 0 AND (paid_cents >= price_cents) IS NOT TRUE, day - cut_off_day, NULL)",
-    "perc_paid": ratio("repaid_cents", FINANCED_CENTS),
-}
+        WHEN {uses_credit} THEN 'ENABLED'
+        WHEN NOT ({uses_credit}) THEN 'DISABLED'
+    END"""
+
+
+def standing(uses_credit: str) -> dict[str, str]:
+    """Formulas for a `day`: device status, days late and share repaid.
+
+    Days late count from `cut_off_day`, the latest day on which the credit ran out, so an account that
+    never used credit is never late.
+    """
+    is_late = f"NOT ({uses_credit}) AND (paid_cents >= price_cents) IS NOT TRUE"
+    return {
+        "device_status": device_status("day", uses_credit),
+        "days_disabled": f"IF({is_late}, day - cut_off_day, NULL)",
+        "perc_paid": ratio("repaid_cents", FINANCED_CENTS),
+    }
 
 
 # A booked write-off status takes the place of the device's own.

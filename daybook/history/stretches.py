@@ -96,26 +96,24 @@ def payment_stretches(
 
 
 def with_credit(stretches: DataFrame) -> DataFrame:
-    """Add the opening credit, the `credit_days` it pays for, and the cut-off when it runs out.
+    """Add the opening credit, the `off_day` on which it no longer pays for anything, and whether that is a cut-off.
 
     Credit that lasts exactly to the end of a stretch leaves the cut-off to the next one, which may
     bring a top-up or complete the price.
     """
-    cut_off = """CASE
-        WHEN credit_days = 0 THEN false
-        WHEN credit_days < days THEN paid_cents < price_cents
-        WHEN credit_days = days THEN _next_unpaid
+    off_day = """start_day + CASE
+        WHEN rate_cents > 0 THEN (opening_cents + rate_cents - 1) DIV rate_cents
+        WHEN rate_cents IS NOT NULL THEN 0
+    END"""
+    is_cut_off = """CASE
+        WHEN off_day = start_day THEN false
+        WHEN off_day <= end_day THEN paid_cents < price_cents
+        WHEN off_day = end_day + 1 THEN _next_unpaid
     END"""
     next_unpaid = f"lead(top_up_cents = 0 AND paid_cents < price_cents) OVER ({IN_ORDER})"
     return (
         with_opening_credit(stretches, _next_unpaid=next_unpaid)
-        .select(
-            "*",
-            *named(
-                credit_days="IF(rate_cents > 0, (opening_cents + rate_cents - 1) DIV rate_cents, 0)",
-                next_cut_off_day=f"IF({cut_off}, start_day + credit_days, NULL)",
-            ),
-        )
+        .select("*", *named(off_day=off_day, next_cut_off_day=f"IF({is_cut_off}, off_day, NULL)"))
         .drop("_next_unpaid")
     )
 
@@ -125,7 +123,7 @@ def with_past(stretches: DataFrame) -> DataFrame:
 
     An account's marks are joined once and are no longer than its history, so at most a few kilobytes.
     """
-    days_on = "int(IF(start_day < billing_day OR paid_cents >= price_cents, days, least(credit_days, days)))"
+    days_on = "int(IF(start_day < billing_day OR paid_cents >= price_cents, days, least(coalesce(off_day - start_day, 0), days)))"
     marks = f"binary(repeat(marks_if_on, {days_on}) || repeat(marks_if_off, int(days) - {days_on}))"
     rows = "int(days) * size(statuses)"
     return (

@@ -74,12 +74,13 @@ class Timeline:
 
     def rows(self, pick: Pick = every_day) -> DataFrame:
         """Like `days`, but once per write-off status in force, with usage rate, segment and scope."""
-        return _rated(self.days(pick).selectExpr("*", "posexplode(statuses) AS (place, write_off_status)"))
+        repeated = self.stretches.selectExpr("*", "posexplode(statuses) AS (place, write_off_status)")
+        return _rated(Timeline(repeated, self.calendar).days(pick))
 
     def row_at(self, place: str, pick: Pick = every_day) -> DataFrame:
-        """Of each picked day's `rows`, only the one at a place, counted from 0; none where that is null."""
-        placed = self.days(pick).select("*", *named(place=place, write_off_status="get(statuses, place)"))
-        return _rated(placed.where("place IS NOT NULL"))
+        """Of each day's `rows`, only the one at a place given by the stretch, from 0; none where it is null."""
+        placed = self.stretches.select("*", *named(place=place, write_off_status="get(statuses, place)"))
+        return _rated(Timeline(placed.where("place IS NOT NULL"), self.calendar).days(pick))
 
 
 def _rated(rows: DataFrame) -> DataFrame:
@@ -104,6 +105,6 @@ def _with_day_values(days: DataFrame) -> DataFrame:
             released_cents=rules.released("day", "instalment_cents"),
             **credit_on_day(),
             cut_off_day="IF(day >= next_cut_off_day, next_cut_off_day, prior_cut_off_day)",
-            **rules.STANDING,
+            **rules.standing(uses_credit="day < off_day"),
         ),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
 from daybook.sources.cleaning import PUBLISHED_PAYMENT
+from daybook.storage.scratch import kept
 from daybook.storage.tables import Table
 
 # Versions of a payment are ranked by these columns in turn, with null lowest.
@@ -20,10 +21,10 @@ def merge_payments(ledger: Table, payments: DataFrame) -> None:
 
     A maximum and a minimum decide each row, so batches may come in any order, or twice.
     """
-    versions = _as_versions(payments)
-    if ledger.exists():
-        versions = versions.unionByName(ledger.lookup(payments, ["payment_id"]))
-    ledger.upsert(_best(versions), ["payment_id"])
+    with kept(latest_versions(payments)) as arrived:
+        if ledger.exists():
+            arrived = _best(arrived.unionByName(ledger.lookup(arrived, ["payment_id"])))
+        ledger.upsert(arrived, ["payment_id"])
 
 
 def published_ledger(ledger: DataFrame) -> DataFrame:

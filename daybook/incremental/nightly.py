@@ -91,7 +91,7 @@ def _advance(day: int, accounts: DataFrame, carry: DataFrame, daily: DataFrame,
                 credited_cents="coalesce(before.credited_cents, 0) + top_up_cents",
                 **spend(available="coalesce(before.credit_cents, 0) + top_up_cents"),
                 cut_off_day=f"IF({is_cut_off}, day, before.cut_off_day)",
-                **rules.STANDING,
+                **rules.standing(uses_credit="used_cents > 0"),
                 use_marks=f"coalesce({recent_marks}, X'') || binary(IF({works}, marks_if_on, marks_if_off))",
             ),
         )

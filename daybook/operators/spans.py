@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
-from daybook.functions.days import month_number, months_later
+from daybook.functions.days import as_date, months_later
 
 Pick = Callable[[DataFrame], DataFrame]
 
@@ -22,11 +22,11 @@ def every_day(spans: DataFrame) -> DataFrame:
 
 def month_starts(spans: DataFrame) -> DataFrame:
     """The days that are the first of a month."""
-    months = _range(f"{month_number('from_day - 1')} + 1", month_number("to_day"))
     return (
-        spans.select("*", *named(_month=f"explode({months})"))
-        .select("*", *named(day=months_later("0", "_month")))
-        .drop("_month")
+        spans.select("*", *named(_first=f"unix_date(last_day({as_date('from_day - 1')})) + 1"))
+        .select("*", *named(_months=f"explode({_range('0', 'floor((to_day - _first) / 28)')})"))
+        .transform(on(months_later("_first", "_months")))
+        .drop("_first", "_months")
     )
 
 

@@ -63,7 +63,7 @@ def status_periods(timeline: Timeline) -> DataFrame:
 def lateness_quantiles(timeline: Timeline) -> DataFrame:
     """The distribution of days late over cut-off account-days, per calendar month and segment."""
     late_days = (
-        timeline.rows(spans.between("start_day + credit_days", "to_day"))
+        timeline.rows(spans.between("off_day", "to_day"))
         .where("reporting_date_status <=> 'DISABLED' AND days_disabled IS NOT NULL")
         .select("account_segmentation", "days_disabled", *named(calendar_month=period_start("day")))
     )

@@ -70,7 +70,9 @@ BOOKING_COLUMNS = (
 
 def exposures(timeline: Timeline, pick: Pick = every_day) -> DataFrame:
     """The active accounts on the picked days: of each day, the first history row that is in scope."""
-    device_place = f"IF(statuses[0] IS NULL AND device_status IN ({quoted(rules.IN_SCOPE_STATUSES)}), 1, NULL)"
+    # A device may go off within a stretch, but it cannot enter or leave the scope.
+    device = rules.device_status("start_day", uses_credit="start_day < off_day")
+    device_place = f"IF(statuses[0] IS NULL AND {device} IN ({quoted(rules.IN_SCOPE_STATUSES)}), 1, NULL)"
     booked_places = (f"nullif(int(array_position(statuses, '{status}')), 0)" for status in rules.IN_SCOPE_STATUSES)
     return (
         timeline.row_at(f"coalesce({device_place}, least({', '.join(booked_places)})) - 1", pick)

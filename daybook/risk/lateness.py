@@ -30,7 +30,7 @@ def spell_ends(timeline: Timeline) -> DataFrame:
     Credit only runs down inside a stretch, so a spell can only end on a stretch's last day.
     """
     return (
-        timeline.where("credit_days < days")
+        timeline.where("off_day <= end_day")
         .days(spans.on("to_day"))
         .where("days_disabled IS NOT NULL")
         .select("*", *named(next_spell="lead(cut_off_day) OVER (PARTITION BY account_id ORDER BY start_day)"))

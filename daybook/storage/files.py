@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.session import WRITE_SETTINGS, default_settings
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write rows to a folder that must not exist yet."""
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 class Folder:

@@ -11,6 +11,9 @@ from daybook.storage.files import Folder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Staged rows are in no order that statistics could skip by, and gathering them is a tenth of the write.
+_WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -34,7 +37,7 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     only the columns it needs.
     """
     path = f"{scratch_folder(rows.sparkSession, name)}/rows"
-    write_parquet(rows, path)
+    write_parquet(rows, path, **_WITHOUT_STATISTICS)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
