@@ -21,12 +21,12 @@ def effective_day(timestamp: str) -> str:
     return f"({utc_day(just_before)} + 1)"
 
 
-def midnight(day: str) -> str:
+def midnight(day: str | int) -> str:
     """The instant at which a day starts."""
     return f"timestamp_micros(({day}) * {MICROS_PER_DAY}L)"
 
 
-def as_date(day: str) -> str:
+def as_date(day: str | int) -> str:
     return f"date_from_unix_date(int({day}))"
 
 

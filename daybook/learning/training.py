@@ -1,5 +1,6 @@
 """Fitting, storing and judging a supervised model."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -55,7 +56,8 @@ def fit_and_predict(examples: DataFrame, spec: ModelSpec, warehouse: Warehouse)
         *examples.columns, "is_test", *named(prediction=clamp("prediction", 0, spec.greatest))
     )
     quality = holdout_quality(predicted, spec.is_classifier).withColumn("model_path", F.lit(model_path))
-    warehouse.table(f"models/{spec.name}").replace(quality)
+    report = warehouse.publish(f"models/{spec.name}", quality).first()
+    logging.getLogger(__name__).info("%s: %s", spec.name, report.asDict())
     return predicted
 
 

@@ -27,12 +27,14 @@ def with_running_totals(
     order: Sequence[str],
     sums: Sequence[str] = (),
     min_block_rows: int = MIN_BLOCK_ROWS,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Add `row_number`, `running_<column>` for `sums` and `previous_<column>` for `order`, per key.
 
     All named columns must be whole numbers without nulls. Rows that tie follow each other in any order.
+    The rows are staged first, in the folder `scratch` if one is given.
     """
-    stored = staged(rows.withColumn("_tie", F.monotonically_increasing_id()), "ordered")
+    stored = staged(rows.withColumn("_tie", F.monotonically_increasing_id()), "ordered", scratch)
     position = [*order, "_tie"]
     cuts = _cuts(stored, keys, position, min_block_rows)
     blocks = stored.select("*", *named(_block=_block_number(cuts, keys, position)))

@@ -28,7 +28,7 @@ TABLES = (
     "prepare_model_outputs",
     "predict_ecls",
 )
-PARTITIONS = {"predict_ecls": [ecl.PARTITION_COLUMN]}
+PARTITIONS = {"predict_ecls": ecl.PARTITION_BY}
 
 _DEFINITIONS = {
     "cleaned_accounts": lambda m: cleaning.published_accounts(m.portfolio.accounts),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import double, named, quoted
-from daybook.functions.days import as_date, midnight
+from daybook.functions.days import midnight
 from daybook.functions.numbers import at_least_zero, money, stable_sum
 from daybook.history import rules
 from daybook.history.timeline import Timeline
@@ -26,8 +26,7 @@ from daybook.storage.scratch import staged
 STAGE_2_DAYS = 30
 STAGE_3_DAYS = 180
 
-# Stored loss tables are partitioned by this DATE column.
-PARTITION_COLUMN = "report_date"
+PARTITION_BY = ("reporting_date",)
 
 PREDICTION_COLUMNS = (
     "account_id",
@@ -174,16 +173,12 @@ def fit_lateness(timeline: Timeline) -> DataFrame:
 def scored_by_day(
     model: LossModel, active: DataFrame, columns: tuple[str, ...], repossession: Repossession
 ) -> DataFrame:
-    """Scored rows, ready to be stored by `PARTITION_COLUMN` and clustered by account.
+    """Scored rows, ready to be stored by day and clustered by account.
 
     Rows are shuffled before scoring widens them, and rebalancing splits a day too large for one task.
     """
-    by_day = active.select("*", *named(**{PARTITION_COLUMN: as_date("day")})).hint("rebalance", PARTITION_COLUMN)
-    return (
-        model.score(by_day, repossession)
-        .select(*columns, PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, "account_id")
-    )
+    scored = model.score(active.hint("rebalance", "day"), repossession)
+    return scored.select(*columns).sortWithinPartitions(*PARTITION_BY, "account_id")
 
 
 def _under_scenarios(rows: DataFrame, scenarios: tuple[Repossession, ...]) -> DataFrame:

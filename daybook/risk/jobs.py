@@ -101,8 +101,7 @@ def predict_ecls(
     timeline = _timeline(spark, source).staged()
     model = ecl.LossModel.standard(timeline)
     rows = ecl.scored_by_day(model, ecl.exposures(timeline), ecl.PREDICTION_COLUMNS, repossession)
-    table = Warehouse(spark, target).table("predict_ecls").replace(rows, partition_by=[ecl.PARTITION_COLUMN])
-    return table.read().drop(ecl.PARTITION_COLUMN)
+    return Warehouse(spark, target).table("predict_ecls").replace(rows, partition_by=ecl.PARTITION_BY).read()
 
 
 def ecl_by_current_threshold(spark: SparkSession, source: str, repossession: Repossession = Repossession()) -> DataFrame:

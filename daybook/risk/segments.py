@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
-from daybook.functions.numbers import clamp
+from daybook.functions.numbers import clamp, ratio
 from daybook.history import rules
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
@@ -60,16 +60,19 @@ def migration(timeline: Timeline) -> DataFrame:
 def _journeys(timeline: Timeline) -> DataFrame:
     """Per account, its `segments` by threshold (null where unreached) and whether it ends in default.
 
-    The share repaid only changes on the first day of a stretch, so only those days are looked at.
+    Besides the first and last day, only the days whose payment crosses a threshold are looked at.
     """
     last_day = timeline.calendar.last_day
+    before = f"floor({ratio('repaid_cents - start_instalment_cents', rules.FINANCED_CENTS)} * {CHUNKS})"
+    after = f"floor({ratio('repaid_cents', rules.FINANCED_CENTS)} * {CHUNKS})"
     usage_rates = {
         f"usage_at_{threshold}": f"min_by(usage_rate_last_180d, IF(chunk >= {threshold}, day, NULL))"
         for threshold in range(1, CHUNKS)
     }
     segments = [f"IF(day_one_rows > 0, '{AT_REGISTRATION}', NULL)", *map(rules.segment, usage_rates)]
     return (
-        timeline.rows(spans.on_each("start_day", f"{last_day}L"))
+        timeline.where(f"{after} > {before} OR start_day = day_one OR end_day >= {last_day}")
+        .rows(spans.on_each("start_day", f"{last_day}L"))
         .select("*", *named(chunk=f"IF(place = 0, {chunk_of('perc_paid')}, NULL)"))
         .groupBy("account_id")
         .agg(

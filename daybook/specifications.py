@@ -27,7 +27,11 @@ def lineage(name: str) -> tuple[str, ...]:
     return (*dict.fromkeys(step for other in read for step in lineage(other)), name)
 
 
+def with_clause(name: str) -> str:
+    """A WITH clause that defines a result and all that it needs."""
+    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in lineage(name))
+
+
 def standalone_sql(name: str) -> str:
     """One query that needs nothing but the source tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in lineage(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return f"{with_clause(name)}\nSELECT * FROM {name}"

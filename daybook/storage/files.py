@@ -1,7 +1,8 @@
 """Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,16 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def passing_child(self, name: str) -> Iterator[str]:
+        """Make a uniquely named folder inside this one that goes away at the end of the block."""
+        path = self.new_scratch_child(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._to_path(path), True)
+            self._files.cancelDeleteOnExit(self._to_path(path))
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 

@@ -3,7 +3,7 @@
 import os
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,20 +30,25 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return Folder(spark, shared_root(spark)).new_scratch_child(name)
 
 
-def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Compute rows once for several readers.
+def passing_folder(spark: SparkSession, name: str) -> AbstractContextManager[str]:
+    """A new, empty shared folder that lasts as long as a `with` block, such as one batch of a stream."""
+    return Folder(spark, shared_root(spark)).passing_child(name)
+
+
+def staged(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Compute rows once for several readers, in a new scratch folder unless one is given.
 
     They are written as Parquet, so they outlive the loss of an executor and each reader scans
     only the columns it needs.
     """
-    path = f"{scratch_folder(rows.sparkSession, name)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession, name)}/{name}"
     write_parquet(rows, path, **_WITHOUT_STATISTICS)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Unlike `staged`, it leaves nothing behind, as a stream needs."""
+    """Cache rows for the length of a block. What a lost executor held is computed again."""
     rows.persist()
     try:
         yield rows

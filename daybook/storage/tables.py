@@ -30,6 +30,9 @@ MAX_PENDING_UPSERTS = 16
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Timestamps in the names of partition folders would otherwise follow the session's zone.
+_PARTITION_ZONE = {"timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -110,10 +113,14 @@ class Table:
         """Insert or update rows, one per non-null key, without rewriting the others."""
         latest = self._latest()
         if not latest.covers(batch):
-            upserted = self._extended(dataclasses.replace(latest, key=list(key)), rows, batch)
-            self.commit(upserted)
-            if len(upserted.folders) > MAX_PENDING_UPSERTS:
-                self.commit(self._extended(dataclasses.replace(upserted, folders=[], filters={}), self.read()))
+            self.commit(self._extended(dataclasses.replace(latest, key=list(key)), rows, batch))
+            if len(latest.folders) >= MAX_PENDING_UPSERTS:
+                self.compact()
+        return self
+
+    def compact(self) -> "Table":
+        """Rewrite the table as a single folder with the same rows, so that it reads faster."""
+        self.commit(self._extended(dataclasses.replace(self._latest(), folders=[], filters={}), self.read()))
         return self
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> Commit:
@@ -130,7 +137,7 @@ class Table:
     def _extended(self, base: Commit, rows: DataFrame, batch: int | None = None) -> Commit:
         """Write rows to a new folder, and describe the table that has it on top of `base`."""
         folder = uuid4().hex
-        write_parquet(rows, self._location(folder), base.partition_by)
+        write_parquet(rows, self._location(folder), base.partition_by, **_PARTITION_ZONE)
         return dataclasses.replace(
             base,
             number=base.number + 1,
@@ -144,12 +151,14 @@ class Table:
 
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         """Partitions are listed by one task per core; Spark's own choice is a task for each."""
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        reader = self.spark.read.options(**_PARTITION_ZONE).schema(StructType.fromJson(commit.schema))
         with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return reader.parquet(*map(self._location, folders))
 
     def _read_filtered(self, commit: Commit, folder: str) -> DataFrame:
-        return reduce(DataFrame.where, commit.filters.get(folder, []), self._scan(commit, [folder]))
+        """What is left of a folder, with partition columns back in their place."""
+        rows = self._scan(commit, [folder]).select(StructType.fromJson(commit.schema).names)
+        return reduce(DataFrame.where, commit.filters.get(folder, []), rows)
 
     def _read_upserted(self, commit: Commit) -> DataFrame:
         """The newest row of each key. The oldest folder is the large one, so it is only filtered."""

@@ -6,7 +6,7 @@ from daybook.functions.columns import named
 from daybook.functions.numbers import money
 from daybook.operators.ordered import with_running_totals
 from daybook.sources.cleaning import PAYMENTS
-from daybook.storage.scratch import kept
+from daybook.storage.scratch import kept, passing_folder
 from daybook.storage.tables import Warehouse
 from daybook.streaming.consumer import Consumer
 
@@ -33,7 +33,8 @@ class UnlockOrders(Consumer):
             within_reach = standings.where("cents_before + incoming_cents >= price_cents")
             if self.orders.exists():
                 within_reach = within_reach.join(self.orders.read(), "account_id", "left_anti")
-            self.orders.append(_first_crossings(payments, within_reach), batch=batch)
+            with passing_folder(self.warehouse.spark, self.name) as scratch:
+                self.orders.append(_first_crossings(payments, within_reach, scratch), batch=batch)
             progress = named(cents_before="cents_before + cents", payments_before="payments_before + payments")
             self.table.upsert(standings.select("account_id", *progress), ["account_id"], batch=batch)
 
@@ -52,11 +53,12 @@ class UnlockOrders(Consumer):
         return standings.join(self.table.lookup(payments, ["account_id"]), "account_id", "left").fillna(0)
 
 
-def _first_crossings(payments: DataFrame, standings: DataFrame) -> DataFrame:
-    candidates = payments.join(standings.select("account_id", "price_cents", "cents_before", "payments_before"), "account_id")
+def _first_crossings(payments: DataFrame, standings: DataFrame, scratch: str) -> DataFrame:
+    before = standings.select("account_id", "price_cents", "cents_before", "payments_before")
+    candidates, order = payments.join(before, "account_id"), ["arrival", "payment_id", "amount_cents"]
     crossing = "struct(payments_before + row_number AS payments, payment_id, arrival, paid_cents)"
     return (
-        with_running_totals(candidates, ["account_id"], ["arrival", "payment_id", "amount_cents"], sums=["amount_cents"])
+        with_running_totals(candidates, ["account_id"], order, sums=["amount_cents"], scratch=scratch)
         .select("*", *named(paid_cents="cents_before + running_amount_cents"))
         .where("paid_cents >= price_cents")
         .groupBy("account_id")

@@ -1,6 +1,7 @@
 """The full build: its relations, its layout, and resuming it."""
 
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,7 +32,7 @@ def assert_models_are_right(spark, source: str) -> None:
         assert_same_rows(spark.table(name), expected[name])
     assert_same_rows(drawn["prepare_model_inputs"].drop_columns("rnd"), expected["undrawn_model_inputs"])
     assert_same_rows(drawn["prepare_model_outputs"], expected["drawn_default_rates"])
-    assert_same_rows(spark.table("predict_ecls").drop("report_date"), expected["losses_from_drawn_rates"])
+    assert_same_rows(spark.table("predict_ecls"), expected["losses_from_drawn_rates"])
 
 
 @pytest.fixture(scope="module")
@@ -57,11 +58,11 @@ def test_a_later_session_can_read_every_relation_by_name(spark, built):
 def test_losses_are_stored_by_day_and_sorted_by_account(built):
     (folder,) = built[1].table("predict_ecls").folders()
     paths = list(Path(folder).glob("*/*.parquet"))
-    assert len(paths) > 1000
+    days = as_table(built[1].table("predict_ecls").read().select("reporting_date").distinct())[0].to_pylist()
+    assert {unquote(path.parent.name) for path in paths} == {f"reporting_date={day}" for day in days}
     for path in paths:
-        rows = pq.ParquetFile(path).read(["account_id", "reporting_date"]).to_pydict()
-        assert rows["account_id"] == sorted(rows["account_id"])
-        assert {f"report_date={day.date()}" for day in rows["reporting_date"]} == {path.parent.name}
+        accounts = pq.ParquetFile(path).read(["account_id"])[0].to_pylist()
+        assert accounts == sorted(set(accounts))
 
 
 def test_a_stopped_build_hides_its_partial_table_and_resumes(spark, portfolio_of, warehouse, monkeypatch):

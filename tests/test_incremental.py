@@ -100,4 +100,5 @@ def test_a_repeated_backfill_changes_no_figure_and_no_earlier_file(spark, eventf
     assert [row["replaced"] for row in first] == 4 * [False] + 2 * [True]
     assert records(jobs.backfill_ecl_days(spark, eventful_week.source, warehouse.path, days=2)) == first
     assert written.items() <= files().items()
-    assert {path.parent.name for path in files().keys() - written} == {"report_date=2022-01-05", "report_date=2022-01-06"}
+    rewritten = {path.parent.name.split()[0] for path in files().keys() - written}
+    assert rewritten == {"reporting_date=2022-01-05", "reporting_date=2022-01-06"}
