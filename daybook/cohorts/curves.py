@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.numbers import floor_div, money, ratio
 from daybook.history import rules
 from daybook.history.daily import account_age
@@ -36,7 +36,7 @@ def per_point(points: DataFrame, cohort: Sequence[str], **measures: str) -> Data
     return (
         points.groupBy(*cohort, "reporting_day")
         .agg(*named(age="min(age)", **measures))
-        .select("*", *named(_youngest=f"min(age) OVER (PARTITION BY {', '.join(cohort)})"))
+        .select("*", *named(_youngest=f"min(age) OVER (PARTITION BY {listed(cohort)})"))
         .where("reporting_day <= _youngest")
         .drop("age", "_youngest")
     )
@@ -49,7 +49,7 @@ def curves_by_age(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def curves_by_grain(points: DataFrame, by: Sequence[str], grains: Sequence[str] = ("quarter", "year")) -> DataFrame:
     """Curves by age for cohorts of several widths at once, with the sums behind each point."""
-    cohorts = ", ".join(f"struct('{grain}' AS grain, {rules.cohort(grain)} AS cohort_start)" for grain in grains)
+    cohorts = listed(f"struct('{grain}' AS grain, {rules.cohort(grain)} AS cohort_start)" for grain in grains)
     return per_point(
         points.selectExpr("*", f"inline(array({cohorts}))"),
         ["grain", *by, "cohort_start"],

@@ -33,7 +33,7 @@ def cohort_reference_curve(spark: SparkSession, source: str) -> DataFrame:
 
 def cohort_projection_model(spark: SparkSession, source: str) -> DataFrame:
     """Every monthly cohort's curve, extended with the benchmark to the age of the oldest cohort."""
-    return _projection(Portfolio(spark, source)).orderBy("cohort_month", "reporting_month")
+    return _projection(Portfolio(spark, source))
 
 
 def cohort_projection_by_category(spark: SparkSession, source: str) -> DataFrame:

@@ -41,8 +41,9 @@ def unlock_days(timeline: Timeline) -> DataFrame:
     term_centidays = f"{floor_div(f'100 * {rules.FINANCED_CENTS}', 'rate_cents')} + included_centidays"
     return (
         timeline.days(spans.on("start_day"))
-        .groupBy("account_id", "product_id", *named(cohort_quarter=rules.cohort("quarter"), term_centidays=term_centidays))
+        .groupBy("account_id", "product_id", "registered_at", *named(term_centidays=term_centidays))
         .agg(*named(unlock_day="min(reporting_day) FILTER (WHERE paid_cents >= price_cents)"))
+        .select("*", *named(cohort_quarter=rules.cohort("quarter")))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.cohorts.curves import DAYS_PER_POINT, curves_by_age
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.days import midnight, months_later, utc_day
 from daybook.functions.numbers import money, ratio
 from daybook.history import rules
@@ -27,7 +27,7 @@ INCREMENT_SCALED = f"{INCREMENT}_with_scale_factor"
 
 def benchmark_curve(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_COHORTS) -> DataFrame:
     """Per month of age, how far the latest cohorts had come before it and what they added in it."""
-    latest_first = f"PARTITION BY {', '.join([*by, 'reporting_month'])} ORDER BY cohort_month DESC"
+    latest_first = f"PARTITION BY {listed([*by, 'reporting_month'])} ORDER BY cohort_month DESC"
     return (
         _monthly_steps(curves, by)
         .select("*", *named(recency=f"row_number() OVER ({latest_first})"))
@@ -59,40 +59,28 @@ def project(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_
         .select(*by, "months", *named(cohort_month="explode(cohorts)"))
         .select(*cohort, *named(reporting_month="explode(months)"))
     )
-    filled = (
-        grid.join(_monthly_steps(curves, by), [*cohort, "reporting_month"], "left")
-        .join(benchmark_curve(curves, by, cohorts), month)
-        .select(
-            *cohort,
-            "reporting_month",
-            "amount_paid_percent",
-            "amount_paid_percent_incr",
-            *named(
-                **{
-                    column: f"IF(amount_paid_percent IS NULL, {column}, NULL)"
-                    for column in ("projected_paid_percent_incr", "reference_paid_percent")
-                }
-            ),
-        )
+    whole = f"PARTITION BY {listed(cohort)}"
+    gaps = named(
+        projected_paid_percent_incr="IF(amount_paid_percent IS NULL, projected_paid_percent_incr, NULL)",
+        reference_paid_percent="IF(amount_paid_percent IS NULL, reference_paid_percent, NULL)",
     )
-    whole = f"PARTITION BY {', '.join(cohort)}"
     scale = ratio(f"max(amount_paid_percent) OVER ({whole})", f"min(reference_paid_percent) OVER ({whole})")
-    factors = {INCREMENT: "1", INCREMENT_SCALED: "scale_factor"}
-    totals = {PROJECTED: INCREMENT, PROJECTED_SCALED: INCREMENT_SCALED}
+    increments = {
+        name: f"coalesce(amount_paid_percent_incr, {factor} * projected_paid_percent_incr)"
+        for name, factor in ((INCREMENT, "1"), (INCREMENT_SCALED, "scale_factor"))
+    }
+    totals = {
+        name: f"sum({increment}) OVER ({whole} ORDER BY reporting_month)"
+        for name, increment in ((PROJECTED, INCREMENT), (PROJECTED_SCALED, INCREMENT_SCALED))
+    }
     return (
-        filled.select("*", *named(scale_factor=scale))
-        .select(
-            "*",
-            *named(
-                **{
-                    name: f"coalesce(amount_paid_percent_incr, {factor} * projected_paid_percent_incr)"
-                    for name, factor in factors.items()
-                }
-            ),
-        )
-        .select(
-            "*", *named(**{name: f"sum({step}) OVER ({whole} ORDER BY reporting_month)" for name, step in totals.items()})
-        )
+        grid.join(_monthly_steps(curves, by), [*cohort, "reporting_month"], "left")
+        .join(benchmark_curve(curves, by, cohorts), month)
+        .select(*cohort, "reporting_month", "amount_paid_percent", "amount_paid_percent_incr", *gaps)
+        .select("*", *named(scale_factor=scale))
+        .select("*", *named(**increments))
+        .select("*", *named(**totals))
+        .orderBy(*cohort, "reporting_month")
     )
 
 
@@ -121,7 +109,7 @@ def backtest(points: DataFrame, holdout_days: Sequence[int] = HOLDOUT_DAYS) -> D
     A shorter calendar only makes accounts younger, so one pass over the points gives the curves of
     every cut, with the uncut ones under a holdout of 0.
     """
-    holdouts = ", ".join(f"{days}L" for days in sorted({0, *holdout_days}))
+    holdouts = listed(f"{days}L" for days in sorted({0, *holdout_days}))
     cut_points = (
         points.select("*", *named(holdout_days=f"explode(array({holdouts}))"))
         .withColumn("age", F.expr("age - holdout_days"))
@@ -152,7 +140,7 @@ def backtest(points: DataFrame, holdout_days: Sequence[int] = HOLDOUT_DAYS) -> D
 
 def _monthly_steps(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     """Curve points by month of age, with the gain on the point before; a cohort starts from nothing."""
-    before = f"lag(amount_paid_percent) OVER (PARTITION BY {', '.join([*by, 'cohort_month'])} ORDER BY reporting_day)"
+    before = f"lag(amount_paid_percent) OVER (PARTITION BY {listed([*by, 'cohort_month'])} ORDER BY reporting_day)"
     return curves.select(
         *by,
         "cohort_month",

@@ -16,6 +16,11 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def listed(terms: Iterable[object]) -> str:
+    """A comma-separated list of column names, formulas or numbers."""
+    return ", ".join(map(str, terms))
+
+
 def quoted(words: Iterable[str]) -> str:
     """A comma-separated list of string literals, for plain words defined in code."""
-    return ", ".join(f"'{word}'" for word in words)
+    return listed(f"'{word}'" for word in words)

@@ -7,7 +7,7 @@ executor, would draw differently. Hashing a row's keys gives the same draw every
 import math
 from itertools import accumulate
 
-from daybook.functions.columns import double
+from daybook.functions.columns import double, listed
 
 _MANTISSA_BITS = 53
 _GREATEST_POISSON_DRAW = 12
@@ -15,7 +15,7 @@ _GREATEST_POISSON_DRAW = 12
 
 def uniform(seed: int, *keys: str) -> str:
     """A draw on [0, 1), independent between different seeds and non-null keys."""
-    bits = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(keys)}), {64 - _MANTISSA_BITS})"
+    bits = f"shiftrightunsigned(xxhash64({seed}L, {listed(keys)}), {64 - _MANTISSA_BITS})"
     return f"({bits} * {double(2.0**-_MANTISSA_BITS)})"
 
 

@@ -31,6 +31,7 @@ def use_as_arrays(timeline: Timeline) -> DataFrame:
     all_dates = f"CAST(sequence({as_date(first_day)}, {as_date(last_day)}) AS ARRAY<STRING>)"
     length = f"int({last_day} - first_day + 1)"
     stretch = f"struct(day, int(days) AS days, {money('coalesce(released_cents, 0)')} AS amount)"
+    amount_then_zeros = "concat(array(stretch.amount), array_repeat(0D, stretch.days - 1))"
     return (
         timeline.days(spans.on("start_day"))
         .groupBy("account_id", "first_day", "rate_cents")
@@ -39,7 +40,7 @@ def use_as_arrays(timeline: Timeline) -> DataFrame:
             "account_id",
             *named(
                 reporting_dates=f"slice({all_dates}, int(first_day - {first_day} + 1), {length})",
-                payment_amounts="flatten(transform(stretches, s -> concat(array(s.amount), array_repeat(0D, s.days - 1))))",
+                payment_amounts=f"flatten(transform(stretches, stretch -> {amount_then_zeros}))",
                 daily_rates=f"array_repeat({money('rate_cents')}, {length})",
             ),
         )

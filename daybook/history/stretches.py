@@ -123,9 +123,11 @@ def with_past(stretches: DataFrame) -> DataFrame:
 
     An account's marks are joined once and are no longer than its history, so at most a few kilobytes.
     """
-    days_on = "int(IF(start_day < billing_day OR paid_cents >= price_cents, days, least(coalesce(off_day - start_day, 0), days)))"
+    needs_no_credit = "start_day < billing_day OR paid_cents >= price_cents"
+    days_on = f"int(IF({needs_no_credit}, days, least(coalesce(off_day - start_day, 0), days)))"
     marks = f"binary(repeat(marks_if_on, {days_on}) || repeat(marks_if_off, int(days) - {days_on}))"
     rows = "int(days) * size(statuses)"
+    recent_marks = usage.last_marks("_all_marks", f"({rows} + {usage.ROWS_BEFORE})", through="int(_rows_through)")
     return (
         stretches.select(
             "*",
@@ -135,7 +137,7 @@ def with_past(stretches: DataFrame) -> DataFrame:
                 _rows_through=f"sum({rows}) OVER ({SO_FAR})",
             ),
         )
-        .select("*", *named(use_marks=usage.last_marks("_all_marks", f"({rows} + {usage.ROWS_BEFORE})", "int(_rows_through)")))
+        .select("*", *named(use_marks=recent_marks))
         .drop("top_up_cents", "marks_if_on", "marks_if_off", "_all_marks", "_rows_through")
     )
 

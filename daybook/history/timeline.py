@@ -1,9 +1,36 @@
-"""The account history in compact form, from which any of its days can be produced."""
+"""The account history in compact form, from which any of its days can be produced.
+
+These are the columns of `Timeline.days`, with their published names. Days are day numbers.
+
+Of the account:
+    registered_at, price_cents, down_payment_cents, rate_cents, product_id, branch_id
+    included_centidays  hundredths of days that the down payment covers
+    day_one             reporting day 1: the first midnight at or after registration
+    billing_day         the first day that the down payment does not cover
+    first_day           the first day of history, which is never before the calendar
+
+Of the stretch:
+    start_day, end_day, days
+    paid_cents          all payments so far (paid_total)
+    repaid_cents        the same without the down payment (paid_total_excl_dp)
+    off_day             the first day that its credit does not pay for, perhaps beyond its end
+    statuses            the write-off statuses in force, or a single null
+
+Of the day:
+    day, reporting_day, days_disabled, perc_paid
+    amount_cents        payments reported (amount)
+    instalment_cents    the same without the down payment (amount_excl_dp)
+    released_cents      money that becomes credit (amount_excl_dp_period)
+    used_cents          credit used (amount_lin)
+    consumed_cents      credit used so far (paid_total_lin)
+    credit_cents        credit left (credit_balance)
+    cut_off_day         the latest day on which the credit ran out
+    device_status       ENABLED, DISABLED or UNLOCKED, whatever has been booked
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.columns import named
 from daybook.history import rules, stretches, usage
@@ -69,8 +96,8 @@ class Timeline:
 
     def days(self, pick: Pick = every_day) -> DataFrame:
         """One row per account and picked day: payments, credit, device status and lateness."""
-        spans = self.stretches.select("*", *named(from_day="start_day", to_day=f"least(end_day, {self.calendar.last_day})"))
-        return _with_day_values(pick(spans))
+        span = named(from_day="start_day", to_day=f"least(end_day, {self.calendar.last_day})")
+        return _with_day_values(pick(self.stretches.select("*", *span)))
 
     def rows(self, pick: Pick = every_day) -> DataFrame:
         """Like `days`, but once per write-off status in force, with usage rate, segment and scope."""

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
-from daybook.functions.days import utc_day
+from daybook.functions.columns import listed, named
 from daybook.functions.numbers import money
+from daybook.operators.ordered import with_running_totals
 from daybook.sources.cleaning import ACCOUNTS, PUBLISHED_TERMS
 from daybook.storage.tables import Table
 
 # The first two columns rank an account's versions. The contract as signed has null in both.
 _VERSION = ("changed_at", "amendment_id", "is_deleted", *ACCOUNTS.values)
-_BEFORE_ALL_DAYS = -(2**31)
+
+# Microseconds before and after every real instant.
+_BEGINNING, _END = -(2**62), 2**62
 
 
 def store_signed_accounts(table: Table, accounts: DataFrame) -> None:
@@ -23,7 +25,7 @@ def merge_amendments(table: Table, amendments: DataFrame) -> None:
     A cancelled contract stays as a marked row, or an older change arriving late would revive it.
     """
     versions = amendments.select("account_id", *_VERSION).unionByName(table.lookup(amendments, ["account_id"]))
-    latest = versions.groupBy("account_id").agg(*named(latest=f"max(struct({', '.join(_VERSION)}))"))
+    latest = versions.groupBy("account_id").agg(*named(latest=f"max(struct({listed(_VERSION)}))"))
     table.upsert(latest.select("account_id", "latest.*"), ["account_id"])
 
 
@@ -34,60 +36,35 @@ def current_accounts(table: Table) -> DataFrame:
 def terms_versions(accounts: DataFrame, amendments: DataFrame) -> DataFrame:
     """Every price and rate that a contract has had, with its period of validity.
 
-    An account's log may be of any length, so it is ordered one day at a time. Each day is summarised,
-    and only those summaries, no more than the calendar has days, are ordered per account.
+    Each event that changes the terms closes the version before it. A closing event at the end of time
+    does the same for the version that is still open.
     """
     terms = "IF(is_deleted, NULL, struct(price_cents, rate_cents))"
-    in_day = "PARTITION BY account_id, day ORDER BY changed_at"
-    by_day = "PARTITION BY account_id ORDER BY day"
     events = (
         _as_signed(accounts)
         .unionByName(amendments.select("account_id", *_VERSION))
-        .groupBy("account_id", "changed_at")
-        .agg(*named(terms=f"max(struct(amendment_id, {terms} AS terms)).terms"))
-        .select("*", *named(day=f"coalesce({utc_day('changed_at')}, {_BEFORE_ALL_DAYS})"))
-        .select("*", *named(opens_day=f"row_number() OVER ({in_day}) = 1", before=f"lag(terms) OVER ({in_day})"))
-        .where("opens_day OR NOT terms <=> before")
+        .select("*", *named(micros=f"explode(array(coalesce(unix_micros(changed_at), {_BEGINNING}), {_END}))"))
+        .groupBy("account_id", "micros")
+        .agg(*named(terms=f"max_by({terms}, coalesce(amendment_id, 0))"))
     )
-    # Whether a day's first event changes anything depends on the day before; its other events all do.
-    days = (
-        events.groupBy("account_id", "day")
-        .agg(
-            *named(
-                first="min(struct(changed_at, terms))",
-                last="max(struct(changed_at, terms))",
-                second_at="min(changed_at) FILTER (WHERE NOT opens_day)",
-                later_versions="count(terms) FILTER (WHERE NOT opens_day)",
-            )
-        )
-        .select("*", *named(first_changes=f"NOT first.terms <=> lag(last.terms) OVER ({by_day})"))
-        .select(
-            "account_id",
-            "day",
-            "first_changes",
-            *named(
-                versions_before=f"""sum(later_versions + int(first_changes AND first.terms IS NOT NULL))
-                    OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
-                next_change_at=f"""min(IF(first_changes, first.changed_at, second_at))
-                    OVER ({by_day} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
-            ),
-        )
+    changes = (
+        with_running_totals(events, ["account_id"], ["micros"], previous=["terms"])
+        .where(f"NOT terms <=> previous_terms OR micros = {_END}")
+        .select("account_id", "micros", *named(closed="previous_terms", closes="bigint(previous_terms IS NOT NULL)"))
     )
     return (
-        events.join(days, ["account_id", "day"])
-        .where("first_changes OR NOT opens_day")
+        with_running_totals(changes, ["account_id"], ["micros"], sums=["closes"], previous=["micros"])
+        .where("closes = 1")
         .select(
             "account_id",
-            "terms",
             *named(
-                version_number=f"coalesce(versions_before, 0) + count(terms) OVER ({in_day})",
-                valid_from="changed_at",
-                valid_to=f"coalesce(lead(changed_at) OVER ({in_day}), next_change_at)",
+                version_number="running_closes",
+                valid_from=f"timestamp_micros(nullif(previous_micros, {_BEGINNING}))",
+                valid_to=f"timestamp_micros(nullif(micros, {_END}))",
+                unlock_price=money("closed.price_cents"),
+                daily_rate=money("closed.rate_cents"),
             ),
         )
-        .where("terms IS NOT NULL")
-        .select("*", *named(unlock_price=money("terms.price_cents"), daily_rate=money("terms.rate_cents")))
-        .drop("terms")
     )
 
 

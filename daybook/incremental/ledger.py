@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.sources.cleaning import PUBLISHED_PAYMENT
 from daybook.storage.scratch import kept
 from daybook.storage.tables import Table
@@ -38,6 +38,6 @@ def _as_versions(payments: DataFrame) -> DataFrame:
 def _best(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy("payment_id")
-        .agg(*named(best=f"max(struct({', '.join(VERSION_ORDER)}))", first_received_at="min(first_received_at)"))
+        .agg(*named(best=f"max(struct({listed(VERSION_ORDER)}))", first_received_at="min(first_received_at)"))
         .select("payment_id", "best.*", "first_received_at")
     )

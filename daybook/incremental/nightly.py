@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named, quoted
+from daybook.functions.columns import listed, named, quoted
 from daybook.history import rules, stretches, usage
 from daybook.history.calendar import Calendar
 from daybook.history.daily import published
@@ -66,8 +66,8 @@ def _carry_after(timeline: Timeline) -> DataFrame:
 
 def _advance(day: int, accounts: DataFrame, carry: DataFrame, daily: DataFrame, write_offs: DataFrame) -> DataFrame:
     """Every account registered by `day`, moved on by one day. A new account starts from nothing."""
-    yesterday = carry.select("account_id", *named(before=f"struct({', '.join(_CARRIED)})"))
-    received = daily.where(f"day = {day}").select("account_id", *named(received="struct(amount_cents, instalment_cents)"))
+    yesterday = carry.select("account_id", *named(before=f"struct({listed(_CARRIED)})"))
+    received = daily.where(f"day = {day}").select("account_id", *named(received="struct(*)"))
     is_cut_off = "paid_cents < price_cents AND used_cents = 0 AND before.used_cents > 0"
     works = f"device_status IN ({quoted(rules.IN_USE_STATUSES)})"
     recent_marks = usage.last_marks("before.use_marks", usage.ROWS_BEFORE, through="length(before.use_marks)")

@@ -1,11 +1,12 @@
 """Grouping accounts by how they used their device in the first year."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.functions.columns import double, named, quoted
+from daybook.functions.columns import double, listed, named, quoted
+from daybook.functions.roots import array_sum
 from daybook.history import rules
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
@@ -16,67 +17,68 @@ CLUSTERS = 4
 MONTHS = 12
 DAYS_PER_MONTH = 30
 
-_DAYS = MONTHS * DAYS_PER_MONTH
+Point = list[float]
 
 
 def usage_profiles(timeline: Timeline) -> DataFrame:
     """Per account with a whole first year, the `profile`: the share of days in use in each 30 days."""
+    last_day = f"day_one + {MONTHS * DAYS_PER_MONTH - 1}"
     device_in_use = f"statuses[0] IS NULL AND device_status IN ({quoted(rules.IN_USE_STATUSES)})"
-    shares = ", ".join(f"count_if(month_in_use = {month}) / {DAYS_PER_MONTH}" for month in range(MONTHS))
-    month_in_use = f"IF(({device_in_use}) OR {rules.booked(*rules.IN_USE_STATUSES)}, (day - day_one) DIV {DAYS_PER_MONTH}, -1)"
+    in_use = f"({device_in_use}) OR {rules.booked(*rules.IN_USE_STATUSES)}"
+    shares = listed(f"count_if(month_in_use = {month}) / {DAYS_PER_MONTH}" for month in range(MONTHS))
     return (
-        timeline.days(spans.between("day_one", f"day_one + {_DAYS - 1}"))
-        .where(f"first_day = day_one AND day_one + {_DAYS - 1} <= {timeline.calendar.last_day}")
-        .select("account_id", *named(month_in_use=month_in_use))
+        timeline.where(f"first_day = day_one AND {last_day} <= {timeline.calendar.last_day}")
+        .days(spans.between("day_one", last_day))
+        .select("account_id", *named(month_in_use=f"IF({in_use}, (day - day_one) DIV {DAYS_PER_MONTH}, NULL)"))
         .groupBy("account_id")
         .agg(*named(profile=f"array({shares})"))
     )
 
 
 def cluster_profiles(profiles: DataFrame, centres: Table, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
-    """Add `cluster_id`, 0 for the heaviest users, and the `distance` to the cluster's mean. Stores the means."""
+    """Add `cluster_id`, 0 for the heaviest users, and the `distance` to the cluster's mean profile.
+
+    An account belongs to the nearest *attractor*. `centres` receives each cluster's attractor and its
+    exact mean, which differ a little because k-means stops short of full convergence.
+    """
     profiles = staged(profiles, "profiles")
     with kept(profiles.groupBy("profile").count()) as distinct:
-        seeds = _k_means(distinct, clusters, seed)
-        means = _means(distinct, seeds)
-        while len(means) < clusters and (stray := _farthest_in_mixed_cluster(distinct, seeds)) is not None:
-            seeds = [*(seeds[number] for number in means), stray]
-            means = _means(distinct, seeds)
-
-    ranked = sorted(means, key=lambda number: (-sum(means[number]), means[number]))
-    listed = [(rank, means[number], seeds[number]) for rank, number in enumerate(ranked)]
-    centres.replace(_as_table(profiles, listed))
-    rank_of_seed = ", ".join(f"{ranked.index(n)}L" if n in means else "NULL" for n in range(len(seeds)))
+        attractors = _k_means(distinct, clusters, seed)
+        means = _means(distinct, attractors)
+        while len(means) < clusters and (stray := _farthest_in_mixed_cluster(distinct, attractors)):
+            attractors = [*(attractors[number] for number in sorted(means)), stray]
+            means = _means(distinct, attractors)
+    stored = centres.replace(_ranked(profiles.sparkSession, attractors, means)).read()
     return (
-        profiles.select("*", *named(cluster_id=f"bigint(array({rank_of_seed})[{_nearest(seeds)}.seed])"))
-        .join(centres.read(), "cluster_id")
+        profiles.select("*", *named(number=f"{_nearest(attractors)}.number"))
+        .join(F.broadcast(stored), "number")
         .select("account_id", "profile", "cluster_id", *named(distance=f"sqrt({_squared_distance('centre')})"))
     )
 
 
-def _k_means(distinct: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Points that attract the clusters. With few enough profiles, each is its own."""
+def _k_means(distinct: DataFrame, clusters: int, seed: int) -> list[Point]:
+    """The attractors. With few enough different profiles, each is its own."""
     few = distinct.limit(clusters + 1).collect()
     if len(few) <= clusters:
         return [row.profile for row in few] or [[0.0] * MONTHS]
     points = distinct.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-2).fit(points)
-    return np.array(model.clusterCenters()).tolist()
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def _means(distinct: DataFrame, seeds: list[list[float]]) -> dict[int, list[float]]:
-    """The mean profile of the accounts nearest to each seed, for the seeds that have any."""
-    mean = ", ".join(
-        f"sum(count * rint(profile[{month}] * {DAYS_PER_MONTH})) / sum(count) / {DAYS_PER_MONTH}" for month in range(MONTHS)
-    )
-    return dict(distinct.groupBy(*named(seed=f"{_nearest(seeds)}.seed")).agg(*named(mean=f"array({mean})")).collect())
+def _means(distinct: DataFrame, attractors: list[Point]) -> dict[int, Point]:
+    """The mean profile of each attractor's accounts, by its number, where it has any."""
+    days_in_use = (f"sum(count * rint(profile[{month}] * {DAYS_PER_MONTH}))" for month in range(MONTHS))
+    mean = listed(f"{days} / sum(count) / {DAYS_PER_MONTH}" for days in days_in_use)
+    by_attractor = distinct.groupBy(*named(number=f"{_nearest(attractors)}.number"))
+    return dict(by_attractor.agg(*named(mean=f"array({mean})")).collect())
 
 
-def _farthest_in_mixed_cluster(distinct: DataFrame, seeds: list[list[float]]) -> list[float] | None:
+def _farthest_in_mixed_cluster(distinct: DataFrame, attractors: list[Point]) -> Point | None:
     """K-means can leave a cluster empty. This profile can start a new one without emptying its own."""
     return (
-        distinct.select("profile", *named(nearest=_nearest(seeds)))
-        .groupBy("nearest.seed")
+        distinct.select("profile", *named(nearest=_nearest(attractors)))
+        .groupBy("nearest.number")
         .agg(*named(profiles="count(*)", farthest="max(struct(nearest.distance, profile))"))
         .where("profiles > 1")
         .selectExpr("max(farthest).profile")
@@ -84,21 +86,26 @@ def _farthest_in_mixed_cluster(distinct: DataFrame, seeds: list[list[float]]) ->
     )
 
 
-def _nearest(seeds: list[list[float]]) -> str:
-    """The squared `distance` to the nearest seed, and that `seed`'s number."""
-    options = f"transform(array({', '.join(map(_array, seeds))}), (point, seed) -> struct({_squared_distance('point')} AS distance, seed AS seed))"
-    return f"array_min({options})"
+def _ranked(spark: SparkSession, attractors: list[Point], means: dict[int, Point]) -> DataFrame:
+    """One row per cluster, numbered by falling mean use."""
+    heaviest_first = sorted(means, key=lambda number: (-sum(means[number]), means[number]))
+    rows = listed(
+        f"struct({rank}, {_array(means[number])}, {number}, {_array(attractors[number])})"
+        for rank, number in enumerate(heaviest_first)
+    )
+    row_type = "STRUCT<cluster_id: BIGINT, centre: ARRAY<DOUBLE>, number: INT, attractor: ARRAY<DOUBLE>>"
+    return spark.sql(f"SELECT inline(CAST(array({rows}) AS ARRAY<{row_type}>))")
 
 
-def _squared_distance(point: str) -> str:
-    return f"aggregate(zip_with(profile, {point}, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+def _nearest(attractors: list[Point]) -> str:
+    """The squared `distance` to the nearest attractor, and its `number`."""
+    option = f"named_struct('distance', {_squared_distance('point')}, 'number', i)"
+    return f"array_min(transform(array({listed(map(_array, attractors))}), (point, i) -> {option}))"
 
 
-def _as_table(like: DataFrame, listed: list[tuple]) -> DataFrame:
-    rows = ", ".join(f"struct({rank}L, {_array(mean)}, {_array(seed)})" for rank, mean, seed in listed)
-    row_type = "STRUCT<cluster_id: BIGINT, centre: ARRAY<DOUBLE>, attractor: ARRAY<DOUBLE>>"
-    return like.sparkSession.sql(f"SELECT inline(CAST(array({rows}) AS ARRAY<{row_type}>))")
+def _squared_distance(point: str) -> str:
+    return array_sum(f"zip_with(profile, {point}, (a, b) -> (a - b) * (a - b))")
 
 
-def _array(values: list[float]) -> str:
-    return f"array({', '.join(map(double, values))})"
+def _array(point: Point) -> str:
+    return f"array({listed(map(double, point))})"

@@ -26,7 +26,7 @@ def repayment_forecast_model(spark: SparkSession, source: str, target: str | Non
 
 
 def reactivation_scores(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """For accounts cut off for a week, the probability of resuming within 30 days, so collectors can visit the others."""
+    """For accounts cut off for a week, the probability of resuming within 30 days without a visit."""
     examples = reactivation.spell_examples(Timeline.of(Portfolio(spark, source)))
     predicted = fit_and_predict(examples, reactivation.REACTIVATION, Warehouse(spark, target))
     return predicted.select(

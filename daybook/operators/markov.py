@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.roots import array_sum
 
 
@@ -19,7 +19,8 @@ def estimate_chains(moves: DataFrame, by: Sequence[str], states: int, absorbing:
     occur, and `moves` counts those out of each. Absorbing states and states without moves stay put.
     """
     every_state = f"sequence(0, {states - 1})"
-    stays = f"array_contains(array({', '.join(map(str, absorbing))}), i) OR moves[i] = 0"
+    stays = f"array_contains(array({listed(absorbing)}), i) OR moves[i] = 0"
+    chance = f"IF({stays}, double(i = j), n / moves[i])"
     cell = f"struct(from_state * {states} + to_state, moves)"
     return (
         moves.groupBy(*by, "from_state", "to_state")
@@ -38,7 +39,7 @@ def estimate_chains(moves: DataFrame, by: Sequence[str], states: int, absorbing:
                 counts=f"""transform({every_state}, i ->
                     transform({every_state}, j -> coalesce(try_element_at(cells, i * {states} + j), 0)))""",
                 moves=f"transform(counts, out -> bigint({array_sum('out')}))",
-                matrix=f"transform(counts, (out, i) -> transform(out, (n, j) -> IF({stays}, double(i = j), n / moves[i])))",
+                matrix=f"transform(counts, (out, i) -> transform(out, (n, j) -> {chance}))",
             ),
         )
         .drop("counts")

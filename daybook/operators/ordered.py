@@ -7,55 +7,58 @@ The sample only decides where the cuts fall; the result is exact wherever they d
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.operators.layout import shuffle_partitions
 from daybook.storage.scratch import staged
 
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 8192
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 10_000
 SAMPLES_PER_BLOCK = 16
 
+_UNCUT = -1
+
 
 def with_running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    *,
     sums: Sequence[str] = (),
+    previous: Sequence[str] = (),
     min_block_rows: int = MIN_BLOCK_ROWS,
     scratch: str | None = None,
 ) -> DataFrame:
-    """Add `row_number`, `running_<column>` for `sums` and `previous_<column>` for `order`, per key.
+    """Add `row_number`, `running_<column>` for `sums` and `previous_<column>` for `previous`, per key.
 
-    All named columns must be whole numbers without nulls. Rows that tie follow each other in any order.
-    The rows are staged first, in the folder `scratch` if one is given.
+    Keys, order and sums must be whole numbers without nulls. Rows that tie follow each other in any
+    order. The rows are staged first, in the folder `scratch` if one is given.
     """
     stored = staged(rows.withColumn("_tie", F.monotonically_increasing_id()), "ordered", scratch)
     position = [*order, "_tie"]
     cuts = _cuts(stored, keys, position, min_block_rows)
     blocks = stored.select("*", *named(_block=_block_number(cuts, keys, position)))
 
-    in_block = f"PARTITION BY {', '.join(keys)}, _block ORDER BY {', '.join(position)}"
-    totals = {
-        "row_number": f"count(*) OVER ({in_block} ROWS UNBOUNDED PRECEDING)",
-        **{f"running_{column}": f"sum({column}) OVER ({in_block} ROWS UNBOUNDED PRECEDING)" for column in sums},
-    }
-    previous = {f"previous_{column}": f"lag({column}) OVER ({in_block})" for column in order}
-    result = blocks.select("*", *named(**totals, **previous))
+    in_block = f"PARTITION BY {listed(keys)}, _block ORDER BY {listed(position)}"
+    so_far = f"{in_block} ROWS UNBOUNDED PRECEDING"
+    totals = {"row_number": f"count(*) OVER ({so_far})"} | {f"running_{c}": f"sum({c}) OVER ({so_far})" for c in sums}
+    lags = {f"previous_{column}": f"lag({column}) OVER ({in_block})" for column in previous}
+    within_blocks = blocks.select("*", *named(**totals, **lags))
     if not cuts:
-        return result.drop("_tie", "_block")
+        return within_blocks.drop("_tie", "_block")
 
     # Only cut keys have offsets, so there are at most two rows per cut.
-    offsets = F.broadcast(_block_offsets(blocks, keys, order, sums))
-    return result.join(offsets, [*keys, "_block"], "left").select(
+    offsets = F.broadcast(_block_offsets(blocks.where(_is_cut(cuts, keys)), keys, position, sums, previous))
+    return within_blocks.join(offsets, [*keys, "_block"], "left").select(
         *rows.columns,
         *named(
             **{name: f"{name} + coalesce(_{name}, 0)" for name in totals},
-            **{name: f"coalesce({name}, _{name})" for name in previous},
+            **{name: f"IF(row_number = 1, _{name}, {name})" for name in lags},
         ),
     )
 
@@ -69,28 +72,32 @@ def _cuts(rows: DataFrame, keys: Sequence[str], position: Sequence[str], min_blo
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / count)
     sample = sorted(map(tuple, rows.select(*keys, *position).sample(fraction, seed=0).collect()))
     marks = sample[::SAMPLES_PER_BLOCK]
-    return [mark for before, mark in zip(marks, marks[1:]) if before[: len(keys)] == mark[: len(keys)]]
+    return [mark for before, mark in pairwise(marks) if before[: len(keys)] == mark[: len(keys)]]
+
+
+def _is_cut(cuts: list[tuple], keys: Sequence[str]) -> str:
+    return f"array({listed(keys)}) IN ({_arrays(sorted({cut[: len(keys)] for cut in cuts}))})"
 
 
 def _block_number(cuts: list[tuple], keys: Sequence[str], position: Sequence[str]) -> str:
-    """The number of cuts at or before a row, by binary search; -1 for the rows of an uncut key."""
+    """For the rows of a cut key, the number of cuts at or before the row, by binary search."""
     if not cuts:
-        return "-1"
-    cut_keys = ", ".join(map(_array, sorted({cut[: len(keys)] for cut in cuts})))
-    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
-    passed = f"get(array({', '.join(map(_array, cuts))}), found + step - 1) <= array({', '.join([*keys, *position])})"
+        return str(_UNCUT)
+    steps = listed(2**power for power in reversed(range(len(cuts).bit_length())))
+    passed = f"get(array({_arrays(cuts)}), found + step - 1) <= array({listed([*keys, *position])})"
     search = f"aggregate(array({steps}), 0, (found, step) -> IF({passed}, found + step, found))"
-    return f"IF(array({', '.join(keys)}) IN ({cut_keys}), {search}, -1)"
+    return f"IF({_is_cut(cuts, keys)}, {search}, {_UNCUT})"
 
 
-def _block_offsets(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """For each block of a cut key, the totals and the last row of the blocks before it."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY _block"
+def _block_offsets(
+    blocks: DataFrame, keys: Sequence[str], position: Sequence[str], sums: Sequence[str], previous: Sequence[str]
+) -> DataFrame:
+    """For each block, the totals and the last row of the same key's blocks before it."""
+    in_order = f"PARTITION BY {listed(keys)} ORDER BY _block"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    summaries = (
-        blocks.where("_block >= 0")
-        .groupBy(*keys, "_block")
-        .agg(*named(_rows="count(*)", _last=f"max(struct({', '.join(order)}))", **{c: f"sum({c})" for c in sums}))
+    last_row = f"max(struct({listed(dict.fromkeys([*position, *previous]))}))"
+    summaries = blocks.groupBy(*keys, "_block").agg(
+        *named(_rows="count(*)", _last=last_row, **{column: f"sum({column})" for column in sums})
     )
     return summaries.select(
         *keys,
@@ -98,10 +105,10 @@ def _block_offsets(blocks: DataFrame, keys: Sequence[str], order: Sequence[str],
         *named(
             _row_number=f"sum(_rows) OVER ({earlier})",
             **{f"_running_{column}": f"sum({column}) OVER ({earlier})" for column in sums},
-            **{f"_previous_{column}": f"lag(_last.{column}) OVER ({in_order})" for column in order},
+            **{f"_previous_{column}": f"lag(_last.{column}) OVER ({in_order})" for column in previous},
         ),
     )
 
 
-def _array(numbers: tuple) -> str:
-    return f"array({', '.join(f'{number}L' for number in numbers)})"
+def _arrays(rows: Sequence[tuple]) -> str:
+    return listed(f"array({listed(f'{number}L' for number in row)})" for row in rows)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 
 
 def counted_percentiles(
@@ -15,7 +15,7 @@ def counted_percentiles(
     Rows are reduced to a histogram before the shuffle, so a large group is never sorted.
     `counts` names conditions whose rows are counted per group as well.
     """
-    group = f"PARTITION BY {', '.join(by)}"
+    group = f"PARTITION BY {listed(by)}"
     histogram = rows.groupBy(*by, value).agg(
         *named(_rows=f"count({value})", **{name: f"count_if({test})" for name, test in counts.items()})
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.days import as_date, months_later
 
 Pick = Callable[[DataFrame], DataFrame]
@@ -39,7 +39,7 @@ def on(day: str | int) -> Pick:
 
 def on_each(*days: str) -> Pick:
     """Several days given as formulas over the span; days that coincide come once."""
-    candidates = f"array_distinct(array({', '.join(days)}))"
+    candidates = f"array_distinct(array({listed(days)}))"
     return lambda spans: spans.select("*", *named(day=f"explode({candidates})")).where(
         "from_day <= day AND day <= to_day"
     )

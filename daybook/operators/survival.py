@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.roots import array_sum, bisect
 
 # The Weibull shape is sought between the exponentials of these bounds.
@@ -26,7 +26,7 @@ def kaplan_meier(spells: DataFrame, by: Sequence[str]) -> DataFrame:
     A duration at which all remaining spells end would take the curve to zero. Its factor is left
     out of both figures, and callers can tell it by `num_events = at_risk`.
     """
-    group = f"PARTITION BY {', '.join(by)}"
+    group = f"PARTITION BY {listed(by)}"
     so_far = f"{group} ORDER BY duration ROWS UNBOUNDED PRECEDING"
     return (
         life_table(spells, by)
@@ -61,7 +61,7 @@ def fit_weibull(spells: DataFrame, by: Sequence[str]) -> DataFrame:
     # Times are taken relative to the longest, so that no power of them overflows.
     return (
         life_table(spells, by)
-        .select("*", *named(log_time=f"ln(duration / max(duration) OVER (PARTITION BY {', '.join(by)}))"))
+        .select("*", *named(log_time=f"ln(duration / max(duration) OVER (PARTITION BY {listed(by)}))"))
         .groupBy(*by)
         .agg(
             *named(

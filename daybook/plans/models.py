@@ -19,45 +19,40 @@ from daybook.storage.tables import Warehouse
 DAILY_PAYMENTS = "work/daily_payments"
 TIMELINE = "work/timeline"
 
-TABLES = (
-    "date_spine",
-    "accounts_history_beginner",
-    "accounts_history_advanced",
-    "cohorts_beginner",
-    "cohorts_advanced",
-    "prepare_model_outputs",
-    "predict_ecls",
-)
+# Each table stands after those that it reads, so this is also the order in which to write.
+STORED = {
+    DAILY_PAYMENTS: lambda models: daily_payments(models.portfolio.payments),
+    "date_spine": lambda models: models.calendar.spine(models.portfolio.spark),
+    TIMELINE: lambda models: Timeline.build(
+        models.portfolio.accounts, models[DAILY_PAYMENTS], models.calendar, models.portfolio.write_offs
+    ).stretches,
+    "accounts_history_beginner": lambda models: daily.basic_history(models.timeline),
+    "accounts_history_advanced": lambda models: daily.full_history(models.timeline),
+    "cohorts_beginner": lambda models: curves.curves_by_age(curves.age_points(models.timeline)),
+    "cohorts_advanced": lambda models: curves.curves_by_term(models.timeline),
+    "prepare_model_outputs": lambda models: lifetime.default_rates(models.inputs, drawn=True),
+    "predict_ecls": lambda models: ecl.scored_by_day(
+        models.loss_model, ecl.exposures(models.timeline), ecl.PREDICTION_COLUMNS, models.repossession
+    ),
+}
+TABLES = tuple(name for name in STORED if name not in (DAILY_PAYMENTS, TIMELINE))
 PARTITIONS = {"predict_ecls": ecl.PARTITION_BY}
 
-_DEFINITIONS = {
-    "cleaned_accounts": lambda m: cleaning.published_accounts(m.portfolio.accounts),
-    "cleaned_payments": lambda m: cleaning.published_payments(m.portfolio.payments),
-    "cleaned_write_offs": lambda m: cleaning.published_write_offs(m.portfolio.write_offs),
-    DAILY_PAYMENTS: lambda m: daily_payments(m.portfolio.payments),
-    "date_spine": lambda m: m.calendar.spine(m.portfolio.spark),
-    TIMELINE: lambda m: Timeline.build(m.portfolio.accounts, m[DAILY_PAYMENTS], m.calendar, m.portfolio.write_offs).stretches,
-    "accounts_history_beginner": lambda m: daily.basic_history(m.timeline),
-    "accounts_history_advanced": lambda m: daily.full_history(m.timeline),
-    "cohorts_beginner": lambda m: curves.curves_by_age(curves.age_points(m.timeline)),
-    "cohorts_advanced": lambda m: curves.curves_by_term(m.timeline),
-    "cohort_projection_model": lambda m: projection.project(m["cohorts_beginner"]).orderBy("cohort_month", "reporting_month"),
-    "history_defaults": lambda m: defaults.published_outcomes(m.outcomes),
-    "history_segmentations": lambda m: segments.published_segments(m.segments),
-    "prepare_date_samples": lambda m: lifetime.sample_dates(m.outcomes, m.calendar),
-    "prepare_model_inputs": lambda m: lifetime.published_inputs(m.inputs),
-    "prepare_model_outputs": lambda m: lifetime.default_rates(m.inputs, drawn=True),
-    "history_disablements": lambda m: lateness.published_spells(m.spells),
-    "probability_calculation_survival": lambda m: m.survival.orderBy(*lateness.BUCKET, "days_since_cutoff"),
-    "probability_of_defaulting": lambda m: lateness.default_probabilities(m.survival),
-    "repossession_valuation_parameters": lambda m: m.repossession.as_table(m.portfolio.spark),
-    "predict_ecls": lambda m: ecl.scored_by_day(m.loss_model, ecl.exposures(m.timeline), ecl.PREDICTION_COLUMNS, m.repossession),
+VIEWS = {
+    "cleaned_accounts": lambda models: cleaning.published_accounts(models.portfolio.accounts),
+    "cleaned_payments": lambda models: cleaning.published_payments(models.portfolio.payments),
+    "cleaned_write_offs": lambda models: cleaning.published_write_offs(models.portfolio.write_offs),
+    "cohort_projection_model": lambda models: projection.project(models["cohorts_beginner"]),
+    "history_defaults": lambda models: defaults.published_outcomes(models.outcomes),
+    "history_segmentations": lambda models: segments.published_segments(models.segments),
+    "prepare_date_samples": lambda models: lifetime.sample_dates(models.outcomes, models.calendar),
+    "prepare_model_inputs": lambda models: lifetime.published_inputs(models.inputs),
+    "history_disablements": lambda models: lateness.published_spells(models.spells),
+    "probability_calculation_survival": lambda models: models.survival.orderBy(*lateness.CURVE_ORDER),
+    "probability_of_defaulting": lambda models: lateness.default_probabilities(models.survival),
+    "repossession_valuation_parameters": lambda models: models.repossession.as_table(models.portfolio.spark),
 }
 
-# Definitions stand after those they read, so this is also the order in which to write.
-STORED = tuple(name for name in _DEFINITIONS if name in (DAILY_PAYMENTS, TIMELINE, *TABLES))
-VIEWS = tuple(name for name in _DEFINITIONS if name not in STORED)
-
 
 class Models:
     """The relations of one warehouse by name. A table is read from storage; a view is defined on tables."""
@@ -70,13 +65,9 @@ class Models:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.warehouse.table(name).read() if name in STORED else self.define(name)
+            self._opened[name] = self.warehouse.table(name).read() if name in STORED else VIEWS[name](self)
         return self._opened[name]
 
-    def define(self, name: str) -> DataFrame:
-        """The query behind a relation."""
-        return _DEFINITIONS[name](self)
-
     def register(self) -> None:
         """Make every table and view readable by name in this session."""
         for name in (*TABLES, *VIEWS):

@@ -40,10 +40,11 @@ def eventual_outcomes(moves: DataFrame) -> DataFrame:
 
 def runoff(moves: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
     """Per branch, the accounts of the latest close expected in each state over the coming months."""
+    path = markov.trajectory("matrix", "origin", months)
     paths = (
         _chains(moves)
         .select("*", *named(origin="explode(seen)"))
-        .select("origin", *named(product="product_id", path=f"flatten({markov.trajectory('matrix', 'origin', months)})"))
+        .select("origin", *named(product="product_id", path=f"flatten({path})"))
     )
     today = moves.where("to_state IS NULL")
     return (

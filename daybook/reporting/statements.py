@@ -22,7 +22,8 @@ def statement_lines(accounts: DataFrame, payments: DataFrame) -> DataFrame:
         .dropna()
         .join(accounts.select("account_id", "price_cents"), "account_id")
     )
-    return with_running_totals(lines, ["account_id"], ["micros", "amount_cents"], sums=["amount_cents"]).select(
+    order = ["micros", "amount_cents"]
+    return with_running_totals(lines, ["account_id"], order, sums=["amount_cents"], previous=["micros"]).select(
         "account_id",
         *named(
             line_number="row_number",
@@ -41,8 +42,9 @@ def double_payments(ledger: DataFrame, within_seconds: int = DOUBLE_PAYMENT_SECO
         .select("payment_id", "account_id", "amount_cents", *named(micros="unix_micros(paid_at)"))
         .dropna()
     )
+    order = ["micros", "payment_id"]
     return (
-        with_running_totals(receipts, ["account_id", "amount_cents"], ["micros", "payment_id"])
+        with_running_totals(receipts, ["account_id", "amount_cents"], order, previous=order)
         .where(f"micros - previous_micros <= {within_seconds * MICROS_PER_SECOND}")
         .select(
             "payment_id",

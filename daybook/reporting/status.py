@@ -41,11 +41,11 @@ def status_periods(timeline: Timeline) -> DataFrame:
     differences to the next such day.
     """
     in_order = "PARTITION BY account_id ORDER BY day"
-    whole_life = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    paid_in_all = f"last(paid_cents) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     next_start = f"lead(day, 1, {timeline.calendar.last_day + 1}) OVER ({in_order})"
     return (
         state_spans(timeline)
-        .select("*", *named(paid_before="paid_cents - amount_cents", paid_in_all=f"last(paid_cents) OVER ({whole_life})"))
+        .select("*", *named(paid_before="paid_cents - amount_cents", paid_in_all=paid_in_all))
         .where("NOT previous_state <=> state")
         .select(
             "account_id",

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import double, named, quoted
+from daybook.functions.columns import double, listed, named, quoted
 from daybook.functions.days import midnight
 from daybook.functions.numbers import at_least_zero, money, stable_sum
 from daybook.history import rules
@@ -74,7 +74,7 @@ def exposures(timeline: Timeline, pick: Pick = every_day) -> DataFrame:
     device_place = f"IF(statuses[0] IS NULL AND {device} IN ({quoted(rules.IN_SCOPE_STATUSES)}), 1, NULL)"
     booked_places = (f"nullif(int(array_position(statuses, '{status}')), 0)" for status in rules.IN_SCOPE_STATUSES)
     return (
-        timeline.row_at(f"coalesce({device_place}, least({', '.join(booked_places)})) - 1", pick)
+        timeline.row_at(f"coalesce({device_place}, least({listed(booked_places)})) - 1", pick)
         .select(
             "account_id",
             "branch_id",
@@ -115,8 +115,10 @@ class LossModel:
             ahead.groupBy("account_segmentation", "chunk").agg(
                 *named(repayment_prob_churn=stable_sum("p_churn_incr"), repayment_loss=stable_sum("r_churn_incr"))
             ),
-            probabilities.select(
-                *named(bucket="perc_paid_bucket_start", days_disabled="days_since_cutoff", never_resumes="immediate_prob_churn")
+            probabilities.selectExpr(
+                "perc_paid_bucket_start AS bucket",
+                "days_since_cutoff AS days_disabled",
+                "immediate_prob_churn AS never_resumes",
             ),
         )
 

@@ -64,7 +64,7 @@ def history_disablements(spark: SparkSession, source: str) -> DataFrame:
 
 def probability_calculation_survival(spark: SparkSession, source: str) -> DataFrame:
     """Kaplan-Meier curves of how long accounts stay cut off, by share repaid."""
-    return lateness.survival_curves(_spells(spark, source)).orderBy(*lateness.BUCKET, "days_since_cutoff")
+    return lateness.survival_curves(_spells(spark, source)).orderBy(*lateness.CURVE_ORDER)
 
 
 def probability_of_defaulting(spark: SparkSession, source: str) -> DataFrame:
@@ -104,7 +104,9 @@ def predict_ecls(
     return Warehouse(spark, target).table("predict_ecls").replace(rows, partition_by=ecl.PARTITION_BY).read()
 
 
-def ecl_by_current_threshold(spark: SparkSession, source: str, repossession: Repossession = Repossession()) -> DataFrame:
+def ecl_by_current_threshold(
+    spark: SparkSession, source: str, repossession: Repossession = Repossession()
+) -> DataFrame:
     """The bookable daily loss per account in money: no draws, and lifetime risk counted once."""
     return _booked(_timeline(spark, source).staged(), spans.every_day, repossession).select(*ecl.BOOKING_COLUMNS)
 
@@ -135,8 +137,7 @@ def collections_worklist(spark: SparkSession, source: str) -> DataFrame:
 
 def provision_audit_sample(spark: SparkSession, source: str) -> DataFrame:
     """A repeatable stratified sample of today's provisions, with weights that scale it to the portfolio."""
-    scored = _booked_today(_timeline(spark, source).staged())
-    return provisions.audit_sample(staged(scored.select("account_id", "stage", "account_segmentation", "provision"), "scored"))
+    return provisions.audit_sample(_booked_today(_timeline(spark, source).staged()))
 
 
 def default_model_backtest(spark: SparkSession, source: str, holdout_days: int = BACKTEST_DAYS) -> DataFrame:

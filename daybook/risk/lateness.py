@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import double, named
+from daybook.functions.columns import double, listed, named
 from daybook.functions.days import midnight
 from daybook.functions.numbers import ratio
 from daybook.history.timeline import Timeline
@@ -22,6 +22,7 @@ HORIZON_DAYS = 270
 CANDIDATE_LIMITS = (30, 60, 90, 120, 180, 270, 360)
 
 BUCKET = ["perc_paid_bucket_start", "perc_paid_bucket_end"]
+CURVE_ORDER = [*BUCKET, "days_since_cutoff"]
 
 
 def spell_ends(timeline: Timeline) -> DataFrame:
@@ -62,7 +63,7 @@ def published_spells(spells: DataFrame) -> DataFrame:
 
 def survival_curves(spells: DataFrame) -> DataFrame:
     """Per repayment bucket, the Kaplan-Meier probability of still being cut off after each duration."""
-    in_order = f"PARTITION BY {', '.join(BUCKET)} ORDER BY duration"
+    in_order = f"PARTITION BY {listed(BUCKET)} ORDER BY duration"
     return kaplan_meier(_bucketed(spells), BUCKET).select(
         "at_risk",
         "num_obs",
@@ -84,13 +85,14 @@ def default_probabilities(curves: DataFrame, horizon_days: int = HORIZON_DAYS) -
 
     Where no spell has exactly the horizon's length, the lowest point of the curve stands in.
     """
-    whole = f"PARTITION BY {', '.join(BUCKET)}"
+    whole = f"PARTITION BY {listed(BUCKET)}"
+    at_horizon = f"IF(days_since_cutoff = {horizon_days}, survival_proba, NULL)"
     lasts = ratio("coalesce(survival_limit_at_par270, survival_limit)", "survival_func")
     return curves.select(
         *BUCKET,
         "days_since_cutoff",
         *named(
-            survival_limit_at_par270=f"max(IF(days_since_cutoff = {horizon_days}, survival_proba, NULL)) OVER ({whole})",
+            survival_limit_at_par270=f"max({at_horizon}) OVER ({whole})",
             survival_limit=f"min(survival_proba) OVER ({whole})",
             survival_func="survival_proba",
         ),
@@ -129,7 +131,7 @@ def limit_sensitivity(timeline: Timeline, limits: Sequence[int] = CANDIDATE_LIMI
     paid_off = timeline.days(spans.on(timeline.calendar.last_day)).select(
         "account_id", *named(paid_off="paid_cents >= price_cents")
     )
-    every_limit = f"explode(array({', '.join(f'{limit}L' for limit in limits)}))"
+    every_limit = f"explode(array({listed(f'{limit}L' for limit in limits)}))"
     flagged = (
         with_events(spell_ends(timeline))
         .select("*", *named(limit_days=every_limit))

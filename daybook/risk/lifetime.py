@@ -38,7 +38,9 @@ def censoring_curve(outcomes: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def sample_dates(outcomes: DataFrame, calendar: Calendar, max_censored_percent: int = MAX_CENSORED_PERCENT) -> DataFrame:
+def sample_dates(
+    outcomes: DataFrame, calendar: Calendar, max_censored_percent: int = MAX_CENSORED_PERCENT
+) -> DataFrame:
     """Per chunk, the latest registration cut-off that keeps censoring within the tolerance."""
     return (
         _censoring_spans(outcomes, calendar)
@@ -72,7 +74,9 @@ def published_inputs(inputs: DataFrame) -> DataFrame:
     )
 
 
-def default_rates(inputs: DataFrame, drawn: bool, censored_default_chance: float = CENSORED_DEFAULT_CHANCE) -> DataFrame:
+def default_rates(
+    inputs: DataFrame, drawn: bool, censored_default_chance: float = CENSORED_DEFAULT_CHANCE
+) -> DataFrame:
     """Per threshold, segment and chunk: the chance of default in it (p) and the share lost (r).
 
     With `drawn`, each censored account defaults or not by its draw; without, it counts by its chance.
@@ -88,7 +92,7 @@ def default_rates(inputs: DataFrame, drawn: bool, censored_default_chance: float
     lost = "has_defaulted = 1 AND perc_paid >= 0 AND chunk = index_chunk"
     lost_share = f"coalesce({stable_sum(f'IF({lost}, 1 - perc_paid, NULL)')}, 0)"
     assumed_share = f"{assumed_defaults('chunk <= index_chunk')} * (1 - {chunk_start('index_chunk')})"
-    later_chunks = "PARTITION BY threshold, account_segmentation ORDER BY index_chunk DESC"
+    onwards = "PARTITION BY threshold, account_segmentation ORDER BY index_chunk DESC"
     return (
         inputs.select("*", *named(chunk=chunk_of("perc_paid")))
         .groupBy("threshold", "account_segmentation", "index_chunk", "sample_end_date")
@@ -107,7 +111,7 @@ def default_rates(inputs: DataFrame, drawn: bool, censored_default_chance: float
             "number_of_accounts",
             "p_churn_incr",
             "r_churn_incr",
-            *named(p_churn=f"sum(p_churn_incr) OVER ({later_chunks})", r_churn=f"sum(r_churn_incr) OVER ({later_chunks})"),
+            *named(p_churn=f"sum(p_churn_incr) OVER ({onwards})", r_churn=f"sum(r_churn_incr) OVER ({onwards})"),
         )
     )
 

@@ -25,7 +25,9 @@ class Repossession:
 
 def observed_repossession(defaulted: DataFrame, repossessions: DataFrame, by: str) -> DataFrame:
     """Both assumptions as measured on defaulted accounts, per group and overall under a null group."""
-    units = repossessions.groupBy("account_id").agg(*named(sold="count(resale_cents)", resale_cents="sum(resale_cents)"))
+    units = repossessions.groupBy("account_id").agg(
+        *named(sold="count(resale_cents)", resale_cents="sum(resale_cents)")
+    )
     priced = "FILTER (WHERE price_cents > 0)"
     return (
         defaulted.join(units, "account_id", "left")

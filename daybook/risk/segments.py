@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.numbers import clamp, ratio
 from daybook.history import rules
 from daybook.history.timeline import Timeline
@@ -47,13 +47,14 @@ def published_segments(segments: DataFrame) -> DataFrame:
 def migration(timeline: Timeline) -> DataFrame:
     """Where the accounts of each segment stand at the next threshold, or why they never reach it."""
     to_segment = "coalesce(segments[threshold + 1], IF(has_defaulted, 'DEFAULTED', 'OPEN'))"
+    share = "accounts / sum(accounts) OVER (PARTITION BY perc_paid_current, from_segment)"
     return (
         _journeys(timeline)
         .selectExpr("*", "posexplode(segments) AS (threshold, from_segment)")
         .where(f"from_segment IS NOT NULL AND threshold < {CHUNKS - 1}")
         .groupBy(*named(perc_paid_current=chunk_start("threshold"), from_segment="from_segment", to_segment=to_segment))
         .agg(*named(accounts="count(*)"))
-        .select("*", *named(account_share="accounts / sum(accounts) OVER (PARTITION BY perc_paid_current, from_segment)"))
+        .select("*", *named(account_share=share))
     )
 
 
@@ -82,5 +83,5 @@ def _journeys(timeline: Timeline) -> DataFrame:
                 **usage_rates,
             )
         )
-        .select("*", *named(segments=f"array({', '.join(segments)})"))
+        .select("*", *named(segments=f"array({listed(segments)})"))
     )

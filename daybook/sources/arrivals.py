@@ -4,6 +4,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from daybook.functions.columns import listed
+
 BATCHES = 3
 
 _ARRIVAL = "unix_micros(received_at)"
@@ -16,7 +18,7 @@ def arrival_windows(log: DataFrame, batches: int = BATCHES) -> list[str]:
     """
     if batches == 1:
         return ["true"]
-    shares = ", ".join(str(number / batches) for number in range(1, batches))
+    shares = listed(str(number / batches) for number in range(1, batches))
     found = log.selectExpr(f"approx_percentile({_ARRIVAL}, array({shares}), 100)").collect()[0][0]
     cuts = [f"timestamp_micros({micros}L)" for micros in found or [0] * (batches - 1)]
     inner = [f"received_at >= {start} AND received_at < {end}" for start, end in pairwise(cuts)]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.functions.numbers import money
 from daybook.functions.parsing import FLAG, HUNDREDTHS, INSTANT, TextFormat
 from daybook.sources.schemas import RAW_ACCOUNTS, RAW_PAYMENTS, RAW_WRITE_OFFS
@@ -38,7 +38,7 @@ class Cleaning:
 
     def unreadable(self, raw: DataFrame) -> DataFrame:
         """The other rows as they came, with the names of the columns at fault."""
-        faults = ", ".join(
+        faults = listed(
             f"IF({form.readable(column)}, NULL, '{column}')" for column, (_, form) in self.text_columns.items()
         )
         return raw.where(f"NOT ({self.readable})").select(

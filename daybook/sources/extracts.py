@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.session import default_settings
 from daybook.sources.schemas import RAW_TABLES, SCHEMAS
 from daybook.storage.tables import Warehouse
@@ -47,7 +47,7 @@ def load(folder: str, warehouse: Warehouse, line_end: str = "\n") -> None:
 
 def profile(name: str, rows: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and characters of each column, from a single scan."""
-    values = ", ".join(f"string(`{column}`)" for column in rows.columns)
+    values = listed(f"string(`{column}`)" for column in rows.columns)
     per_value = (
         rows.selectExpr(f"posexplode(array({values})) AS (position, value)").groupBy("position", "value").count()
     )
@@ -64,5 +64,5 @@ def profile(name: str, rows: DataFrame) -> DataFrame:
             {characters if column.dataType == StringType() else "bigint(NULL)"} AS total_characters
         )"""
 
-    summaries = f"array({', '.join(map(summary, range(len(rows.columns))))})"
+    summaries = f"array({listed(map(summary, range(len(rows.columns))))})"
     return per_value.agg(*named(summaries=summaries)).selectExpr("inline(summaries)")

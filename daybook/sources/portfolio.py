@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.functions.columns import named
 from daybook.sources import cleaning
 from daybook.sources.schemas import RAW_TABLES, SCHEMAS, as_instants, check_schema
+from daybook.storage.files import Folder
 from daybook.storage.tables import Table
 
 UNKNOWN = "unknown"
@@ -36,6 +37,10 @@ class Portfolio:
         for name in RAW_TABLES:
             check_schema(name, self.spark.read.parquet(*self.locations(name)).schema)
 
+    def raw_fingerprints(self) -> list[str]:
+        """Texts that change when a raw table is replaced."""
+        return [Folder(self.spark, path).fingerprint() for name in RAW_TABLES for path in self.locations(name)]
+
     def typed(self, rules: cleaning.Cleaning) -> DataFrame:
         return rules.typed(self.table(rules.table))
 

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named, quoted
+from daybook.functions.columns import listed, named, quoted
 from daybook.functions.days import utc_day
 from daybook.sources import cleaning
 from daybook.sources.portfolio import Portfolio
@@ -12,6 +12,7 @@ from daybook.sources.schemas import LOSS_STATUSES, RAW_ACCOUNTS, RAW_PAYMENTS, R
 
 UNREADABLE = "unreadable"
 _UNKNOWN_ACCOUNT = "account_id IS NOT NULL AND is_known IS NULL"
+_JSON_TIMES = "map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
 
 
 def _any_null(*columns: str) -> str:
@@ -66,12 +67,13 @@ def _failing_rows(portfolio: Portfolio, rules: cleaning.Cleaning) -> DataFrame:
     rows = raw.select("*", *named(is_readable=rules.readable, **rules.values))
     if rules.table != RAW_ACCOUNTS:
         # Nothing after this join relies on its partitioning, so adaptive execution can split a hot account.
-        known = portfolio.accounts.select("account_id", *named(is_known="true", registration_day=utc_day("registered_at")))
-        rows = rows.join(known, "account_id", "left")
+        known = named(is_known="true", registration_day=utc_day("registered_at"))
+        rows = rows.join(portfolio.accounts.select("account_id", *known), "account_id", "left")
+    as_json = f"to_json(struct({listed(raw.columns)}), {_JSON_TIMES})"
     verdicts = [f"IF(is_readable AND ({test}), '{name}', NULL)" for name, test in RULES[rules.table].items()]
     verdicts.append(f"IF(is_readable, NULL, '{UNREADABLE}')")
     return (
-        rows.select("*", *named(rule_name=f"explode(array({', '.join(verdicts)}))"))
+        rows.select("*", *named(rule_name=f"explode(array({listed(verdicts)}))"))
         .where("rule_name IS NOT NULL")
-        .select(*named(table_name=f"'{rules.table}'", rule_name="rule_name", raw_row=f"to_json(struct({', '.join(raw.columns)}))"))
+        .select(*named(table_name=f"'{rules.table}'", rule_name="rule_name", raw_row=as_json))
     )

@@ -58,7 +58,8 @@ class Folder:
     def fingerprint(self) -> str:
         """Text that changes when the files here are replaced, without reading them."""
         status, content = self._files.getFileStatus(self._path), self._files.getContentSummary(self._path)
-        return f"{status.getPath().toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+        size = f"{content.getFileCount()} files, {content.getLength()} bytes"
+        return f"{status.getPath().toString()}: {size}, modified at {status.getModificationTime()}"
 
     def new_scratch_child(self, name: str) -> str:
         """Make a uniquely named folder inside this one that goes away when the application ends."""

@@ -51,7 +51,8 @@ class PaymentsAfterWriteOff(Consumer):
 def _matches(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
     payments = with_payments.where("paid_at IS NOT NULL").select(*_PAYMENT)
     bookings = with_bookings.where("changed_at IS NOT NULL").select(*_BOOKING)
-    in_window = f"paid_at >= changed_at AND unix_micros(paid_at) - unix_micros(changed_at) < {ALERT_DAYS * MICROS_PER_DAY}"
+    delay = "unix_micros(paid_at) - unix_micros(changed_at)"
+    in_window = f"{delay} >= 0 AND {delay} < {ALERT_DAYS * MICROS_PER_DAY}"
     return salted_join(payments, bookings, "account_id", F.expr(in_window)).select(
         "payment_id",
         "account_id",

@@ -49,9 +49,8 @@ class DailyCashClose(Consumer):
         with kept(rows.where("payment_day IS NOT NULL")) as dated:
             is_late = f"greatest(received_at, {clock_before}) >= {_CLOSES_AT}"
             self.late.append(dated.where(is_late), batch=batch)
-            cash = dated.select(
-                *_KEY, *named(payments=f"IF({is_late}, 0L, 1L)", cents=f"IF({is_late}, 0, amount_cents)", clock="received_at")
-            )
+            on_time = named(payments=f"IF({is_late}, 0L, 1L)", cents=f"IF({is_late}, 0, amount_cents)")
+            cash = dated.select(*_KEY, *on_time, *named(clock="received_at"))
             if self.table.exists():
                 cash = cash.unionByName(self.table.read())
             totals = cash.groupBy(*_KEY).agg(*named(payments="sum(payments)", cents="sum(cents)", clock="max(clock)"))

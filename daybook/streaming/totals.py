@@ -62,4 +62,5 @@ class CohortCollections(Consumer):
 
     def result(self) -> DataFrame:
         paid = "sum(amount_cents) OVER (PARTITION BY cohort_month ORDER BY reporting_month)"
-        return self.table.read().select("*", *named(amount=money("amount_cents"), paid_total=money(paid))).drop("amount_cents")
+        amounts = named(amount=money("amount_cents"), paid_total=money(paid))
+        return self.table.read().select("cohort_month", "reporting_month", "payments", *amounts)

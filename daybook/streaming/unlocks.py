@@ -26,7 +26,8 @@ class UnlockOrders(Consumer):
         self.orders = warehouse.table("unlock_orders")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return PAYMENTS.typed(raw).select("account_id", "payment_id", "amount_cents", *named(arrival="unix_micros(received_at)"))
+        arrival = named(arrival="unix_micros(received_at)")
+        return PAYMENTS.typed(raw).select("account_id", "payment_id", "amount_cents", *arrival)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with kept(rows.dropna()) as payments, kept(self._standings(payments)) as standings:
@@ -43,11 +44,8 @@ class UnlockOrders(Consumer):
 
     def _standings(self, payments: DataFrame) -> DataFrame:
         """Per priced account in the batch: its receipts in the batch, and those before it."""
-        standings = (
-            payments.groupBy("account_id")
-            .agg(*named(payments="count(*)", cents="sum(amount_cents)", incoming_cents="sum(greatest(amount_cents, 0))"))
-            .join(self.prices, "account_id")
-        )
+        totals = named(payments="count(*)", cents="sum(amount_cents)", incoming_cents="sum(greatest(amount_cents, 0))")
+        standings = payments.groupBy("account_id").agg(*totals).join(self.prices, "account_id")
         if not self.table.exists():
             return standings.select("*", *named(cents_before="0L", payments_before="0L"))
         return standings.join(self.table.lookup(payments, ["account_id"]), "account_id", "left").fillna(0)

@@ -72,5 +72,6 @@ def _agree(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
         return np.ones(len(actual), dtype=bool)
     if pa.types.is_floating(actual.type):
         left, right = (column.fill_null(math.inf).to_numpy() for column in (actual, expected))
-        return np.isclose(left, right, rtol=TOLERANCE, atol=TOLERANCE) & (actual.is_null().to_numpy() == expected.is_null().to_numpy())
+        same_nulls = actual.is_null().to_numpy() == expected.is_null().to_numpy()
+        return np.isclose(left, right, rtol=TOLERANCE, atol=TOLERANCE) & same_nulls
     return np.array([left == right for left, right in zip(actual.to_pylist(), expected.to_pylist(), strict=True)])

@@ -56,8 +56,13 @@ def payment(account_id, paid, amount, down_payment=False, payment_id=1, received
     }
 
 
-def write_off(account_id, status, changed, received=START, **more) -> dict:
-    return {"account_id": account_id, "write_off_status": status, "changed_date": _text(changed), "received_at": received, **more}
+def write_off(account_id, status, changed, received=START) -> dict:
+    return {
+        "account_id": account_id,
+        "write_off_status": status,
+        "changed_date": _text(changed),
+        "received_at": received,
+    }
 
 
 def amendment(amendment_id, account_id, changed, deleted=False, price=1000, rate=10, received=START) -> dict:
@@ -101,7 +106,8 @@ def awkward_tables(seed: int = 0, accounts: int = 90) -> dict[str, list[dict]]:
         {"product_id": 3, "category": None, "cash_price": Decimal("5000.00")},
         {"product_id": 4, "category": "unknown", "cash_price": None},
     ]
-    tables["branches"] = [{"branch_id": n, "market": market} for n, market in enumerate(["north", "north", "süd", None])]
+    markets = ["north", "north", "süd", None]
+    tables["branches"] = [{"branch_id": number, "market": market} for number, market in enumerate(markets)]
     return tables
 
 
@@ -140,18 +146,19 @@ def _awkward_payments(chance: random.Random, account_id: int, first_day: int, fi
         if day >= DAYS:
             break
         paid = at(day) + timedelta(seconds=chance.choice([0, 0, 300, 301, 40_000.5, 86_399.999999]))
+        amount = chance.choice([10, 25, 50, 50, 100]) if number else 100
         row = payment(
             _mostly(chance, account_id, None, 10_000, share=0.03),
             _spelled(chance, paid),
-            _mostly(chance, chance.choice([10, 25, 50, 50, 100]) if number else 100, None, 0, -50, -400, 700, "0.01", "1e3"),
+            _mostly(chance, amount, None, 0, -50, -400, 700, "0.01", "1e3"),
             down_payment=_mostly(chance, number == 0, None, "TRUE", " false ", "Y", share=0.05),
             payment_id=first_id + len(rows),
             received=at(day + _mostly(chance, 1, -2, 4, 3.999, 40, 500)),
             channel=chance.choice(["cash", "bank", "unknown", None]),
             memo=_mostly(chance, None, "", 'a,"b"\\\nc'),
         )
-        repeats = [row, row | {"amount": "25"}, row | {"received_at": at(DAYS)}, row | {"payment_id": -row["payment_id"]}]
-        rows += [row, *chance.sample(repeats, _mostly(chance, 0, 1, 2))]
+        repeats = [{}, {"amount": "25"}, {"received_at": at(DAYS)}, {"payment_id": -row["payment_id"]}]
+        rows += [row, *(row | change for change in chance.sample(repeats, _mostly(chance, 0, 1, 2)))]
         day += chance.choice(gaps)
     return rows
 

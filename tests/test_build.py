@@ -78,7 +78,8 @@ def test_a_stopped_build_hides_its_partial_table_and_resumes(spark, portfolio_of
     summary = {row["model_name"]: row for row in records(jobs.resume_build(spark, portfolio.source, warehouse.path))}
     assert [name for name in TABLES if summary[name]["reused"]] == finished
     assert [warehouse.table(name).folders() for name in finished] == kept
-    assert [(summary[name]["row_count"], summary[name]["accounts"]) for name in TABLES[:3]] == [(8, None), (16, 2), (16, 2)]
+    sizes = [(summary[name]["row_count"], summary[name]["accounts"]) for name in TABLES[:3]]
+    assert sizes == [(8, None), (16, 2), (16, 2)]
     assert [row.account_id for row in warehouse.quarantine("raw_accounts").read().collect()] == [3]
     assert_models_are_right(spark, portfolio.source)
 

@@ -63,7 +63,8 @@ def test_instalments_discounted_at_the_effective_rate_equal_the_advance(spark, a
     for rate, contract in zip(records(rates), records(contracts), strict=True):
 
         def surplus(growth: float) -> float:
-            return sum(flow["cash"] / growth ** (flow["day"] / 30) for flow in contract["schedule"]) - contract["advance"]
+            worth = sum(flow["cash"] / growth ** (flow["day"] / 30) for flow in contract["schedule"])
+            return worth - contract["advance"]
 
         if surplus(0.001) < 0 or surplus(1000) > 0:
             assert rate["growth_per_30_days"] is None
@@ -104,7 +105,8 @@ def test_bootstrap_points_leave_out_accounts_without_a_positive_price(spark, awk
 def test_projection_on_a_worked_example(spark):
     """Cohort 1 is first seen at day 31, cohort 2 is complete, and cohort 3 has paid half of what 2 had."""
     curves = spark.sql("""
-        SELECT * FROM VALUES (1, 31, 0.5D), (1, 61, 0.625D), (2, 1, 0.25D), (2, 31, 0.5D), (2, 61, 0.875D), (3, 1, 0.125D)
+        SELECT * FROM VALUES
+            (1, 31, 0.5D), (1, 61, 0.625D), (2, 1, 0.25D), (2, 31, 0.5D), (2, 61, 0.875D), (3, 1, 0.125D)
         AS curves(cohort_month, reporting_day, amount_paid_percent)""")
     rows = records(projection.project(curves))
 

@@ -15,14 +15,14 @@ from tests.expected import records
 from tests.portfolios import account, at, payment, write_off, write_source
 
 LAST_DAY = 400
-BEFORE_MIDNIGHT = timedelta(microseconds=-1)
+END_OF_DAY_3 = at(4) - timedelta(microseconds=1)
 
 # Each case is an account's terms and its payments as (instant, amount, is it the down payment).
 CASES = {
     "sets_calendar": ({}, [(at(0), 0, False), (at(LAST_DAY - 1), 0, False)]),
     "older_than_calendar": ({"registered": at(-10)}, []),
     "after_calendar": ({"registered": at(LAST_DAY + 0.5)}, [(at(5), 50, False)]),
-    "at_noon": ({"registered": at(2.5)}, [(at(1), 70, False), (at(2.1), 30, False), (at(4) + BEFORE_MIDNIGHT, 5, False)]),
+    "at_noon": ({"registered": at(2.5)}, [(at(1), 70, False), (at(2.1), 30, False), (END_OF_DAY_3, 5, False)]),
     "two_and_a_half_rates": ({}, [(at(0), 25, False)]),
     "down_payment": ({"included_days": 3}, [(at(0), 100, True), (at(1), 20, False)]),
     "fractional_days": ({"included_days": 2.5}, [(at(0), 100, True)]),
@@ -46,7 +46,8 @@ def column(spark, tmp_path_factory):
         raw_accounts=[account(IDS[name], **terms) for name, (terms, _) in CASES.items()],
         raw_payments=[payment(IDS[name], *paid) for name, (_, payments) in CASES.items() for paid in payments],
         raw_write_offs=[
-            write_off(IDS["two_statuses"], status, at(day)) for status, day in [("WRITTEN_OFF", 1.5), ("DETACHED", 3), ("DETACHED", 9)]
+            write_off(IDS["two_statuses"], status, at(day))
+            for status, day in [("WRITTEN_OFF", 1.5), ("DETACHED", 3), ("DETACHED", 9)]
         ],
     )
     rows = records(daily.full_history(Timeline.of(Portfolio(spark, source))))
@@ -114,8 +115,9 @@ def test_the_usage_rate_spans_181_rows(column):
 
 
 def test_each_write_off_status_repeats_the_day(column):
+    statuses = ["DISABLED", "ENABLED", "WRITTEN_OFF", "DETACHED", "WRITTEN_OFF"]
     assert column("two_statuses", "reporting_date")[:5] == [at(0), at(1), at(2), at(3), at(3)]
-    assert column("two_statuses", "reporting_date_status")[:5] == ["DISABLED", "ENABLED", "WRITTEN_OFF", "DETACHED", "WRITTEN_OFF"]
+    assert column("two_statuses", "reporting_date_status")[:5] == statuses
     assert column("two_statuses", "usage_rate_last_180d")[:5] == [0, 1 / 2, 1 / 3, 1 / 4, 1 / 5]
 
 

@@ -63,7 +63,8 @@ def eventful_week(portfolio_of):
 def test_nights_continue_the_history_exactly_even_when_stopped_or_rerun(eventful_week, warehouse, monkeypatch):
     portfolio = eventful_week
     daily, calendar = daily_payments_and_calendar(portfolio.payments)
-    NightlyHistory(warehouse).start(Timeline.build(portfolio.accounts, daily, calendar.without_last(4), portfolio.write_offs))
+    first_days = Timeline.build(portfolio.accounts, daily, calendar.without_last(4), portfolio.write_offs)
+    NightlyHistory(warehouse).start(first_days)
 
     def run_night(day: int) -> None:
         NightlyHistory(warehouse).add_day(day, portfolio.accounts, daily.where(f"day = {day}"), portfolio.write_offs)

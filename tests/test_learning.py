@@ -48,16 +48,19 @@ def test_scores_rank_and_match_held_out_outcomes(job, model, least_area, spark,
     ("job", "model", "greatest_share"),
     [(jobs.repayment_forecast_model, "repayment_forecast", 0.8), (jobs.resale_value_model, "resale_value", 0.7)],
 )
-def test_estimates_beat_the_training_mean_on_held_out_accounts(job, model, greatest_share, spark, sample_data, warehouse):
+def test_held_out_estimates_beat_the_training_mean(job, model, greatest_share, spark, sample_data, warehouse):
     rows = as_table(job(spark, str(sample_data / "sf0.1"), warehouse.path)).to_pandas().dropna()
     test = rows[rows.is_test]
-    error, baseline = (np.sqrt(((test.actual - guess) ** 2).mean()) for guess in (test.predicted, rows[~rows.is_test].actual.mean()))
+    guesses = (test.predicted, rows[~rows.is_test].actual.mean())
+    error, baseline = (np.sqrt(((test.actual - guess) ** 2).mean()) for guess in guesses)
     assert error <= greatest_share * baseline
     report = warehouse.table(f"models/{model}").read().first()
     assert (report.rmse, report.baseline_rmse) == pytest.approx((error, baseline))
 
 
-@pytest.mark.parametrize("examples", [first_months.default_examples, first_months.repayment_examples, reactivation.spell_examples])
+@pytest.mark.parametrize(
+    "examples", [first_months.default_examples, first_months.repayment_examples, reactivation.spell_examples]
+)
 def test_inputs_are_the_same_without_the_days_that_came_after(examples, timeline):
     earlier = examples(timeline.without_last(450)).drop("label")
     assert not earlier.isEmpty()
@@ -74,7 +77,8 @@ def assert_sound_clusters(rows: list[dict], count: int) -> None:
     members = [np.array([row["profile"] for row in rows if row["cluster_id"] == n]) for n in range(count)]
     assert all(map(len, members)) and sum(map(len, members)) == len(rows)
     assert all(earlier.mean() >= later.mean() for earlier, later in zip(members, members[1:]))
-    assert len({(tuple(row["profile"]), row["cluster_id"]) for row in rows}) == len({tuple(row["profile"]) for row in rows})
+    assignments = {(tuple(row["profile"]), row["cluster_id"]) for row in rows}
+    assert len(assignments) == len(dict(assignments))
     centres = [profiles.mean(axis=0) for profiles in members]
     distances = [np.linalg.norm(row["profile"] - centres[row["cluster_id"]]) for row in rows]
     assert [row["distance"] for row in rows] == pytest.approx(distances, abs=1e-9)
@@ -105,4 +109,5 @@ def test_few_profiles_get_a_cluster_each(spark, warehouse, accounts):
 
 def test_clusters_that_k_means_left_empty_are_filled(spark, warehouse, monkeypatch):
     monkeypatch.setattr(clusters, "_k_means", lambda *_: [[0.1] * 12, [9.0] * 12])
-    assert_sound_clusters(records(clusters.cluster_profiles(flat_profiles(spark, 20, 6), warehouse.table("centres"))), 4)
+    rows = records(clusters.cluster_profiles(flat_profiles(spark, 20, 6), warehouse.table("centres")))
+    assert_sound_clusters(rows, 4)

@@ -27,8 +27,8 @@ def frame(spark, names: str, rows: list[tuple]):
 def skewed_rows() -> list[tuple]:
     """One key holds most rows, and half of those are copies of one row."""
     chance = random.Random(2)
-    spread = [(chance.choice([7, chance.randrange(-3, 60)]), chance.randrange(500), chance.randrange(-5, 9)) for _ in range(4000)]
-    return spread + 2000 * [(7, 250, 3)]
+    keys = [chance.choice([7, chance.randrange(-3, 60)]) for _ in range(4000)]
+    return [(key, chance.randrange(500), chance.randrange(-5, 9)) for key in keys] + 2000 * [(7, 250, 3)]
 
 
 @pytest.mark.parametrize("min_block_rows", [50, 10**6], ids=["cut", "whole"])
@@ -38,19 +38,23 @@ def test_running_totals_are_exact_wherever_blocks_are_cut(spark, skewed_rows, mi
         rows = list(group)
         totals, earlier = accumulate(row[2] for row in rows), [(None, None, None), *rows]
         wanted += [(*row, n + 1, total, *earlier[n][1:]) for n, (row, total) in enumerate(zip(rows, totals))]
-    result = with_running_totals(frame(spark, "key time cents", skewed_rows), ["key"], ["time", "cents"], ["cents"], min_block_rows)
+    given, order = frame(spark, "key time cents", skewed_rows), ["time", "cents"]
+    result = with_running_totals(given, ["key"], order, sums=["cents"], previous=order, min_block_rows=min_block_rows)
     assert sorted(map(tuple, result.collect())) == wanted
 
 
 def test_a_hot_key_is_ordered_by_many_tasks(spark, skewed_rows):
-    result = with_running_totals(frame(spark, "key time cents", skewed_rows), ["key"], ["time", "cents"], min_block_rows=50)
+    given = frame(spark, "key time cents", skewed_rows)
+    result = with_running_totals(given, ["key"], ["time", "cents"], min_block_rows=50)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = Counter(row.task for row in result.selectExpr("*", "spark_partition_id() AS task").collect() if row.key == 7)
+        placed = result.selectExpr("*", "spark_partition_id() AS task").collect()
+    tasks = Counter(row.task for row in placed if row.key == 7)
     assert max(tasks.values()) < tasks.total() / 2
 
 
 def test_a_salted_join_equals_a_plain_one(spark, skewed_rows):
-    many, few = frame(spark, "key time cents", skewed_rows), frame(spark, "key name", [(7, "a"), (7, "b"), (1, "c"), (None, "d")])
+    many = frame(spark, "key time cents", skewed_rows)
+    few = frame(spark, "key name", [(7, "a"), (7, "b"), (1, "c"), (None, "d")])
     assert_same_rows(salted_join(many, few, "key"), many.join(few, "key"))
 
 

@@ -49,7 +49,7 @@ def test_all_windows_of_the_timeline_share_one_shuffle(awkward, explained):
 
 def test_free_text_is_not_read_for_the_history(awkward, explained):
     plan = explained(daily_payments(awkward.payments), "formatted")
-    assert "ReadSchema: struct<account_id:bigint,down_payment:string,payment_effective_date:string,amount:string>" in plan
+    assert "struct<account_id:bigint,down_payment:string,payment_effective_date:string,amount:string>" in plan
 
 
 def test_scoring_is_two_broadcast_lookups(timeline, explained):

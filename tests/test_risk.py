@@ -86,7 +86,8 @@ def test_reactivation_curves_solve_the_likelihood_equations_of_their_buckets(spa
 
 def test_a_small_stratum_is_audited_whole(spark, awkward, expected):
     losses = expected["ecl_by_current_threshold"]
-    today = losses.filter((pc.field("reporting_date") == pc.max(losses["reporting_date"])) & pc.field("provision").is_valid())
+    is_today = pc.field("reporting_date") == pc.max(losses["reporting_date"])
+    today = losses.filter(is_today & pc.field("provision").is_valid())
     columns = ["stage", "account_segmentation", "account_id", "provision"]
     sample = as_table(jobs.provision_audit_sample(spark, awkward.source))
     assert_same_rows(sample.select(columns), today.select(columns))
@@ -94,7 +95,9 @@ def test_a_small_stratum_is_audited_whole(spark, awkward, expected):
 
 
 def test_a_large_stratum_is_sampled_evenly_and_repeatably(spark):
-    scored = spark.range(2000).selectExpr("id AS account_id", "1L AS stage", "'A' AS account_segmentation", "double(id) AS provision")
+    scored = spark.range(2000).selectExpr(
+        "id AS account_id", "1L AS stage", "'A' AS account_segmentation", "double(id) AS provision"
+    )
     sample = records(provisions.audit_sample(scored))
     assert [row["draw_number"] for row in sample] == list(range(1, 51))
     assert {(row["stratum_accounts"], row["sample_weight"]) for row in sample} == {(2000, 40)}

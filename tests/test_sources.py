@@ -73,9 +73,11 @@ def test_returned_and_quarantined_payments_add_up_to_the_input(spark, awkward, w
 
 
 def test_failing_rows_are_kept_with_each_rule_they_break(spark, portfolio_of, warehouse):
-    source = portfolio_of(raw_accounts=[account(1), account(2, price=50, rate=0), account(3, price="NaN", rate=0)]).source
+    accounts = [account(1), account(2, price=50, rate=0), account(3, price="NaN", rate=0)]
+    source = portfolio_of(raw_accounts=accounts).source
     report = records(jobs.source_quality_report(spark, source, warehouse.path))
-    kept = {(json.loads(row.raw_row)["account_id"], row.rule_name) for row in warehouse.table("failing_rows").read().collect()}
+    failing = warehouse.table("failing_rows").read().collect()
+    kept = {(json.loads(row.raw_row)["account_id"], row.rule_name) for row in failing}
     assert kept == {(2, "nothing_financed"), (2, "rate_not_positive"), (3, "unreadable")}
     assert len(report) == 14
 
@@ -98,7 +100,8 @@ def write_extracts(folder, tables, headers=None, line_end="\n") -> str:
     return str(folder)
 
 
-MEMOS = ["  padded ", " ", 'a,"b"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "\r", "#", "żółw 🐢", "x" * 20_000]
+MEMOS = ["  padded ", " ", 'a,"b"', '"', '""', "back\\slash\\", '\\"']
+MEMOS += ["two\nlines", "cr\r\nlf", "\r", "#", "żółw 🐢", "x" * 20_000]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

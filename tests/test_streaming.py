@@ -29,7 +29,7 @@ CONSUMERS = {
 
 
 @pytest.mark.parametrize("name", CONSUMERS)
-def test_a_stop_in_the_last_write_of_a_batch_loses_and_doubles_nothing(name, spark, awkward, expected, warehouse, monkeypatch):
+def test_a_stop_in_mid_batch_loses_and_doubles_nothing(name, spark, awkward, expected, warehouse, monkeypatch):
     fail_write(monkeypatch, f"warehouse/{CONSUMERS[name].name}", attempt=2)
     with pytest.raises(StreamingQueryException, match=MESSAGE):
         jobs()[name](spark, awkward.source, warehouse.path)
