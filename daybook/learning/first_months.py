@@ -1,5 +1,7 @@
 """Predicting an account's future from its first 120 days."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named, quoted
@@ -42,8 +44,8 @@ _INPUTS = {
 }
 _CATEGORIES = ("product_id", "branch_id")
 
-EARLY_DEFAULT = ModelSpec("early_default", True, _INPUTS, _CATEGORIES, fallback=0.5)
-REPAYMENT_FORECAST = ModelSpec("repayment_forecast", False, _INPUTS, _CATEGORIES, fallback=0.5)
+EARLY_DEFAULT = ModelSpec("early_default", is_classifier=True, numbers=_INPUTS, categories=_CATEGORIES, fallback=0.5)
+REPAYMENT_FORECAST = replace(EARLY_DEFAULT, name="repayment_forecast", is_classifier=False)
 
 
 def default_examples(timeline: Timeline) -> DataFrame:

@@ -17,24 +17,33 @@ RESUMES_BEFORE_DAYS = 37
 
 _CATEGORIES = ("product_id", "branch_id")
 
+# These act on the odds of resuming in a curve, so the model gets their squares too.
+_CURVED = {
+    "repaid": clamp("perc_paid", 0, 1),
+    "recent_use": "usage_rate_last_180d",
+    "lifetime_use": clamp(ratio("credited_cents", "double(rate_cents) * reporting_day"), 0, 1),
+    "days_per_payment": f"log1p({ratio('repaid_cents', 'double(rate_cents) * paying_days')}) / 2",
+    "days_last_bought": f"log1p({ratio('last_instalment_cents', 'rate_cents')}) / 2",
+    "mean_earlier_duration": "log1p(mean_earlier_duration) / 2",
+}
+
 REACTIVATION = ModelSpec(
-    "reactivation",
-    True,
-    {
+    name="reactivation",
+    is_classifier=True,
+    numbers={
         **TERM_INPUTS,
+        **_CURVED,
+        **{f"{name}_squared": f"pow({formula}, 2)" for name, formula in _CURVED.items()},
         "age": "log1p(reporting_day)",
-        "repaid": clamp("perc_paid", 0, 1),
-        "lifetime_use": clamp(ratio("credited_cents", "double(rate_cents) * reporting_day"), 0, 1),
-        "days_per_payment": f"log1p({ratio('repaid_cents', 'double(rate_cents) * paying_days')})",
         "paying_days": "log1p(paying_days)",
         "has_booking": "has_booking",
         "earlier_spells": "log1p(earlier_spells)",
         "earlier_long_spells": "log1p(earlier_long_spells)",
         "earlier_lost_months": "log1p(earlier_lost_months)",
-        "mean_earlier_duration": "log1p(mean_earlier_duration)",
+        "long_spell_share": "earlier_long_spells / (earlier_spells + 2)",
         "previous_duration": "log1p(previous_duration)",
     },
-    _CATEGORIES,
+    categories=_CATEGORIES,
     fallback=0.5,
 )
 
@@ -67,11 +76,17 @@ def spell_examples(timeline: Timeline) -> DataFrame:
 
 
 def _standing_a_week_after_cut_offs(timeline: Timeline) -> DataFrame:
-    habits = timeline.stretches.select("*", *named(paying_days=f"count_if(start_instalment_cents > 0) OVER ({SO_FAR})"))
+    habits = timeline.stretches.select(
+        "*",
+        *named(
+            paying_days=f"count_if(start_instalment_cents > 0) OVER ({SO_FAR})",
+            last_instalment_cents=f"last(nullif(greatest(start_instalment_cents, 0), 0), true) OVER ({SO_FAR})",
+        ),
+    )
     a_week_after = spans.on_each(*(f"{day} + {SCORED_AFTER_DAYS}" for day in ("prior_cut_off_day", "next_cut_off_day")))
     return (
         Timeline(habits, timeline.calendar)
-        .days(a_week_after)
+        .row_at("0", a_week_after)
         .select(
             "account_id",
             "day",
@@ -80,6 +95,8 @@ def _standing_a_week_after_cut_offs(timeline: Timeline) -> DataFrame:
             "repaid_cents",
             "credited_cents",
             "paying_days",
+            "last_instalment_cents",
+            "usage_rate_last_180d",
             *_CATEGORIES,
             *TERM_COLUMNS,
             *named(has_booking="element_at(statuses, -1) IS NOT NULL"),

@@ -13,9 +13,9 @@ GRADES = ("good", "worn", "damaged", "scrap")
 
 # A device loses a share of what it is still worth, so age costs a good one more than a broken one.
 RESALE_VALUE = ModelSpec(
-    "resale_value",
-    False,
-    {
+    name="resale_value",
+    is_classifier=False,
+    numbers={
         **TERM_INPUTS,
         "years": "years",
         "age_unknown": "years IS NULL",
@@ -23,9 +23,10 @@ RESALE_VALUE = ModelSpec(
         **{grade: f"unit_grade = '{grade}'" for grade in GRADES},
         **{f"years_if_{grade}": f"IF(unit_grade = '{grade}', years, 0)" for grade in GRADES},
     },
-    ("unit_grade", "product_id", "category"),
+    categories=("unit_grade", "product_id", "category"),
     fallback=Repossession().value,
     greatest=10.0,
+    penalty=0.005,
 )
 
 

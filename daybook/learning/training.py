@@ -25,6 +25,9 @@ CATEGORY_SLOTS = 128
 # Inputs are built to be of order 1. Anything far beyond is a faulty record and is pulled in.
 INPUT_LIMIT = 20
 
+# One penalty applies to all coefficients. Scaling numbers up leaves it to shrink mainly rare categories.
+INPUT_SCALE = 10
+
 # The area under the ROC curve is taken over scores rounded to this many decimals.
 SCORE_DECIMALS = 5
 
@@ -39,7 +42,7 @@ class ModelSpec:
     categories: Sequence[str]
     fallback: float
     greatest: float = 1.0
-    penalty: float = 0.001
+    penalty: float = 0.05
 
 
 def fit_and_predict(examples: DataFrame, spec: ModelSpec, warehouse: Warehouse) -> DataFrame:
@@ -114,4 +117,4 @@ def _fit(training: DataFrame, spec: ModelSpec, inputs: list[str]) -> PipelineMod
 
 
 def _bounded(formula: str) -> str:
-    return f"greatest(least(coalesce(double({formula}), 0), {INPUT_LIMIT}), -{INPUT_LIMIT})"
+    return f"{INPUT_SCALE} * greatest(least(coalesce(double({formula}), 0), {INPUT_LIMIT}), -{INPUT_LIMIT})"

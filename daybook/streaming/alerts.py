@@ -9,9 +9,9 @@ from daybook.functions.numbers import money
 from daybook.operators.layout import salted_join
 from daybook.sources.cleaning import PAYMENTS, WRITE_OFFS
 from daybook.sources.schemas import LOSS_STATUSES
-from daybook.storage.scratch import kept
+from daybook.storage.scratch import passing_folder, staged
 from daybook.storage.tables import Warehouse
-from daybook.streaming.consumer import Consumer, first_seen
+from daybook.streaming.consumer import Consumer
 
 ALERT_DAYS = 180
 
@@ -22,8 +22,8 @@ _BOOKING = ("account_id", "write_off_status", "changed_at")
 class PaymentsAfterWriteOff(Consumer):
     """Joins the payment feed with the write-off feed, whichever record of a pair comes first.
 
-    Repeats are dropped from both feeds first. A pair is then found exactly once: in the batch that
-    brings the later of its two records.
+    The records of both feeds are stored. Each batch is matched with itself and with the stored records,
+    and only the pairs that have not alerted before are appended.
     """
 
     name = "write_off_alert_records"
@@ -35,13 +35,16 @@ class PaymentsAfterWriteOff(Consumer):
     def prepare(self, raw_payments: DataFrame, raw_write_offs: DataFrame) -> DataFrame:
         payments = PAYMENTS.typed(raw_payments).where("amount_cents > 0").select(*_PAYMENT)
         bookings = WRITE_OFFS.typed(raw_write_offs).where(f"write_off_status IN ({quoted(LOSS_STATUSES)})")
-        records = payments.unionByName(bookings.select(*_BOOKING), allowMissingColumns=True)
-        return first_seen(records.where("account_id IS NOT NULL"), records.columns)
+        return payments.dropna().unionByName(bookings.select(*_BOOKING).dropna(), allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with kept(rows) as new:
+        with passing_folder(self.warehouse.spark, self.name) as scratch:
+            new = staged(rows, "records", scratch)
             old = self.table.read() if self.table.exists() else new.limit(0)
-            self.alerts.append(_matches(new, old.unionByName(new)).unionByName(_matches(old, new)), batch=batch)
+            pairs = _matches(new, old.unionByName(new)).unionByName(_matches(old, new)).distinct()
+            if self.alerts.exists():
+                pairs = pairs.join(self.alerts.read(), pairs.columns, "left_anti")
+            self.alerts.append(pairs, batch=batch)
             self.table.append(new, batch=batch)
 
     def result(self) -> DataFrame:
@@ -50,7 +53,7 @@ class PaymentsAfterWriteOff(Consumer):
 
 def _matches(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
     payments = with_payments.where("paid_at IS NOT NULL").select(*_PAYMENT)
-    bookings = with_bookings.where("changed_at IS NOT NULL").select(*_BOOKING)
+    bookings = with_bookings.where("changed_at IS NOT NULL").select(*_BOOKING).distinct()
     delay = "unix_micros(paid_at) - unix_micros(changed_at)"
     in_window = f"{delay} >= 0 AND {delay} < {ALERT_DAYS * MICROS_PER_DAY}"
     return salted_join(payments, bookings, "account_id", F.expr(in_window)).select(

@@ -1,12 +1,10 @@
 """What all stream consumers share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.columns import named
 from daybook.session import default_settings
 from daybook.storage.tables import Warehouse
 
@@ -16,6 +14,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,18 +62,3 @@ class Consumer(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self.store(rows, batch)
-
-
-def first_seen(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of values once, in the batch that first brings it. Needs the update output mode.
-
-    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one record
-    does not land on one task. The batch time is checkpointed, so a repeated batch gives the same rows.
-    """
-    return (
-        stream.select(*columns, *named(batch_time="current_timestamp()"))
-        .groupBy(*columns)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .drop("is_new")
-    )

@@ -1,11 +1,13 @@
 """Landing payment records as typed rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
 from daybook.sources.cleaning import PAYMENTS, PUBLISHED_PAYMENT
 from daybook.storage.scratch import kept
-from daybook.streaming.consumer import Consumer, first_seen
+from daybook.streaming.consumer import Consumer
 
 _RECORD = ("payment_id", "account_id", *PAYMENTS.values)
 
@@ -17,7 +19,7 @@ class PaymentIntake(Consumer):
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         rejected = PAYMENTS.unreadable(raw).select(*named(rejected="struct(*)"))
-        return first_seen(PAYMENTS.typed(raw), _RECORD).unionByName(rejected, allowMissingColumns=True)
+        return _first_seen(PAYMENTS.typed(raw), _RECORD).unionByName(rejected, allowMissingColumns=True)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         with kept(rows):
@@ -27,3 +29,18 @@ class PaymentIntake(Consumer):
 
     def result(self) -> DataFrame:
         return self.table.read().select("payment_id", "account_id", *named(**PUBLISHED_PAYMENT))
+
+
+def _first_seen(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of values once, in the batch that first brings it. Needs the update output mode.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one record
+    does not land on one task. The batch time is checkpointed, so a repeated batch gives the same rows.
+    """
+    return (
+        stream.select(*columns, *named(batch_time="current_timestamp()"))
+        .groupBy(*columns)
+        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .where("is_new")
+        .drop("is_new")
+    )
