@@ -9,6 +9,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+# Microseconds before and after every real instant.
+BEGINNING_MICROS, END_MICROS = -(2**62), 2**62
+
 
 def utc_day(timestamp: str) -> str:
     """The day that holds an instant."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import listed, named
+from daybook.functions.days import BEGINNING_MICROS, END_MICROS
 from daybook.functions.numbers import money
 from daybook.operators.ordered import with_running_totals
 from daybook.sources.cleaning import ACCOUNTS, PUBLISHED_TERMS
@@ -11,9 +12,6 @@ from daybook.storage.tables import Table
 # The first two columns rank an account's versions. The contract as signed has null in both.
 _VERSION = ("changed_at", "amendment_id", "is_deleted", *ACCOUNTS.values)
 
-# Microseconds before and after every real instant.
-_BEGINNING, _END = -(2**62), 2**62
-
 
 def store_signed_accounts(table: Table, accounts: DataFrame) -> None:
     table.replace(_as_signed(accounts))
@@ -40,16 +38,17 @@ def terms_versions(accounts: DataFrame, amendments: DataFrame) -> DataFrame:
     does the same for the version that is still open.
     """
     terms = "IF(is_deleted, NULL, struct(price_cents, rate_cents))"
+    takes_effect = f"coalesce(unix_micros(changed_at), {BEGINNING_MICROS})"
     events = (
         _as_signed(accounts)
         .unionByName(amendments.select("account_id", *_VERSION))
-        .select("*", *named(micros=f"explode(array(coalesce(unix_micros(changed_at), {_BEGINNING}), {_END}))"))
+        .select("*", *named(micros=f"explode(array({takes_effect}, {END_MICROS}))"))
         .groupBy("account_id", "micros")
         .agg(*named(terms=f"max_by({terms}, coalesce(amendment_id, 0))"))
     )
     changes = (
         with_running_totals(events, ["account_id"], ["micros"], previous=["terms"])
-        .where(f"NOT terms <=> previous_terms OR micros = {_END}")
+        .where(f"NOT terms <=> previous_terms OR micros = {END_MICROS}")
         .select("account_id", "micros", *named(closed="previous_terms", closes="bigint(previous_terms IS NOT NULL)"))
     )
     return (
@@ -59,8 +58,8 @@ def terms_versions(accounts: DataFrame, amendments: DataFrame) -> DataFrame:
             "account_id",
             *named(
                 version_number="running_closes",
-                valid_from=f"timestamp_micros(nullif(previous_micros, {_BEGINNING}))",
-                valid_to=f"timestamp_micros(nullif(micros, {_END}))",
+                valid_from=f"timestamp_micros(nullif(previous_micros, {BEGINNING_MICROS}))",
+                valid_to=f"timestamp_micros(nullif(micros, {END_MICROS}))",
                 unlock_price=money("closed.price_cents"),
                 daily_rate=money("closed.rate_cents"),
             ),

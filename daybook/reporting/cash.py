@@ -16,7 +16,7 @@ from daybook.history.states import states_on
 from daybook.history.stretches import daily_payments
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
-from daybook.operators.layout import salted_join
+from daybook.operators.skew import salted_join
 from daybook.sources.portfolio import UNKNOWN
 from daybook.sources.schemas import LOSS_STATUSES
 
@@ -75,15 +75,18 @@ def cash_by_state(timeline: Timeline, payments: DataFrame) -> DataFrame:
     )
 
 
-def recoveries(accounts: DataFrame, payments: DataFrame, write_offs: DataFrame, repossessions: DataFrame) -> DataFrame:
+def recoveries(
+    accounts: DataFrame, payments: DataFrame, write_offs: DataFrame, repossessions: DataFrame, bulk_accounts: list[int]
+) -> DataFrame:
     """Per month of write-off: the balance given up, and what later payments and resales brought back."""
     losses = (
         write_offs.where(f"write_off_status IN ({quoted(LOSS_STATUSES)}) AND changed_at IS NOT NULL")
         .groupBy("account_id")
         .agg(*named(lost_at="min(changed_at)"))
     )
+    receipts = payments.select("payment_id", "account_id", "paid_at", "amount_cents")
     paid = (
-        salted_join(payments.select("payment_id", "account_id", "paid_at", "amount_cents"), losses, "account_id")
+        salted_join(receipts, losses, "account_id", bulk_accounts)
         .groupBy("account_id")
         .agg(
             *named(

@@ -79,7 +79,9 @@ def payments_by_lateness(spark: SparkSession, source: str) -> DataFrame:
 def recoveries_after_write_off(spark: SparkSession, source: str) -> DataFrame:
     """How much of written-off balances comes back through later payments and the resale of devices."""
     portfolio = Portfolio(spark, source)
-    return cash.recoveries(portfolio.accounts, portfolio.payments, portfolio.write_offs, portfolio.repossessions)
+    return cash.recoveries(
+        portfolio.accounts, portfolio.payments, portfolio.write_offs, portfolio.repossessions, portfolio.bulk_accounts
+    )
 
 
 def approx_paying_accounts(spark: SparkSession, source: str) -> DataFrame:

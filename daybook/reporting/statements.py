@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
-from daybook.functions.days import MICROS_PER_SECOND
+from daybook.functions.days import BEGINNING_MICROS, MICROS_PER_SECOND
 from daybook.functions.numbers import money
 from daybook.operators.ordered import with_running_totals
 
@@ -15,22 +15,30 @@ _PAYMENT = {"payment_effective_date": "timestamp_micros(micros)", "amount": mone
 def statement_lines(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """Every dated payment of a known account, with the total so far and the price that remains.
 
-    The price is joined first and the result stored, which lets adaptive execution split a bulk account.
+    Each account's contract is put in as a line before all its payments. The running totals then carry
+    its price to every line, so the payments are never joined.
     """
-    lines = (
-        payments.select("account_id", "amount_cents", *named(micros="unix_micros(paid_at)"))
-        .dropna()
-        .join(accounts.select("account_id", "price_cents"), "account_id")
+    contracts = accounts.select(
+        "account_id",
+        "price_cents",
+        *named(micros=str(BEGINNING_MICROS), known="1", priced="int(price_cents IS NOT NULL)"),
+    )
+    receipts = payments.select("account_id", "amount_cents", *named(micros="unix_micros(paid_at)")).dropna()
+    lines = with_running_totals(
+        receipts.unionByName(contracts, allowMissingColumns=True).fillna(0),
+        keys=["account_id"],
+        order=["micros", "amount_cents"],
+        sums=["amount_cents", "price_cents", "known", "priced"],
+        previous=["micros"],
     )
-    order = ["micros", "amount_cents"]
-    return with_running_totals(lines, ["account_id"], order, sums=["amount_cents"], previous=["micros"]).select(
+    return lines.where("running_known = 1 AND known = 0").select(
         "account_id",
         *named(
-            line_number="row_number",
+            line_number="row_number - 1",
             **_PAYMENT,
             paid_to_date=money("running_amount_cents"),
-            remaining=money("price_cents - running_amount_cents"),
-            seconds_since_previous=f"(micros - previous_micros) DIV {MICROS_PER_SECOND}",
+            remaining=money("IF(running_priced = 1, running_price_cents - running_amount_cents, NULL)"),
+            seconds_since_previous=f"(micros - nullif(previous_micros, {BEGINNING_MICROS})) DIV {MICROS_PER_SECOND}",
         ),
     )
 

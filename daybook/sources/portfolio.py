@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.columns import named
+from daybook.operators.skew import hot_keys
 from daybook.sources import cleaning
-from daybook.sources.schemas import RAW_TABLES, SCHEMAS, as_instants, check_schema
+from daybook.sources.schemas import RAW_PAYMENTS, RAW_TABLES, SCHEMAS, as_instants, check_schema
 from daybook.storage.files import Folder
 from daybook.storage.tables import Table
 
@@ -57,6 +58,11 @@ class Portfolio:
         """Every readable delivery of a payment, repeats and corrections included."""
         return self.typed(cleaning.PAYMENTS)
 
+    @cached_property
+    def bulk_accounts(self) -> list[int]:
+        """The few accounts that may hold a large share of all payments."""
+        return hot_keys(self.table(RAW_PAYMENTS), "account_id")
+
     @cached_property
     def write_offs(self) -> DataFrame:
         """The earliest booking of each status on each account."""

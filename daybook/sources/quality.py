@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.columns import listed, named, quoted
 from daybook.functions.days import utc_day
+from daybook.operators.layout import compiled_apart
+from daybook.operators.skew import hot_keys, salted_join
 from daybook.sources import cleaning
 from daybook.sources.portfolio import Portfolio
 from daybook.sources.schemas import LOSS_STATUSES, RAW_ACCOUNTS, RAW_PAYMENTS, RAW_WRITE_OFFS
@@ -64,16 +66,14 @@ def rule_counts(portfolio: Portfolio, failing: DataFrame) -> DataFrame:
 
 def _failing_rows(portfolio: Portfolio, rules: cleaning.Cleaning) -> DataFrame:
     raw = portfolio.table(rules.table)
-    rows = raw.select("*", *named(is_readable=rules.readable, **rules.values))
+    rows = compiled_apart(raw.select("*", *named(is_readable=rules.readable, **rules.values)))
     if rules.table != RAW_ACCOUNTS:
-        # Nothing after this join relies on its partitioning, so adaptive execution can split a hot account.
         known = named(is_known="true", registration_day=utc_day("registered_at"))
-        rows = rows.join(portfolio.accounts.select("account_id", *known), "account_id", "left")
-    as_json = f"to_json(struct({listed(raw.columns)}), {_JSON_TIMES})"
-    verdicts = [f"IF(is_readable AND ({test}), '{name}', NULL)" for name, test in RULES[rules.table].items()]
-    verdicts.append(f"IF(is_readable, NULL, '{UNREADABLE}')")
+        accounts = portfolio.accounts.select("account_id", *known)
+        rows = salted_join(rows, accounts, "account_id", hot_keys(raw, "account_id"), "left")
+    verdicts = listed(f"IF({test}, '{name}', NULL)" for name, test in RULES[rules.table].items())
     return (
-        rows.select("*", *named(rule_name=f"explode(array({listed(verdicts)}))"))
-        .where("rule_name IS NOT NULL")
-        .select(*named(table_name=f"'{rules.table}'", rule_name="rule_name", raw_row=as_json))
+        rows.select("*", *named(broken=f"IF(is_readable, concat_ws(',', {verdicts}), '{UNREADABLE}')"))
+        .select("*", *named(table_name=f"'{rules.table}'", rule_name="explode(split(nullif(broken, ''), ','))"))
+        .select("table_name", "rule_name", *named(raw_row=f"to_json(struct({listed(raw.columns)}), {_JSON_TIMES})"))
     )

@@ -1,12 +1,11 @@
 """Alerts on money that arrives after a loss was booked."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.columns import named, quoted
 from daybook.functions.days import MICROS_PER_DAY
 from daybook.functions.numbers import money
-from daybook.operators.layout import salted_join
+from daybook.operators.skew import hot_keys, salted_join
 from daybook.sources.cleaning import PAYMENTS, WRITE_OFFS
 from daybook.sources.schemas import LOSS_STATUSES
 from daybook.storage.scratch import passing_folder, staged
@@ -41,7 +40,8 @@ class PaymentsAfterWriteOff(Consumer):
         with passing_folder(self.warehouse.spark, self.name) as scratch:
             new = staged(rows, "records", scratch)
             old = self.table.read() if self.table.exists() else new.limit(0)
-            pairs = _matches(new, old.unionByName(new)).unionByName(_matches(old, new)).distinct()
+            bulk = hot_keys(new, "account_id")
+            pairs = _matches(new, old.unionByName(new), bulk).unionByName(_matches(old, new, bulk)).distinct()
             if self.alerts.exists():
                 pairs = pairs.join(self.alerts.read(), pairs.columns, "left_anti")
             self.alerts.append(pairs, batch=batch)
@@ -51,12 +51,12 @@ class PaymentsAfterWriteOff(Consumer):
         return self.alerts.read()
 
 
-def _matches(with_payments: DataFrame, with_bookings: DataFrame) -> DataFrame:
+def _matches(with_payments: DataFrame, with_bookings: DataFrame, bulk_accounts: list[int]) -> DataFrame:
     payments = with_payments.where("paid_at IS NOT NULL").select(*_PAYMENT)
     bookings = with_bookings.where("changed_at IS NOT NULL").select(*_BOOKING).distinct()
     delay = "unix_micros(paid_at) - unix_micros(changed_at)"
     in_window = f"{delay} >= 0 AND {delay} < {ALERT_DAYS * MICROS_PER_DAY}"
-    return salted_join(payments, bookings, "account_id", F.expr(in_window)).select(
+    return salted_join(payments, bookings, "account_id", bulk_accounts).where(in_window).select(
         "payment_id",
         "account_id",
         *named(payment_effective_date="paid_at", amount=money("amount_cents")),

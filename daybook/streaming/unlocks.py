@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from daybook.functions.columns import named
 from daybook.functions.numbers import money
 from daybook.operators.ordered import with_running_totals
+from daybook.operators.skew import hot_keys, salted_join
 from daybook.sources.cleaning import PAYMENTS
 from daybook.storage.scratch import kept, passing_folder
 from daybook.storage.tables import Warehouse
@@ -53,7 +54,8 @@ class UnlockOrders(Consumer):
 
 def _first_crossings(payments: DataFrame, standings: DataFrame, scratch: str) -> DataFrame:
     before = standings.select("account_id", "price_cents", "cents_before", "payments_before")
-    candidates, order = payments.join(before, "account_id"), ["arrival", "payment_id", "amount_cents"]
+    candidates = salted_join(payments, before, "account_id", hot_keys(payments, "account_id"))
+    order = ["arrival", "payment_id", "amount_cents"]
     crossing = "struct(payments_before + row_number AS payments, payment_id, arrival, paid_cents)"
     return (
         with_running_totals(candidates, ["account_id"], order, sums=["amount_cents"], scratch=scratch)

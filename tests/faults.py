@@ -12,8 +12,8 @@ def fail_write(monkeypatch, table: str, attempt: int = 1) -> None:
     """Let the given write to a table leave all its files behind, and stop before it is committed."""
     attempts = []
 
-    def write(rows: DataFrame, path: str, *layout) -> None:
-        write_parquet(rows, path, *layout)
+    def write(rows: DataFrame, path: str, *layout, **options) -> None:
+        write_parquet(rows, path, *layout, **options)
         if f"/{table}/data/" in path:
             attempts.append(path)
             if len(attempts) == attempt:

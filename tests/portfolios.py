@@ -78,17 +78,21 @@ def amendment(amendment_id, account_id, changed, deleted=False, price=1000, rate
     }
 
 
-def awkward_tables(seed: int = 0, accounts: int = 90) -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 0, accounts: int = 160) -> dict[str, list[dict]]:
     """A portfolio in which the rare cases are common: odd terms, refunds, repeats, ties and strange statuses."""
     chance = random.Random(seed)
     tables = {name: [] for name in SCHEMAS}
     for account_id in range(-5, accounts - 5):
-        first_day = chance.choice([-400, -40, DAYS + 50]) if chance.random() < 0.1 else chance.randrange(DAYS * 3 // 4)
+        first_day = chance.choice([-400, -40, DAYS + 50]) if chance.random() < 0.1 else chance.randrange(DAYS - 100)
         registered = at(first_day + chance.choice([0, 0, 0.25, 0.999]))
         tables["raw_accounts"].append(_awkward_account(chance, account_id, registered))
         tables["raw_payments"] += _awkward_payments(chance, account_id, first_day, len(tables["raw_payments"]))
-        if chance.random() < 0.4:
-            tables["raw_write_offs"] += _awkward_write_offs(chance, account_id, first_day)
+        if first_day > DAYS // 3:
+            if chance.random() < 0.5:
+                tables["raw_write_offs"] += _awkward_write_offs(chance, account_id, first_day)
+        elif account_id % 30:
+            # All but a few old accounts get an outcome, or no sample would be fit for default rates.
+            tables["raw_write_offs"].append(write_off(account_id, "DETACHED", at(first_day + 500)))
     tables["account_amendments"] = _awkward_amendments(chance, accounts)
     tables["repossessions"] = [
         {

@@ -12,8 +12,8 @@ import pytest
 from daybook.functions.columns import named
 from daybook.functions.numbers import floor_div
 from daybook.operators import markov, spans
-from daybook.operators.layout import salted_join
 from daybook.operators.ordered import with_running_totals
+from daybook.operators.skew import hot_keys, salted_join
 from daybook.operators.survival import fit_weibull, kaplan_meier
 from daybook.session import default_settings
 from tests.expected import assert_same_rows, records
@@ -52,10 +52,13 @@ def test_a_hot_key_is_ordered_by_many_tasks(spark, skewed_rows):
     assert max(tasks.values()) < tasks.total() / 2
 
 
-def test_a_salted_join_equals_a_plain_one(spark, skewed_rows):
-    many = frame(spark, "key time cents", skewed_rows)
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, skewed_rows, how):
+    many = frame(spark, "key time cents", [*skewed_rows, (None, 1, 1)])
     few = frame(spark, "key name", [(7, "a"), (7, "b"), (1, "c"), (None, "d")])
-    assert_same_rows(salted_join(many, few, "key"), many.join(few, "key"))
+    assert 7 in hot_keys(many, "key")
+    for hot in ([], [7, -2]):
+        assert_same_rows(salted_join(many, few, "key", hot, how), many.join(few, "key", how))
 
 
 def test_whole_numbers_divide_downwards(spark):

@@ -20,6 +20,8 @@ def inputs(timeline):
 
 def test_model_inputs_pair_outcomes_with_segments_and_samples(inputs, expected):
     assert_same_rows(inputs.drop_columns("rnd"), expected["undrawn_model_inputs"])
+    is_censored = (pc.field("has_defaulted") == 0) & (pc.field("perc_paid") < pc.field("perc_paid_chunk_start"))
+    assert inputs.filter(is_censored).num_rows > 0
 
 
 def test_draws_are_uniform_and_differ_between_accounts_thresholds_and_chunks(inputs):
