@@ -10,7 +10,9 @@ WITH taken AS (
 ), youngest AS (
     SELECT slice, cohort_month, min(age_then) AS least_age FROM sliced GROUP BY slice, cohort_month
 ), curves AS (
-    SELECT slice, cohort_month, (reporting_day // 30)::DOUBLE AS month, sum(paid) / nullif(sum(price), 0) + 0 AS share
+    SELECT
+        slice, cohort_month, (reporting_day // 30)::DOUBLE AS month,
+        (100 * sum(paid))::BIGINT / nullif((100 * sum(price))::BIGINT, 0) + 0 AS share
     FROM sliced JOIN youngest USING (slice, cohort_month)
     WHERE reporting_day <= least_age
     GROUP BY slice, cohort_month, month

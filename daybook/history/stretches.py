@@ -3,7 +3,7 @@
 A stretch starts on the account's first day, on the day its down payment runs out, on a day that
 reports a payment, or on a day when a write-off takes effect. Inside a stretch the totals stand
 still and the credit runs down evenly, so each of its days follows from the stretch alone. All
-window functions therefore run over stretches, about a tenth as many rows as days.
+window functions therefore run over stretches, which are far fewer than days.
 
 Payments are summed per account and day before anything is ordered. However many payments an
 account has, it brings at most one row per calendar day into a window.

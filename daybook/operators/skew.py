@@ -26,6 +26,8 @@ def salted_join(many: DataFrame, few: DataFrame, key: str, hot: list[int], how:
     """
     salts = min(SALTS_PER_PARTITION * shuffle_partitions(many), MAX_SALTS)
     is_hot = f"{key} IN ({listed(hot)})" if hot else "false"
-    salted = many.select("*", *named(_salt=f"IF({key} IS NULL OR {is_hot}, pmod(hash(*), {salts}), 0)"))
+    # The partition number parts exact copies. Unlike a random number, it is the same when a task is retried.
+    salt = f"pmod(hash(hash(*), spark_partition_id()), {salts})"
+    salted = many.select("*", *named(_salt=f"IF({key} IS NULL OR {is_hot}, {salt}, 0)"))
     copied = few.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

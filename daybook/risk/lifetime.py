@@ -14,17 +14,15 @@ from daybook.functions.numbers import stable_sum
 from daybook.history.calendar import Calendar
 from daybook.operators import spans
 from daybook.risk.defaults import PUBLISHED_OUTCOME
-from daybook.risk.segments import CHUNKS, chunk_of, chunk_start
+from daybook.risk.segments import CHUNKS, chunk_start
 
 # A sample may hold 5% censored accounts. Those are assumed to have a 40% chance of defaulting,
 # spread evenly over the chunks that remain.
 MAX_CENSORED_PERCENT = 5
 CENSORED_DEFAULT_CHANCE = 0.4
 
-_CHUNK_BOUNDS = {
-    "perc_paid_chunk_start": chunk_start("index_chunk"),
-    "perc_paid_chunk_end": chunk_start("index_chunk + 1"),
-}
+_START, _END = chunk_start("index_chunk"), chunk_start("index_chunk + 1")
+_CHUNK_BOUNDS = {"perc_paid_chunk_start": _START, "perc_paid_chunk_end": _END}
 
 
 def censoring_curve(outcomes: DataFrame, calendar: Calendar) -> DataFrame:
@@ -85,21 +83,20 @@ def default_rates(
     """
     chance = f"({double(censored_default_chance)} / ({CHUNKS} - index_chunk))"
 
-    def assumed_defaults(position: str) -> str:
-        censored = f"has_defaulted = 0 AND {position}"
+    def assumed_defaults(short_of: str) -> str:
+        censored = f"has_defaulted = 0 AND perc_paid < {short_of}"
         return f"count_if({censored} AND rnd < {chance})" if drawn else f"count_if({censored}) * {chance}"
 
-    lost = "has_defaulted = 1 AND perc_paid >= 0 AND chunk = index_chunk"
+    lost = f"has_defaulted = 1 AND {_START} <= perc_paid AND perc_paid < {_END}"
     lost_share = f"coalesce({stable_sum(f'IF({lost}, 1 - perc_paid, NULL)')}, 0)"
-    assumed_share = f"{assumed_defaults('chunk <= index_chunk')} * (1 - {chunk_start('index_chunk')})"
+    assumed_share = f"{assumed_defaults(_END)} * (1 - {_START})"
     onwards = "PARTITION BY threshold, account_segmentation ORDER BY index_chunk DESC"
     return (
-        inputs.select("*", *named(chunk=chunk_of("perc_paid")))
-        .groupBy("threshold", "account_segmentation", "index_chunk", "sample_end_date")
+        inputs.groupBy("threshold", "account_segmentation", "index_chunk", "sample_end_date")
         .agg(
             *named(
                 number_of_accounts="count(*)",
-                p_churn_incr=f"(count_if({lost}) + {assumed_defaults('chunk < index_chunk')}) / count(*)",
+                p_churn_incr=f"(count_if({lost}) + {assumed_defaults(_START)}) / count(*)",
                 r_churn_incr=f"({lost_share} + {assumed_share}) / count(*)",
             )
         )
@@ -120,9 +117,9 @@ def _censoring_spans(outcomes: DataFrame, calendar: Calendar) -> DataFrame:
     """Running counts per chunk, each valid from one day with registrations until the next."""
     by_day = "PARTITION BY index_chunk ORDER BY first_day"
     return (
-        outcomes.select("*", *named(chunk=chunk_of("perc_paid"), index_chunk=f"explode(sequence(0L, {CHUNKS - 1}))"))
+        outcomes.select("*", *named(index_chunk=f"explode(sequence(0L, {CHUNKS - 1}))"))
         .groupBy("index_chunk", "first_day")
-        .agg(*named(joined="count(*)", censored="count_if(has_defaulted = 0 AND chunk <= index_chunk)"))
+        .agg(*named(joined="count(*)", censored=f"count_if(has_defaulted = 0 AND perc_paid < {_END})"))
         .select(
             "index_chunk",
             *named(

@@ -44,6 +44,14 @@ def test_rates_and_daily_losses_follow_from_the_draws(spark, awkward, inputs):
     assert_same_rows(jobs.predict_ecls(spark, awkward.source), given["losses_from_drawn_rates"])
 
 
+def test_a_share_repaid_below_zero_is_short_of_the_first_chunk(spark):
+    rows = spark.sql("""
+        SELECT 0 AS threshold, 'A' AS account_segmentation, 0L AS index_chunk, NULL AS sample_end_date, *
+        FROM VALUES (0, -0.5D), (0, 0.05D), (1, -0.5D), (1, 0.05D) AS outcomes(has_defaulted, perc_paid)""")
+    rates = lifetime.default_rates(rows, drawn=False).first()
+    assert (rates.p_churn_incr, rates.r_churn_incr) == pytest.approx(((0.04 + 1) / 4, (0.04 + 0.04 + 0.95) / 4))
+
+
 def test_scoring_at_the_edges_of_buckets_and_chunks(spark):
     rates = spark.sql("""
         SELECT 'A' AS account_segmentation, 0.25D AS p_churn_incr, 0.125D AS r_churn_incr, *
