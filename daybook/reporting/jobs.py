@@ -48,6 +48,13 @@ def account_status_periods(spark: SparkSession, source: str) -> DataFrame:
     return status.status_periods(Timeline.of(Portfolio(spark, source)))
 
 
+def upcoming_cut_offs(spark: SparkSession, source: str, days_ahead: int = 7) -> DataFrame:
+    """The accounts whose credit runs out within a week, to remind them before their device stops."""
+    portfolio = Portfolio(spark, source)
+    daily, calendar = daily_payments_and_calendar(portfolio.payments)
+    return status.coming_cut_offs(portfolio.accounts, daily, calendar, portfolio.write_offs, days_ahead)
+
+
 def approx_lateness_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Monthly quantiles of days late by risk segment. Days are few enough to count, so they are exact."""
     return status.lateness_quantiles(Timeline.of(Portfolio(spark, source)))

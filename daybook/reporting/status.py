@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from daybook.functions.columns import named
 from daybook.functions.days import midnight, period_start
 from daybook.functions.numbers import money, total_money
-from daybook.history.states import state_spans
+from daybook.history.calendar import Calendar
+from daybook.history.states import state_spans, states_on
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
 from daybook.operators.credit import credit_on_day
@@ -74,3 +75,27 @@ def lateness_quantiles(timeline: Timeline) -> DataFrame:
         {"p50_days": 50, "p90_days": 90, "p99_days": 99, "max_days": 100},
         account_days="true",
     )
+
+
+def coming_cut_offs(
+    accounts: DataFrame, daily: DataFrame, calendar: Calendar, write_offs: DataFrame, days_ahead: int
+) -> DataFrame:
+    """The accounts that will be cut off in the days after the calendar unless they pay again.
+
+    The history is simply continued over those days. Accounts with a booked status are left alone.
+    """
+    future = Timeline.build(accounts, daily, Calendar(calendar.first_day, calendar.last_day + days_ahead), write_offs)
+    return (
+        states_on(future, spans.between(calendar.last_day + 1, "to_day"))
+        .where("day = cut_off_day AND state = 'LATE_0'")
+        .select(
+            "account_id",
+            "branch_id",
+            *named(
+                cut_off_date=midnight("day"),
+                days_left=f"day - {calendar.last_day}",
+                daily_rate=money("rate_cents"),
+                outstanding=money("outstanding_cents"),
+            ),
+        )
+    )

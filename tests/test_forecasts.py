@@ -1,8 +1,10 @@
 """Chains, yields and bootstrap bands against the same figures worked out with numpy."""
 
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybook.cohorts import projection
@@ -102,6 +104,15 @@ def test_bootstrap_points_leave_out_accounts_without_a_positive_price(spark, awk
     assert_same_rows(bands.select(range(4)), expected["cohort_point_errors"].select(range(4)))
 
 
+def test_upcoming_cut_offs_are_those_of_a_week_without_payments(spark, sample_data):
+    source = str(sample_data / "sf0.01")
+    days = sorted(Expected(source)["date_spine"]["reporting_date"].to_pylist())
+    longer = pa.table({"reporting_date": days + [days[-1] + timedelta(ahead) for ahead in range(1, 8)]})
+    cut_offs = Expected(source, date_spine=longer)["cut_offs_after_last_payment"]
+    assert cut_offs.num_rows > 0
+    assert_same_rows(jobs.upcoming_cut_offs(spark, source), cut_offs)
+
+
 def test_projection_on_a_worked_example(spark):
     """Cohort 1 is first seen at day 31, cohort 2 is complete, and cohort 3 has paid half of what 2 had."""
     curves = spark.sql("""
