@@ -27,7 +27,6 @@ class Consumer(ABC):
     """
 
     name: str
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -49,7 +48,7 @@ class Consumer(ABC):
         """Start or resume. `trigger` goes to Spark; by default the query stops once it has caught up."""
         writer = (
             self.prepare(*raw)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.path}/checkpoints/{self.name}")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._store_once)
@@ -58,7 +57,10 @@ class Consumer(ABC):
             return writer.start()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        if self.table.has_batch(batch):
+        stored = self.table.last_batch()
+        if stored is None or batch > stored:
+            self.store(rows, batch)
+        elif batch == stored:
             rows.write.format("noop").mode("append").save()
         else:
-            self.store(rows, batch)
+            raise RuntimeError(f"{self.name} holds batch {stored}, but its checkpoint is back at batch {batch}")

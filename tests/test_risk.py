@@ -73,11 +73,14 @@ def test_scoring_at_the_edges_of_buckets_and_chunks(spark):
     assert scored(False, "immediate_ecl", Repossession(0.5, 0.5))[2:4] == [0.125, 0]
 
 
-def test_the_backtest_equals_a_rebuild_on_the_shorter_calendar(spark, awkward, expected):
-    days = expected["date_spine"].sort_by("reporting_date")
-    earlier = Expected(awkward.source, date_spine=days[:-360], later_defaults=expected["history_defaults"])
+@pytest.mark.parametrize(("portfolio", "holdout_days"), [("sample", 360), ("awkward", 60)])
+def test_the_backtest_equals_a_rebuild_on_the_shorter_calendar(spark, awkward, sample_data, portfolio, holdout_days):
+    source = awkward.source if portfolio == "awkward" else str(sample_data / "sf0.01")
+    today = Expected(source)
+    days = today["date_spine"].sort_by("reporting_date")
+    earlier = Expected(source, date_spine=days[:-holdout_days], later_defaults=today["history_defaults"])
     assert earlier["model_calibration"].num_rows > 0
-    assert_same_rows(jobs.default_model_backtest(spark, awkward.source), earlier["model_calibration"])
+    assert_same_rows(jobs.default_model_backtest(spark, source, holdout_days), earlier["model_calibration"])
 
 
 def test_reactivation_curves_solve_the_likelihood_equations_of_their_buckets(spark, awkward, expected):

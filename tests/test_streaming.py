@@ -58,6 +58,25 @@ def test_intake_keeps_corrections_and_quarantines_every_unreadable_delivery(deli
     assert [row.amount for row in warehouse.quarantine(intake.name).read().collect()] == ["NaN", "NaN"]
 
 
+def test_a_batch_that_was_stored_but_not_checkpointed_still_reaches_the_state(deliver, warehouse):
+    class StopsAfterStoring(PaymentIntake):
+        def store(self, rows, batch):
+            super().store(rows, batch)
+            raise OSError(MESSAGE)
+
+    first, second = payment(1, at(0), 5), payment(1, at(1), 6)
+    with pytest.raises(StreamingQueryException, match=MESSAGE):
+        deliver(StopsAfterStoring(warehouse), first)
+    assert [row["amount"] for row in deliver(PaymentIntake(warehouse), first, second)] == [5, 6]
+
+
+def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, deliver, warehouse):
+    totals = DailyPayments(warehouse)
+    totals.table.append(spark.range(1), batch=3)
+    with pytest.raises(StreamingQueryException, match="back at batch 0"):
+        deliver(totals, payment(1, at(0), 5))
+
+
 def test_a_day_is_published_when_it_closes_and_never_changes(deliver, warehouse):
     def figures(rows: list[dict]) -> list[tuple]:
         return [(row["payment_day"], row["amount"], row["late_amount"]) for row in rows]
