@@ -8,6 +8,7 @@ from daybook.functions.numbers import at_least_zero, money, ratio
 from daybook.history import rules
 from daybook.history.calendar import Calendar
 from daybook.history.timeline import Timeline
+from daybook.operators.layout import compiled_apart
 from daybook.sources.cleaning import PUBLISHED_TERMS
 
 _CENTIDAYS_BILLED = "reporting_day * 100 - included_centidays"
@@ -73,12 +74,18 @@ def published(days: DataFrame, *columns: str, **formulas: str) -> DataFrame:
 
 def basic_history(timeline: Timeline) -> DataFrame:
     """Every account on every day, with its terms, payments, age and cohorts."""
-    return published(timeline.days(), *BASIC_COLUMNS, **_account_figures(timeline.calendar))
+    return published(_with_account_figures(timeline).days(), *BASIC_COLUMNS)
 
 
 def full_history(timeline: Timeline) -> DataFrame:
     """The basic history plus daily use, status, lateness, share repaid, usage rate and segment."""
-    return published(timeline.rows(), *BASIC_COLUMNS, *STATUS_COLUMNS, **_account_figures(timeline.calendar))
+    return published(_with_account_figures(timeline).rows(), *BASIC_COLUMNS, *STATUS_COLUMNS)
+
+
+def _with_account_figures(timeline: Timeline) -> Timeline:
+    """Work these out once per stretch. Fused with the expansion, Spark would repeat them for every day."""
+    stretches = timeline.stretches.select("*", *named(**_account_figures(timeline.calendar)))
+    return Timeline(compiled_apart(stretches), timeline.calendar)
 
 
 def _account_figures(calendar: Calendar) -> dict[str, str]:
