@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import named
 from daybook.llm.arrays import binaries, expanded, offsets_of
 from daybook.llm.bpe import Encoder, encodable
-from daybook.llm.documents import ROW_KEY, carried, restored
-from daybook.llm.execution import bound_arrow_batches, stored
+from daybook.llm.documents import carried, restored
+from daybook.llm.execution import bound_arrow_batches, constant_array, stored
 from daybook.llm.patterns import LENGTH_CLASSES, Layout, packing_plan
 from daybook.llm.vocabulary import Vocabulary
-from daybook.operators.ordered import with_running_totals
 
 CAPACITY = 2048
 
-# A length with more pieces than this may be numbered by several tasks.
-_MIN_BLOCK_ROWS = 256
+# The pieces of a length are numbered in groups of at least this size, and in about so many groups at most.
+_LEAST_GROUP = 256
+_MOST_GROUPS = 2**16
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
@@ -57,25 +57,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_classes: int = LENG
     """Add a `sequence_id`, gapless from 0, and the `offset` there to pieces with `doc_id`, `piece` and `length`.
 
     One plan is made for the whole corpus, from the histogram of lengths (see `patterns`). The pieces of each
-    length are numbered in id order, a frequent length by many tasks, and the n-th takes the n-th slot of that
-    length. The histogram and the plan are bounded by the capacity.
+    length are numbered, a frequent length by many tasks, and the n-th takes the n-th slot of that length. The
+    histogram and the plan are bounded by the capacity.
 
-    The rows are stored in between, so drop the columns that the result need not have. Repeated pieces each
+    The rows are stored and shuffled once, so drop the columns that the result need not have. Repeated pieces each
     get a slot, and an empty table gives an empty result. A null length or one beyond the capacity is an error.
     """
-    order = {"id_key": ROW_KEY["id_key"], "piece": "coalesce(bigint(piece), 0)"}
-    rows = stored(carried(pieces, length="coalesce(bigint(length), 0)", **order), "pieces")
-    plan = packing_plan(dict(rows.groupBy("length").count().collect()), capacity, length_classes)
-    slots = np.array(list(_slots(plan)), np.int64).reshape(-1, len(_SLOTS))
-    slot_table = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOTS, slots.T))))
-
-    ranked = with_running_totals(rows, ["length"], list(order), min_block_rows=_MIN_BLOCK_ROWS)
-    takes_slot = F.expr("length = slot_length AND row_number > first_rank AND row_number <= end_rank")
-    rank = "(row_number - 1 - first_rank)"
+    rows = stored(carried(pieces, length="coalesce(bigint(length), 0)", draw="xxhash64(doc_id, piece)"), "pieces")
+    histogram = dict(rows.groupBy("length").count().collect())
+    slots = np.array(list(_slots(packing_plan(histogram, capacity, length_classes))), np.int64)
+    slot_table = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOTS, slots.reshape(-1, len(_SLOTS)).T))))
+    takes_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return restored(
-        ranked.join(F.broadcast(slot_table), takes_slot),
-        sequence_id=f"first_sequence + {rank} DIV per_sequence",
-        offset=f"first_offset + {rank} % per_sequence * length",
+        _ranked(rows, histogram, capacity).join(F.broadcast(slot_table), takes_slot),
+        sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
+        offset="first_offset + (rank - first_rank) % per_sequence * length",
     )
 
 
@@ -87,6 +83,20 @@ def sequences(packed: DataFrame) -> DataFrame:
     return gathered.select("sequence_id", *named(ids=joined, doc_ids="parts.doc_id", offsets="parts.offset"))
 
 
+def _ranked(rows: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
+    """Add each piece's `rank` among those of its length. A length is dealt into groups by hash, each numbered apart."""
+    counts = np.array([histogram.get(length, 0) for length in range(capacity + 1)])
+    groups = 1 + counts // max(_LEAST_GROUP, counts.sum() // _MOST_GROUPS)
+    first_group = offsets_of(groups)[:-1]
+    salt = F.pmod("draw", constant_array(groups, "long")[F.col("length")])
+    grouped = rows.withColumn("group", constant_array(first_group, "long")[F.col("length")] + salt)
+
+    sizes = dict(grouped.groupBy("group").count().collect())
+    before = offsets_of(np.array([sizes.get(group, 0) for group in range(groups.sum())]))
+    first_rank = constant_array(before[:-1] - np.repeat(before[first_group], groups), "long")[F.col("group")]
+    return grouped.withColumn("rank", first_rank + F.expr("row_number() OVER (PARTITION BY `group` ORDER BY draw) - 1"))
+
+
 def _slots(plan: list[Layout]) -> Iterator[tuple[int, ...]]:
     """For each run of equal lengths in each layout, the ranks of the pieces that go there."""
     taken, first_sequence = Counter(), 0
