@@ -38,9 +38,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document: its range of the document's tokens, their checksum, and its place."""
+    """A row per piece of a document: its token ids, their checksum, and its place in a sequence."""
     pieces = token_pieces(docs, load_vocabulary(PACKING_VOCABULARY), PACKING_END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
