@@ -12,6 +12,8 @@ WRITE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Spark's default, INT96, is deprecated, slow, and useless for skipping data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that expands accounts into days would otherwise write them all to one file.
+    "spark.sql.files.maxRecordsPerFile": "20000000",
 }
 
 SETTINGS = WRITE_SETTINGS | {

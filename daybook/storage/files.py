@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.session import WRITE_SETTINGS, default_settings
 
+# Apart from its own scratch folders, these are the only paths that the library ever removes.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write rows to a folder that must not exist yet."""
@@ -25,10 +28,30 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order. They cross from the JVM as one string."""
         matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n"))
+
+    def last_name(self, pattern: str) -> str | None:
+        return max(self.names(pattern), default=None)
+
+    def new_name(self, prefix: str) -> str:
+        """A unique name for a folder that this run is about to write."""
+        name = f"{prefix}-{uuid4().hex}"
+        _MADE_IN_THIS_RUN.add(self._child(name).toString())
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove what this run made here, or a part of it. Anything else stays, and the answer is False."""
+        if self._child(name.split("/")[0]).toString() not in _MADE_IN_THIS_RUN:
+            return False
+        _MADE_IN_THIS_RUN.discard(self._child(name).toString())
+        return self._files.delete(self._child(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -46,6 +69,7 @@ class Folder:
         finally:
             stream.close()
         self.rename(draft, name)
+        _MADE_IN_THIS_RUN.add(self._child(name).toString())
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -83,7 +107,7 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON records in a folder. A record is written once, and only the latest is read."""
+    """Numbered JSON records in a folder. A record is written once, and the latest one holds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
@@ -95,3 +119,12 @@ class Journal:
 
     def add(self, number: int, record: dict) -> None:
         self._folder.create_text(f"{number:09d}.json", json.dumps(record))
+
+    def trim(self, keep: int) -> list[dict]:
+        """The latest records, oldest first. Those before them are removed if this run wrote them."""
+        if keep < 1:
+            raise ValueError("the latest record must be kept")
+        names = self._folder.names("[0-9]*.json")
+        for name in names[:-keep]:
+            self._folder.remove_own(name)
+        return [json.loads(self._folder.read_text(name)) for name in names[-keep:]]

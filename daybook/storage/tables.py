@@ -4,30 +4,23 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, so
 midway leaves nothing, or half a table. Here each write goes to a new folder and then adds a small
 commit file that lists the folders to read:
 
-    <table>/data/<id>/...           written once, never changed
-    <table>/commits/000000007.json  the latest commit is the table
+    <table>/data/write=<id>/[<column>=<value>/]   written once, never changed
+    <table>/commits/000000007.json                the latest commit is the table
 
-A stopped write has no commit and stays invisible. Nothing is ever deleted; folders missing from
-`Table.folders()` are free for a retention job. A table has one writer at a time.
+A stopped write has no commit and stays invisible. A table has one writer at a time.
 """
 
-import dataclasses
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from uuid import uuid4
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.session import default_settings
-from daybook.storage.files import Journal, write_parquet
+from daybook.storage.files import Folder, Journal, write_parquet
 from daybook.storage.scratch import scratch_folder
 
-# After this many upserts a table is rewritten whole, which bounds the work of reading it.
-MAX_PENDING_UPSERTS = 16
-
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Timestamps in the names of partition folders would otherwise follow the session's zone.
@@ -36,22 +29,20 @@ _PARTITION_ZONE = {"timeZone": "UTC"}
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: its folders, oldest first, and filters on those partly replaced."""
+    """The state of a table."""
 
     number: int = 0
     batch: int | None = None
     schema: dict | None = None
-    partition_by: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    filters: dict[str, list[str]] = field(default_factory=dict)
 
     def covers(self, batch: int | None) -> bool:
         return batch is not None and self.batch is not None and batch <= self.batch
 
 
 class Table:
-    """A stored table.
+    """A stored table, partitioned by one column at most.
 
     Writes may carry a rising `batch` number. A batch that is already committed is skipped, which
     makes a job safe to run again after a stop.
@@ -61,6 +52,7 @@ class Table:
         self.spark = spark
         self.path = path
         self._commits = Journal(spark, f"{path}/commits")
+        self._data = Folder(spark, f"{path}/data")
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -68,107 +60,87 @@ class Table:
     def last_batch(self) -> int | None:
         return self._latest().batch
 
-    def has_batch(self, batch: int) -> bool:
+    def has_batch(self, batch: int | None) -> bool:
         return self._latest().covers(batch)
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now."""
-        return [self._location(folder) for folder in self._latest().folders]
+    def folders(self, partitions: Collection | None = None) -> list[str]:
+        """The Parquet folders that make up the table now, or those of the partitions with the given values."""
+        return self._locations(self._latest(), partitions)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions. Later writes do not change the returned DataFrame."""
         commit = self._latest()
-        if not commit.folders:
+        if not commit.number:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        if commit.key and len(commit.folders) > 1:
-            return self._read_upserted(commit)
-        if commit.partition_by or commit.filters:
-            return reduce(DataFrame.unionByName, (self._read_filtered(commit, f) for f in commit.folders))
-        return self._scan(commit, commit.folders)
-
-    def lookup(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with some row of `wanted` in the given columns."""
-        return self.read().join(wanted.select(*columns).distinct(), list(columns), "left_semi")
+        schema, folders = StructType.fromJson(commit.schema), self._locations(commit, partitions)
+        reader = self.spark.read.options(**_PARTITION_ZONE).schema(schema)
+        if commit.partition_by:
+            reader = reader.option("basePath", f"{self.path}/data")
+        # Partitions are listed by one task per core; Spark's own choice is a task for each.
+        with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*folders).select(schema.names)
 
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None) -> "Table":
+    def replace(self, rows: DataFrame, *, partition_by: str | None = None, batch: int | None = None) -> "Table":
         """Make `rows` the whole content of the table."""
-        if not self._latest().covers(batch):
+        if not self.has_batch(batch):
             self.commit(self.draft(rows, partition_by, batch))
         return self
 
-    def replace_where(self, rows: DataFrame, condition: str) -> "Table":
-        """Swap the stored rows that meet an SQL condition for those of `rows` that meet it."""
-        latest = self._latest()
-        filters = {folder: [*latest.filters.get(folder, []), f"({condition}) IS NOT TRUE"] for folder in latest.folders}
-        self.commit(self._extended(dataclasses.replace(latest, filters=filters), rows.where(condition)))
-        return self
-
     def append(self, rows: DataFrame, *, batch: int | None = None) -> "Table":
         latest = self._latest()
         if not latest.covers(batch):
-            self.commit(self._extended(latest, rows, batch))
+            self.commit(self.draft(rows, latest.partition_by, batch), beside=latest.folders)
         return self
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> "Table":
-        """Insert or update rows, one per non-null key, without rewriting the others."""
-        latest = self._latest()
+    def replace_partitions(self, rows: DataFrame, partitions: Collection, *, batch: int | None = None) -> "Table":
+        """Make `rows` the content of the partitions with the given values. No other file is read or written."""
+        latest, chosen = self._latest(), set(map(str, partitions))
         if not latest.covers(batch):
-            self.commit(self._extended(dataclasses.replace(latest, key=list(key)), rows, batch))
-            if len(latest.folders) >= MAX_PENDING_UPSERTS:
-                self.compact()
-        return self
-
-    def compact(self) -> "Table":
-        """Rewrite the table as a single folder with the same rows, so that it reads faster."""
-        self.commit(self._extended(dataclasses.replace(self._latest(), folders=[], filters={}), self.read()))
+            draft = self.draft(rows, latest.partition_by, batch)
+            if strays := set(map(_partition_of, draft.folders)) - chosen:
+                raise ValueError(f"rows lie outside the chosen partitions of {self.path}: {sorted(strays)}")
+            self.commit(draft, beside=[folder for folder in latest.folders if _partition_of(folder) not in chosen])
         return self
 
-    def draft(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: int | None = None) -> Commit:
-        """Write a replacement that stays invisible until it is committed."""
-        return self._extended(Commit(self._latest().number, partition_by=list(partition_by)), rows, batch)
+    def draft(self, rows: DataFrame, partition_by: str | None = None, batch: int | None = None) -> Commit:
+        """Write rows that stay invisible until they are committed."""
+        latest = self._latest()
+        write = self._data.new_name(_write_prefix(latest.number + 1))
+        write_parquet(rows, f"{self.path}/data/{write}", [partition_by] if partition_by else [], **_PARTITION_ZONE)
+        folders = [f"{write}/{name}" for name in self._data.names(f"{write}/*=*")] if partition_by else [write]
+        batch = latest.batch if batch is None else batch
+        return Commit(latest.number + 1, batch, rows.schema.jsonValue(), partition_by, folders)
 
-    def commit(self, commit: Commit) -> None:
+    def commit(self, draft: Commit, beside: Sequence[str] = ()) -> None:
         """Fails if another writer has committed since the draft was begun."""
-        self._commits.add(commit.number, dataclasses.asdict(commit))
+        self._commits.add(draft.number, asdict(draft) | {"folders": [*beside, *draft.folders]})
+
+    def tidy(self, keep: int = 1) -> list[str]:
+        """Free what the latest `keep` commits do not need, so far as this run of the program wrote it.
+
+        Returns the superseded and abandoned folders of earlier runs, which are left to a retention job.
+        """
+        commits = [Commit(**record) for record in self._commits.trim(keep)]
+        needed = {folder for commit in commits for folder in commit.folders}
+        partly_needed = {folder.split("/")[0] for folder in needed}
+        # A write for a commit that is still to come may be under way.
+        under_way = _write_prefix(commits[-1].number + 1 if commits else 0)
+        unused = []
+        for write in self._data.names("write=*"):
+            if write in partly_needed:
+                unused += {f"{write}/{name}" for name in self._data.names(f"{write}/*=*")} - needed
+            elif write < under_way:
+                unused.append(write)
+        return [f"{self.path}/data/{folder}" for folder in sorted(unused) if not self._data.remove_own(folder)]
 
     def _latest(self) -> Commit:
         return Commit(**self._commits.latest())
 
-    def _extended(self, base: Commit, rows: DataFrame, batch: int | None = None) -> Commit:
-        """Write rows to a new folder, and describe the table that has it on top of `base`."""
-        folder = uuid4().hex
-        write_parquet(rows, self._location(folder), base.partition_by, **_PARTITION_ZONE)
-        return dataclasses.replace(
-            base,
-            number=base.number + 1,
-            batch=base.batch if batch is None else batch,
-            schema=rows.schema.jsonValue(),
-            folders=[*base.folders, folder],
-        )
-
-    def _location(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        """Partitions are listed by one task per core; Spark's own choice is a task for each."""
-        reader = self.spark.read.options(**_PARTITION_ZONE).schema(StructType.fromJson(commit.schema))
-        with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return reader.parquet(*map(self._location, folders))
-
-    def _read_filtered(self, commit: Commit, folder: str) -> DataFrame:
-        """What is left of a folder, with partition columns back in their place."""
-        rows = self._scan(commit, [folder]).select(StructType.fromJson(commit.schema).names)
-        return reduce(DataFrame.where, commit.filters.get(folder, []), rows)
-
-    def _read_upserted(self, commit: Commit) -> DataFrame:
-        """The newest row of each key. The oldest folder is the large one, so it is only filtered."""
-        oldest, *upserts = (self._read_filtered(commit, folder) for folder in commit.folders)
-        numbered = (rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest_first = Window.partitionBy(*commit.key).orderBy(F.desc("_upsert"))
-        newest = changed.withColumn("_upsert", F.row_number().over(newest_first)).where("_upsert = 1")
-        untouched = oldest.join(changed, commit.key, "left_anti")
-        return newest.drop("_upsert").unionByName(untouched)
+    def _locations(self, commit: Commit, partitions: Collection | None) -> list[str]:
+        chosen = None if partitions is None else set(map(str, partitions))
+        return [
+            f"{self.path}/data/{name}" for name in commit.folders if chosen is None or _partition_of(name) in chosen
+        ]
 
 
 class Warehouse:
@@ -181,6 +153,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def inside(self, name: str) -> "Warehouse":
+        return type(self)(self.spark, f"{self.path}/{name}")
+
     def quarantine(self, name: str) -> Table:
         """Where the unreadable rows of a raw table are kept for review."""
         return self.table(f"quarantine/{name}")
@@ -188,3 +163,11 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read from storage."""
         return self.table(name).replace(rows).read()
+
+
+def _write_prefix(commit_number: int) -> str:
+    return f"write={commit_number:09d}"
+
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from daybook.session import default_settings
-from daybook.storage import scratch, tables
+from daybook.storage import files, scratch
+from daybook.storage.parts import PartedTable
 from tests.faults import MESSAGE, fail_write
 
 
@@ -50,28 +51,53 @@ def test_a_batch_is_written_once(table, pairs):
     assert content(table) == [(0, "a"), (1, "b")]
 
 
-def test_upserts_keep_the_newest_row_and_are_compacted(table, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
-    table.replace(pairs((0, "kept"), (1, "first")))
-    latest = {0: "kept"}
-    for batch in range(5):
-        latest |= {1: f"v{batch}", batch + 2: "added"}
-        table.upsert(pairs((1, f"v{batch}"), (batch + 2, "added")), ["id"], batch=batch)
-        assert content(table) == sorted(latest.items())
-        assert len(table.folders()) <= 3
-    assert table.last_batch() == 4
+def test_an_upsert_reads_and_writes_only_its_parts(warehouse, pairs):
+    table = PartedTable(warehouse, "pairs", "id DIV 10")
+    table.upsert(pairs((1, "kept"), (11, "first"), (12, "beside")), ["id"])
+    (untouched,) = table.folders([0])
+    # The damage is made up for the test: any read of this part would fail.
+    originals = {path: path.read_bytes() for path in Path(untouched).glob("*.parquet")}
+    for path in originals:
+        path.write_bytes(b"not parquet")
+    for batch in range(3):
+        table.upsert(pairs((11, f"v{batch}"), (20 + batch, "added")), ["id"], batch=batch)
+    assert table.lookup(pairs((11, "?")), ["id"]).collect() == [(11, "v2")]
+
+    for path, data in originals.items():
+        path.write_bytes(data)
+    assert content(table) == [(1, "kept"), (11, "v2"), (12, "beside"), (20, "added"), (21, "added"), (22, "added")]
+    assert (len(table.folders()), table.folders([0]), table.last_batch()) == (3, [untouched], 2)
 
 
 def test_replacing_some_partitions_leaves_the_files_of_the_others(table, pairs):
-    table.replace(pairs((1, "a"), (2, "b"), (3, "c")), partition_by=["id"])
-    files = {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
-    table.replace_where(pairs((1, "outside"), (2, "new")), "id >= 2")
+    table.replace(pairs((1, "a"), (2, "b"), (3, "c")), partition_by="id")
+    stored = {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
+    with pytest.raises(ValueError, match="outside"):
+        table.replace_partitions(pairs((1, "outside"), (2, "new")), [2, 3])
+    table.replace_partitions(pairs((2, "new")), [2, 3])
+    assert content(table) == [(1, "a"), (2, "new")]
+    assert all(path.stat().st_mtime_ns == written for path, written in stored.items())
+
+
+def test_tidying_removes_only_what_this_run_wrote_and_no_longer_needs(table, pairs, monkeypatch):
+    (of_earlier_run,) = table.replace(pairs((0, "earlier"))).folders()
+    monkeypatch.setattr(files, "_MADE_IN_THIS_RUN", set())
+    table.replace(pairs((1, "a"), (2, "b")), partition_by="id")
+    fail_write(monkeypatch, "pairs")
+    with pytest.raises(OSError, match=MESSAGE):
+        table.replace_partitions(pairs((2, "lost")), [2])
+    table.replace_partitions(pairs((2, "new")), [2])
+    under_way = table.draft(pairs((3, "next")))
+
+    assert table.tidy() == [of_earlier_run]
+    left = {str(path.parent) for path in Path(table.path).rglob("*.parquet")}
+    assert left == {of_earlier_run, *table.folders(), f"{table.path}/data/{under_way.folders[0]}"}
+    assert sorted(path.stem[-1] for path in Path(table.path).glob("commits/*.json")) == ["1", "3"]
     assert content(table) == [(1, "a"), (2, "new")]
-    assert all(path.stat().st_mtime_ns == written for path, written in files.items())
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(table, pairs):
-    stored = table.replace(pairs((1, "a")).where("false"), partition_by=["value"]).read()
+    stored = table.replace(pairs((1, "a")).where("false"), partition_by="value").read()
     assert (stored.columns, stored.count()) == (["id", "value"], 0)
 
 
@@ -81,7 +107,7 @@ def test_rows_are_staged_in_the_shared_checkpoint_folder(spark, pairs):
 
 
 def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     with default_settings(spark, {chosen: "1", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None
