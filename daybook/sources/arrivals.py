@@ -5,21 +5,23 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import listed
+from daybook.functions.days import BEGINNING_MICROS
 
 BATCHES = 3
 
-_ARRIVAL = "unix_micros(received_at)"
+ARRIVAL = f"coalesce(unix_micros(received_at), {BEGINNING_MICROS})"
 
 
 def arrival_windows(log: DataFrame, batches: int = BATCHES) -> list[str]:
     """Conditions on `received_at`, oldest first, that split a log into about equal parts.
 
-    Together they cover all time, and rows that arrived at the same instant stay together.
+    Together they cover all rows, and rows that arrived at the same instant stay together. The cuts are
+    approximate, so windows from different calls do not fit each other.
     """
     if batches == 1:
         return ["true"]
     shares = listed(str(number / batches) for number in range(1, batches))
-    found = log.selectExpr(f"approx_percentile({_ARRIVAL}, array({shares}), 100)").collect()[0][0]
+    found = log.selectExpr(f"approx_percentile(unix_micros(received_at), array({shares}), 100)").collect()[0][0]
     cuts = [f"timestamp_micros({micros}L)" for micros in found or [0] * (batches - 1)]
     inner = [f"received_at >= {start} AND received_at < {end}" for start, end in pairwise(cuts)]
-    return [f"received_at < {cuts[0]}", *inner, f"received_at >= {cuts[-1]}"]
+    return [f"received_at < {cuts[0]} OR received_at IS NULL", *inner, f"received_at >= {cuts[-1]}"]

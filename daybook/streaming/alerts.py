@@ -1,13 +1,16 @@
 """Alerts on money that arrives after a loss was booked."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named, quoted
-from daybook.functions.days import MICROS_PER_DAY
+from daybook.functions.days import MICROS_PER_DAY, utc_day
 from daybook.functions.numbers import money
 from daybook.operators.skew import hot_keys, salted_join
 from daybook.sources.cleaning import PAYMENTS, WRITE_OFFS
 from daybook.sources.schemas import LOSS_STATUSES
+from daybook.storage.parts import DAYS_PER_PART, PartedTable, by_day
 from daybook.storage.scratch import passing_folder, staged
 from daybook.storage.tables import Warehouse
 from daybook.streaming.consumer import Consumer
@@ -21,15 +24,17 @@ _BOOKING = ("account_id", "write_off_status", "changed_at")
 class PaymentsAfterWriteOff(Consumer):
     """Joins the payment feed with the write-off feed, whichever record of a pair comes first.
 
-    The records of both feeds are stored. Each batch is matched with itself and with the stored records,
-    and only the pairs that have not alerted before are appended.
+    Payments, bookings and alerts are stored by date. A new record is matched with the other feed's records
+    of the 180 days that it can reach, and only the pairs that have not alerted before are appended.
     """
 
-    name = "write_off_alert_records"
+    name = "write_off_alert_payments"
+    part = by_day(utc_day("paid_at"))
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.alerts = warehouse.table("write_off_alerts")
+        self.bookings = PartedTable(warehouse, "write_off_alert_bookings", by_day(utc_day("changed_at")))
+        self.alerts = PartedTable(warehouse, "write_off_alerts", by_day(utc_day("payment_effective_date")))
 
     def prepare(self, raw_payments: DataFrame, raw_write_offs: DataFrame) -> DataFrame:
         payments = PAYMENTS.typed(raw_payments).where("amount_cents > 0").select(*_PAYMENT)
@@ -39,24 +44,30 @@ class PaymentsAfterWriteOff(Consumer):
     def store(self, rows: DataFrame, batch: int) -> None:
         with passing_folder(self.warehouse.spark, self.name) as scratch:
             new = staged(rows, "records", scratch)
-            old = self.table.read() if self.table.exists() else new.limit(0)
-            bulk = hot_keys(new, "account_id")
-            pairs = _matches(new, old.unionByName(new), bulk).unionByName(_matches(old, new, bulk)).distinct()
-            if self.alerts.exists():
-                pairs = pairs.join(self.alerts.read(), pairs.columns, "left_anti")
-            self.alerts.append(pairs, batch=batch)
-            self.table.append(new, batch=batch)
+            payments = new.where("paid_at IS NOT NULL").select(*_PAYMENT)
+            bookings = new.where("changed_at IS NOT NULL").select(*_BOOKING).distinct()
+            self.bookings.append(bookings, batch=batch)
+            pairs = _matches(payments, self.bookings.read(_within_reach(self.table.parts_of(payments), -1)))
+            if self.table.exists():
+                paid_since = self.table.read(_within_reach(self.bookings.parts_of(bookings), 1))
+                pairs = pairs.unionByName(_matches(paid_since, bookings))
+            self.alerts.append(self.alerts.unseen(staged(pairs.distinct(), "pairs", scratch)), batch=batch)
+            self.table.append(payments, batch=batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-def _matches(with_payments: DataFrame, with_bookings: DataFrame, bulk_accounts: list[int]) -> DataFrame:
-    payments = with_payments.where("paid_at IS NOT NULL").select(*_PAYMENT)
-    bookings = with_bookings.where("changed_at IS NOT NULL").select(*_BOOKING).distinct()
+def _within_reach(parts: list[int], direction: int) -> set[int]:
+    return {part + direction * step for part in parts for step in range(ceil(ALERT_DAYS / DAYS_PER_PART) + 1)}
+
+
+def _matches(payments: DataFrame, bookings: DataFrame) -> DataFrame:
     delay = "unix_micros(paid_at) - unix_micros(changed_at)"
     in_window = f"{delay} >= 0 AND {delay} < {ALERT_DAYS * MICROS_PER_DAY}"
-    return salted_join(payments, bookings, "account_id", bulk_accounts).where(in_window).select(
+    return salted_join(
+        payments, bookings.distinct(), "account_id", hot_keys(payments, "account_id")
+    ).where(in_window).select(
         "payment_id",
         "account_id",
         *named(payment_effective_date="paid_at", amount=money("amount_cents")),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.session import default_settings
-from daybook.storage.tables import Warehouse
+from daybook.storage.parts import PartedTable
+from daybook.storage.tables import Table, Warehouse
 
 # State is never evicted, so it is kept on disk and checkpointed as changes rather than whole.
 STATE_SETTINGS = {
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Readers have this many batches' time before a running stream frees the files that it has superseded.
+KEPT_BATCHES = 60
+
 
 class Consumer(ABC):
     """A streaming query with its sink.
@@ -27,10 +31,12 @@ class Consumer(ABC):
     """
 
     name: str
+    # The formula by which `table` is partitioned, if it grows with the portfolio.
+    part: str | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table(self.name)
+        self.table = PartedTable(warehouse, self.name, self.part) if self.part else warehouse.table(self.name)
 
     @abstractmethod
     def prepare(self, *raw: DataFrame) -> DataFrame:
@@ -60,7 +66,14 @@ class Consumer(ABC):
         stored = self.table.last_batch()
         if stored is None or batch > stored:
             self.store(rows, batch)
+            if batch and batch % KEPT_BATCHES == 0:
+                self._tidy()
         elif batch == stored:
             rows.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"{self.name} holds batch {stored}, but its checkpoint is back at batch {batch}")
+
+    def _tidy(self) -> None:
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.tidy(KEPT_BATCHES)

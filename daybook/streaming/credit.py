@@ -1,33 +1,47 @@
 """Every account's remaining credit, kept current as payments arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
+from daybook.functions.columns import listed, named
 from daybook.history import stretches
 from daybook.history.calendar import Calendar
 from daybook.history.daily import published
 from daybook.operators.credit import credit_on_day, with_opening_credit
 from daybook.sources.cleaning import PAYMENTS
-from daybook.storage.scratch import kept
+from daybook.storage.parts import PartedTable, by_day, by_id, parts_of_days
+from daybook.storage.scratch import passing_folder, staged
 from daybook.storage.tables import Warehouse
 from daybook.streaming.consumer import Consumer
 
-_LAST_STRETCH = ("account_id", "start_day", "rate_cents", "paid_cents", "credited_cents", "opening_cents")
+# All that is needed to continue an account from the start of a stretch, or to report any day of it.
+_STRETCH = (
+    "start_day",
+    "start_amount_cents",
+    "start_instalment_cents",
+    "rate_cents",
+    "paid_cents",
+    "credited_cents",
+    "opening_cents",
+    "brought_forward_cents",
+)
 
 
 class AccountCredit(Consumer):
     """Stores each account's latest stretch, from which its credit on any later day follows.
 
-    A late payment changes the credit of all days after it, so an account that pays is recomputed from
-    its stored daily totals. One that does not needs no write as the days pass.
+    An account that pays on time is continued from that stretch, and one that does not pay needs no write.
+    Finished stretches are appended to a table partitioned by their last day. Only a late payment reads it,
+    from the payment's day on, to go back to the stretch in which it falls.
     """
 
     name = "account_credit"
+    part = by_id("account_id")
 
     def __init__(self, warehouse: Warehouse, accounts: DataFrame):
         super().__init__(warehouse)
         self.accounts = accounts
-        self.daily = warehouse.table("account_credit_payments")
+        self.finished = PartedTable(warehouse, "account_credit_stretches", by_day("end_day"))
         self.bounds = warehouse.table("account_credit_calendar")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -35,14 +49,18 @@ class AccountCredit(Consumer):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         before = self._calendar(self.table.last_batch())
-        with kept(stretches.daily_payments(rows)) as arrived:
+        with passing_folder(self.warehouse.spark, self.name) as scratch:
+            arrived = staged(stretches.daily_payments(rows), "arrived", scratch)
             calendar = before.spanning(Calendar.of(arrived))
             self._store_calendars(before, calendar, batch)
-            self.daily.append(arrived, batch=batch)
-            with kept(self._affected(arrived, before, calendar)) as accounts:
-                paid = stretches.payment_stretches(accounts, self.daily.lookup(accounts, ["account_id"]), calendar)
-                latest = with_opening_credit(paid).where(f"end_day = {calendar.last_day} AND start_day IS NOT NULL")
-                self.table.upsert(latest.select(*_LAST_STRETCH), ["account_id"], batch=batch)
+            accounts = staged(self._affected(arrived, before, calendar), "accounts", scratch)
+            reopened = staged(self._reopened(accounts, before, batch), "reopened", scratch)
+            redone = staged(_continued(accounts, reopened, arrived, calendar), "redone", scratch)
+            finished = redone.where(f"end_day < {calendar.last_day}").select("*", *named(batch=f"{batch}L"))
+            self.finished.append(finished, batch=batch)
+            self.table.upsert(
+                redone.where(f"end_day = {calendar.last_day}").drop("end_day"), ["account_id"], batch=batch
+            )
 
     def result(self) -> DataFrame:
         today = self._calendar(self.table.last_batch()).last_day
@@ -58,15 +76,43 @@ class AccountCredit(Consumer):
         )
 
     def _affected(self, arrived: DataFrame, before: Calendar, calendar: Calendar) -> DataFrame:
-        """The accounts that paid, or whose first day or first billed day the calendar has grown over."""
-        payers = arrived.select("account_id", *named(has_paid="true")).distinct()
-        first_day_moved = f"NOT first_day <=> {stretches.first_day_in(before)}"
-        billing_began = f"billing_day > {before.last_day} AND billing_day <= {calendar.last_day}"
+        """The accounts that paid, or whose first day or first billed day the calendar has grown over.
+
+        `since` is the first day that changes.
+        """
+        payers = arrived.groupBy("account_id").agg(*named(first_paid="min(day)"))
+        billing_began = f"billing_day > greatest({before.last_day}, first_day) AND billing_day <= {calendar.last_day}"
+        changes = (
+            "IF(first_paid < first_day, first_day, first_paid)",
+            f"IF(first_day <=> {stretches.first_day_in(before)}, NULL, first_day)",
+            f"IF({billing_began}, billing_day, NULL)",
+        )
         return (
             stretches.with_contract_days(self.accounts, calendar)
+            .where("first_day IS NOT NULL")
             .join(payers, "account_id", "left")
-            .where(f"has_paid OR {first_day_moved} OR ({billing_began})")
-            .select(*self.accounts.columns)
+            .select(*self.accounts.columns, *named(since=f"least({listed(changes)})"))
+            .where("since IS NOT NULL")
+        )
+
+    def _reopened(self, accounts: DataFrame, before: Calendar, batch: int) -> DataFrame:
+        """The stored stretches of the accounts that reach their day `since`, and always the latest."""
+        changed = accounts.select("account_id", "since")
+        if not self.table.exists():
+            return changed.limit(0).select("account_id", *named(**dict.fromkeys(_STRETCH, "0L")))
+        latest = self.table.lookup(changed, ["account_id"])
+        late = changed.join(latest, "account_id").where("since < start_day").select(*changed.columns)
+        (earliest,) = late.selectExpr("min(since)").first()
+        if earliest is None:
+            return latest
+        # A stretch that is cut again keeps its last day, so the newest row with that day is the valid one.
+        return latest.unionByName(
+            self.finished.read(parts_of_days(earliest, before.last_day))
+            .join(late, "account_id")
+            .where(f"end_day >= since AND batch < {batch}")
+            .groupBy("account_id", "end_day")
+            .agg(*named(newest=f"max_by(struct({listed(_STRETCH)}), batch)"))
+            .select("account_id", "newest.*")
         )
 
     def _store_calendars(self, before: Calendar, calendar: Calendar, batch: int) -> None:
@@ -82,3 +128,42 @@ class AccountCredit(Consumer):
             return Calendar()
         bounds = self.bounds.read().collect()[0]
         return Calendar(*(bounds.after if self.bounds.last_batch() == finished_batch else bounds.before))
+
+
+def _continued(accounts: DataFrame, reopened: DataFrame, arrived: DataFrame, calendar: Calendar) -> DataFrame:
+    """The accounts' stretches from their oldest reopened one on, cut anew with the payments that arrived."""
+    oldest = reopened.groupBy("account_id").agg(*named(oldest=f"min(struct({listed(_STRETCH)}))"))
+    resumed = accounts.join(oldest, "account_id", "left").select(
+        *accounts.columns,
+        *named(
+            resume_day="least(oldest.start_day, since)",
+            paid_before="coalesce(oldest.paid_cents - oldest.start_amount_cents, 0)",
+            used_before="coalesce(oldest.credited_cents - oldest.opening_cents, 0)",
+            credit_before="coalesce(oldest.brought_forward_cents, 0)",
+        ),
+    )
+    # All earlier payments stand in as one on the first day, which keeps the running total right.
+    earlier = stretches.with_contract_days(resumed, calendar).select(
+        "account_id", *named(day="first_day", amount_cents="paid_before", instalment_cents="0L")
+    )
+    known = reopened.select(
+        "account_id",
+        *named(day="start_day", amount_cents="start_amount_cents", instalment_cents="start_instalment_cents"),
+    )
+    daily = arrived.drop("payments").unionByName(earlier).unionByName(known)
+    topped_up = {
+        "own_top_up": F.col("top_up_cents"),
+        "top_up_cents": F.expr("top_up_cents + IF(start_day = resume_day, credit_before, 0)"),
+    }
+    totals = {
+        "credited_cents": F.expr("credited_cents + used_before"),
+        "brought_forward_cents": F.expr("opening_cents - own_top_up"),
+    }
+    return (
+        stretches.payment_stretches(resumed, daily, calendar)
+        .where("start_day >= resume_day")
+        .withColumns(topped_up)
+        .transform(with_opening_credit)
+        .withColumns(totals)
+        .select("account_id", "end_day", *_STRETCH)
+    )

@@ -1,11 +1,10 @@
 """Raw tables as streams of delivered files."""
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.arrivals import BATCHES, arrival_windows
+from daybook.sources.arrivals import ARRIVAL, BATCHES, arrival_windows
 from daybook.sources.portfolio import Portfolio
 from daybook.sources.schemas import RAW_PAYMENTS, SCHEMAS, as_instants
 from daybook.storage.files import Folder, write_parquet
@@ -19,29 +18,59 @@ class Feed:
         self.spark = spark
         self.path = path
         self.table = table
+        self._schema = as_instants(SCHEMAS[table])
+        self._folder = Folder(spark, path)
 
     def stream(self) -> DataFrame:
-        schema = as_instants(SCHEMAS[self.table])
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/delivery-*")
+        return self.spark.readStream.schema(self._schema).parquet(f"{self.path}/delivery-*")
 
-    def deliver(self, rows: DataFrame, number: int) -> None:
-        """Add a delivery, all of its files at once. One that is already there is left as it is."""
-        folder, name, draft = Folder(self.spark, self.path), f"delivery-{number:09d}", f"draft-{uuid4().hex}"
-        if not folder.has(name):
-            write_parquet(rows, f"{self.path}/{draft}")
-            folder.rename(draft, name)
+    def deliveries(self) -> int:
+        last = self._folder.last_name("delivery-[0-9]*")
+        return int(last.removeprefix("delivery-")) + 1 if last else 0
+
+    def delivered(self) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(f"{self.path}/delivery-*")
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Add the next delivery, all of its files at once."""
+        draft = self._folder.new_name("draft")
+        write_parquet(rows, f"{self.path}/{draft}")
+        self._folder.rename(draft, f"delivery-{self.deliveries():09d}")
+
+    def undelivered(self, log: DataFrame) -> DataFrame:
+        """The rows of a growing log that the feed does not hold yet, repeats included.
+
+        The deliveries are their own record, so this is right wherever earlier runs cut them or stopped.
+        Rows are compared only if counts show that the log has changed before the latest delivered arrival.
+        """
+        if not self.deliveries():
+            return log
+        delivered = self.delivered()
+        count, latest = delivered.selectExpr("count(*)", f"max({ARRIVAL})").first()
+        if not count:
+            return log
+        earlier, later = log.where(f"{ARRIVAL} <= {latest}"), log.where(f"{ARRIVAL} > {latest}")
+        return later if earlier.count() == count else later.unionByName(earlier.exceptAll(delivered))
 
 
 def replay(
     portfolio: Portfolio, consumer: Consumer, tables: Sequence[str] = (RAW_PAYMENTS,), batches: int = BATCHES
 ) -> None:
-    """Bring a consumer up to date with stored raw tables by feeding them to it in arrival order.
+    """Bring a consumer up to date with stored raw tables by feeding it what it lacks, in arrival order.
 
     The consumer runs until it has caught up after each delivery, and resumes from its checkpoint for
     the next, just as a scheduled stream does.
     """
     feeds = [Feed(portfolio.spark, f"{consumer.warehouse.path}/feeds/{consumer.name}/{name}", name) for name in tables]
-    for number, arrived in enumerate(arrival_windows(portfolio.table(tables[0]), batches)):
-        for feed in feeds:
-            feed.deliver(portfolio.table(feed.table).where(arrived), number)
+    pending = [feed.undelivered(portfolio.table(feed.table)) for feed in feeds]
+
+    def catch_up() -> None:
         consumer.start(*(feed.stream() for feed in feeds)).awaitTermination()
+
+    if all(feed.deliveries() and rows.isEmpty() for feed, rows in zip(feeds, pending)):
+        catch_up()
+        return
+    for arrived in arrival_windows(pending[0], batches):
+        for feed, rows in zip(feeds, pending):
+            feed.deliver(rows.where(arrived))
+        catch_up()

@@ -1,11 +1,10 @@
 """Landing payment records as typed rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
 from daybook.sources.cleaning import PAYMENTS, PUBLISHED_PAYMENT
+from daybook.storage.parts import by_id
 from daybook.storage.scratch import kept
 from daybook.streaming.consumer import Consumer
 
@@ -13,34 +12,21 @@ _RECORD = ("payment_id", "account_id", *PAYMENTS.values)
 
 
 class PaymentIntake(Consumer):
-    """Appends each version of a payment once, however long ago it first came, and quarantines unreadable rows."""
+    """Appends each version of a payment once, however long ago it first came, and quarantines unreadable rows.
+
+    The landed table is the only state. A batch is compared with the ranges of receipt numbers that it touches.
+    """
 
     name = "landed_payments"
+    part = by_id("coalesce(payment_id, 0)")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        rejected = PAYMENTS.unreadable(raw).select(*named(rejected="struct(*)"))
-        return _first_seen(PAYMENTS.typed(raw), _RECORD).unionByName(rejected, allowMissingColumns=True)
+        return raw
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with kept(rows):
-            rejected = rows.where("rejected IS NOT NULL").select("rejected.*")
-            self.warehouse.quarantine(self.name).append(rejected, batch=batch)
-            self.table.append(rows.where("rejected IS NULL").drop("rejected"), batch=batch)
+        self.warehouse.quarantine(self.name).append(PAYMENTS.unreadable(rows), batch=batch)
+        with kept(PAYMENTS.typed(rows).select(*_RECORD).distinct()) as records:
+            self.table.append(self.table.unseen(records), batch=batch)
 
     def result(self) -> DataFrame:
         return self.table.read().select("payment_id", "account_id", *named(**PUBLISHED_PAYMENT))
-
-
-def _first_seen(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of values once, in the batch that first brings it. Needs the update output mode.
-
-    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one record
-    does not land on one task. The batch time is checkpointed, so a repeated batch gives the same rows.
-    """
-    return (
-        stream.select(*columns, *named(batch_time="current_timestamp()"))
-        .groupBy(*columns)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .drop("is_new")
-    )

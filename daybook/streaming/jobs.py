@@ -26,11 +26,15 @@ def stream_daily_payments(spark: SparkSession, source: str, target: str | None =
     return _replayed(Portfolio(spark, source), DailyPayments(Warehouse(spark, target)))
 
 
-def stream_daily_cash_close(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish each day's cash per channel once, three days after it ends, and book later arrivals apart."""
+def stream_daily_cash_close(spark: SparkSession, source: str, target: str | None = None, end: bool = True) -> DataFrame:
+    """Publish each day's cash per channel once, three days after it ends, and book later arrivals apart.
+
+    `end` closes the days that are still open, for good. Turn it off if the source will grow.
+    """
     close = DailyCashClose(Warehouse(spark, target))
     replay(Portfolio(spark, source), close)
-    close.end()
+    if end:
+        close.end()
     return close.result()
 
 

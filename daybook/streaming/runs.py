@@ -23,6 +23,7 @@ class PaymentRuns(Consumer):
     """
 
     name = "payment_periods"
+    part = "period"
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return (

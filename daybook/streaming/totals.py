@@ -9,14 +9,16 @@ from daybook.history import rules
 from daybook.history.daily import published
 from daybook.history.stretches import PAYMENT_COLUMNS, daily_payments
 from daybook.sources.cleaning import PAYMENTS
+from daybook.storage.parts import by_day
 from daybook.storage.tables import Warehouse
 from daybook.streaming.consumer import Consumer
 
 
 class DailyPayments(Consumer):
-    """Totals per account and reporting day. Each batch writes only the totals that it changed."""
+    """Totals per account and reporting day. Each batch rewrites only the weeks that it changed."""
 
     name = "daily_payments"
+    part = by_day("day")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return daily_payments(PAYMENTS.typed(raw).dropna(subset=["account_id", "paid_at"]))

@@ -7,6 +7,7 @@ from daybook.functions.numbers import money
 from daybook.operators.ordered import with_running_totals
 from daybook.operators.skew import hot_keys, salted_join
 from daybook.sources.cleaning import PAYMENTS
+from daybook.storage.parts import PartedTable, by_id
 from daybook.storage.scratch import kept, passing_folder
 from daybook.storage.tables import Warehouse
 from daybook.streaming.consumer import Consumer
@@ -20,11 +21,12 @@ class UnlockOrders(Consumer):
     """
 
     name = "unlock_progress"
+    part = by_id("account_id")
 
     def __init__(self, warehouse: Warehouse, accounts: DataFrame):
         super().__init__(warehouse)
         self.prices = accounts.select("account_id", "price_cents").dropna()
-        self.orders = warehouse.table("unlock_orders")
+        self.orders = PartedTable(warehouse, "unlock_orders", self.part)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         arrival = named(arrival="unix_micros(received_at)")
@@ -34,7 +36,8 @@ class UnlockOrders(Consumer):
         with kept(rows.dropna()) as payments, kept(self._standings(payments)) as standings:
             within_reach = standings.where("cents_before + incoming_cents >= price_cents")
             if self.orders.exists():
-                within_reach = within_reach.join(self.orders.read(), "account_id", "left_anti")
+                issued = self.orders.read(self.orders.parts_of(within_reach))
+                within_reach = within_reach.join(issued, "account_id", "left_anti")
             with passing_folder(self.warehouse.spark, self.name) as scratch:
                 self.orders.append(_first_crossings(payments, within_reach, scratch), batch=batch)
             progress = named(cents_before="cents_before + cents", payments_before="payments_before + payments")

@@ -1,20 +1,26 @@
 """Stream consumers under stops, restarts and late records."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook.cli import jobs
+from daybook.session import default_settings
+from daybook.sources.portfolio import Portfolio
+from daybook.storage.tables import Table
+from daybook.streaming import alerts
 from daybook.streaming.alerts import PaymentsAfterWriteOff
 from daybook.streaming.cash_close import DailyCashClose
 from daybook.streaming.credit import AccountCredit
-from daybook.streaming.feed import Feed
+from daybook.streaming.feed import Feed, replay
 from daybook.streaming.intake import PaymentIntake
 from daybook.streaming.runs import PaymentRuns
 from daybook.streaming.totals import CohortCollections, DailyPayments
 from daybook.streaming.unlocks import UnlockOrders
 from tests.expected import Expected, assert_same_rows, records
 from tests.faults import MESSAGE, fail_write
-from tests.portfolios import account, at, payment
+from tests.portfolios import account, at, payment, write_off
 
 CONSUMERS = {
     "stream_payment_intake": PaymentIntake,
@@ -39,11 +45,10 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(name, spark, awkward, exp
 @pytest.fixture
 def deliver(spark, portfolio_of, warehouse):
     """Hands a consumer one more delivery of payments and returns its result."""
-    feed, deliveries = Feed(spark, f"{warehouse.path}/feed", "raw_payments"), []
+    feed = Feed(spark, f"{warehouse.path}/feed", "raw_payments")
 
     def run(consumer, *payments: dict) -> list[dict]:
-        deliveries.append(payments)
-        feed.deliver(portfolio_of(raw_payments=list(payments)).table("raw_payments"), len(deliveries))
+        feed.deliver(portfolio_of(raw_payments=list(payments)).table("raw_payments"))
         consumer.start(feed.stream()).awaitTermination()
         return records(consumer.result())
 
@@ -58,8 +63,9 @@ def test_intake_keeps_corrections_and_quarantines_every_unreadable_delivery(deli
     assert [row.amount for row in warehouse.quarantine(intake.name).read().collect()] == ["NaN", "NaN"]
 
 
-def test_a_batch_that_was_stored_but_not_checkpointed_still_reaches_the_state(deliver, warehouse):
-    class StopsAfterStoring(PaymentIntake):
+@pytest.mark.parametrize(("consumer", "amounts"), [(PaymentIntake, [5, 6]), (DailyPayments, [10, 6])])
+def test_a_batch_that_was_stored_but_not_checkpointed_still_reaches_the_state(consumer, amounts, deliver, warehouse):
+    class StopsAfterStoring(consumer):
         def store(self, rows, batch):
             super().store(rows, batch)
             raise OSError(MESSAGE)
@@ -67,12 +73,12 @@ def test_a_batch_that_was_stored_but_not_checkpointed_still_reaches_the_state(de
     first, second = payment(1, at(0), 5), payment(1, at(1), 6)
     with pytest.raises(StreamingQueryException, match=MESSAGE):
         deliver(StopsAfterStoring(warehouse), first)
-    assert [row["amount"] for row in deliver(PaymentIntake(warehouse), first, second)] == [5, 6]
+    assert [row["amount"] for row in deliver(consumer(warehouse), first, second)] == amounts
 
 
 def test_a_checkpoint_that_is_behind_its_table_is_refused(spark, deliver, warehouse):
     totals = DailyPayments(warehouse)
-    totals.table.append(spark.range(1), batch=3)
+    totals.table.append(spark.range(1).toDF("day"), batch=3)
     with pytest.raises(StreamingQueryException, match="back at batch 0"):
         deliver(totals, payment(1, at(0), 5))
 
@@ -111,3 +117,86 @@ def test_credit_is_right_after_every_batch_while_the_calendar_grows_both_ways(de
         arrived.append(late)
         so_far = portfolio_of(raw_accounts=accounts, raw_payments=arrived)
         assert deliver(credit, late) == records(Expected(so_far.source)["stream_account_credit"])
+
+
+@pytest.fixture
+def folders_read(monkeypatch) -> list[str]:
+    """Collects the folders of every table read."""
+    opened, read = [], Table.read
+
+    def recording(table: Table, partitions=None):
+        opened.extend(table.folders(partitions))
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", recording)
+    return opened
+
+
+def parts_in(folders: list[str], table: Table) -> set[str]:
+    return {folder.rpartition("=")[2] for folder in folders if folder.startswith(f"{table.path}/")}
+
+
+def test_credit_reads_old_payments_only_from_the_day_of_a_late_one(deliver, portfolio_of, warehouse, folders_read):
+    accounts = [account(1, included_days=2, price=9000), account(2, rate=3)]
+    credit, arrived, parts = AccountCredit(warehouse, portfolio_of(raw_accounts=accounts).accounts), [], []
+    for batch in (
+        [payment(number, at(day), 170) for number in (1, 2) for day in range(0, 201, 20)],
+        [payment(1, at(200), -200), payment(2, at(203), 5), payment(1, at(205), 400)],
+        [payment(1, at(190), 500), payment(2, at(206), 1)],
+        [payment(1, at(185), 7), payment(1, at(190), -100)],
+    ):
+        arrived += batch
+        folders_read.clear()
+        so_far = portfolio_of(raw_accounts=accounts, raw_payments=arrived)
+        assert deliver(credit, *batch) == records(Expected(so_far.source)["stream_account_credit"])
+        parts.append(len(parts_in(folders_read, credit.finished)))
+    assert parts[:2] == [0, 0] and all(1 <= count <= 2 for count in parts[2:])
+
+
+def test_a_booking_reads_only_its_months_and_spreads_a_bulk_account(portfolio_of, warehouse, folders_read, monkeypatch):
+    def store(batch: int, **tables) -> None:
+        portfolio = portfolio_of(**tables)
+        consumer.store(consumer.prepare(portfolio.table("raw_payments"), portfolio.table("raw_write_offs")), batch)
+
+    consumer, hot, join = PaymentsAfterWriteOff(warehouse), [], alerts.salted_join
+    store(0, raw_payments=[payment(7, at(day), 1, payment_id=day) for day in range(600)])
+    store(1, raw_payments=[payment(7, at(600), 1)])
+    assert not parts_in(folders_read, consumer.table)
+
+    monkeypatch.setattr(alerts, "salted_join", lambda *arguments: hot.extend(arguments[3]) or join(*arguments))
+    store(2, raw_write_offs=[write_off(7, "DETACHED", at(110))])
+    assert (len(parts_in(folders_read, consumer.table)), hot) == (7, [7])
+    assert [row["payment_id"] for row in records(consumer.result())] == list(range(110, 290))
+
+
+def test_a_feed_resumes_under_another_split_and_follows_a_growing_source(spark, sample_data, warehouse, tmp_path):
+    log = Portfolio(spark, str(sample_data / "sf0.01")).table("raw_payments")
+    at_first = "year(received_at) < 2025 AND payment_id % 100 > 0"
+    log.where(at_first).repartition(16).write.parquet(f"{tmp_path}/raw_payments.parquet")
+    feed = Feed(spark, f"{warehouse.path}/feeds/idle/raw_payments", "raw_payments")
+
+    def run(splits: int, on_delivery=lambda: None) -> None:
+        query = SimpleNamespace(awaitTermination=on_delivery)
+        idle = SimpleNamespace(name="idle", warehouse=warehouse, start=lambda *_: query)
+        with default_settings(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+            replay(Portfolio(spark, str(tmp_path)), idle)
+
+    with pytest.raises(ZeroDivisionError):
+        run(8, on_delivery=lambda: 1 / 0)
+    run(4)
+    assert_same_rows(feed.delivered(), log.where(at_first))
+
+    log.where(f"NOT ({at_first})").write.mode("append").parquet(f"{tmp_path}/raw_payments.parquet")
+    run(8)
+    deliveries = feed.deliveries()
+    run(4)
+    assert feed.deliveries() == deliveries
+    assert_same_rows(feed.delivered(), log)
+
+
+def test_a_cash_close_that_is_not_ended_goes_on_when_the_source_grows(spark, portfolio_of, warehouse):
+    payments = [payment(1, at(day), 10) for day in (0, 5, 5.5, 12)]
+    close = jobs()["stream_daily_cash_close"]
+    assert close(spark, portfolio_of(raw_payments=payments[:2]).source, warehouse.path, end=False).count() == 1
+    grown = portfolio_of(raw_payments=payments).source
+    assert_same_rows(close(spark, grown, warehouse.path), Expected(grown)["stream_daily_cash_close"])
