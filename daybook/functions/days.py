@@ -4,6 +4,8 @@ A *day* is the count of days since 1970-01-01. Date arithmetic becomes integer a
 result depends on the time zone of the Spark session.
 """
 
+from datetime import date, timedelta
+
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -13,6 +15,10 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 BEGINNING_MICROS, END_MICROS = -(2**62), 2**62
 
 
+def date_of(day: int) -> date:
+    return date(1970, 1, 1) + timedelta(day)
+
+
 def utc_day(timestamp: str) -> str:
     """The day that holds an instant."""
     return f"floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})"

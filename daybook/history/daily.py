@@ -84,18 +84,19 @@ def full_history(timeline: Timeline) -> DataFrame:
 
 def _with_account_figures(timeline: Timeline) -> Timeline:
     """Work these out once per stretch. Fused with the expansion, Spark would repeat them for every day."""
-    stretches = timeline.stretches.select("*", *named(**_account_figures(timeline.calendar)))
+    stretches = timeline.stretches.select("*", *named(**account_figures(account_age(timeline.calendar))))
     return Timeline(compiled_apart(stretches), timeline.calendar)
 
 
-def _account_figures(calendar: Calendar) -> dict[str, str]:
+def account_figures(age: str) -> dict[str, str]:
+    """The published figures that are the same on all days of an account of the given age."""
     billed_term = ratio(rules.FINANCED_CENTS, "rate_cents")
-    billed_age = at_least_zero(f"{account_age(calendar)} * 100 - included_centidays")
+    billed_age = at_least_zero(f"({age}) * 100 - included_centidays")
     return {
         "unlock_price_excl_dp": money(rules.FINANCED_CENTS),
         "nominal_term": f"{billed_term} + included_centidays / 100D",
         "nominal_term_excl_dp": billed_term,
-        "account_age_in_days": account_age(calendar),
+        "account_age_in_days": age,
         "account_age_excl_dp_in_days": f"{billed_age} / 100D",
         **{f"cohort_{period}": rules.cohort(period) for period in ("month", "quarter", "year")},
     }

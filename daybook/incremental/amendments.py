@@ -7,17 +7,27 @@ from daybook.functions.days import BEGINNING_MICROS, END_MICROS
 from daybook.functions.numbers import money
 from daybook.operators.ordered import with_running_totals
 from daybook.sources.cleaning import ACCOUNTS, PUBLISHED_TERMS
-from daybook.storage.tables import Table
+from daybook.storage.parts import PartedTable, by_id
+from daybook.storage.tables import Warehouse
 
 # The first two columns rank an account's versions. The contract as signed has null in both.
 _VERSION = ("changed_at", "amendment_id", "is_deleted", *ACCOUNTS.values)
 
 
-def store_signed_accounts(table: Table, accounts: DataFrame) -> None:
-    table.replace(_as_signed(accounts))
+def account_table(warehouse: Warehouse) -> PartedTable:
+    return PartedTable(warehouse, "current_accounts", by_id("account_id"))
 
 
-def merge_amendments(table: Table, amendments: DataFrame) -> None:
+def merge_signed_accounts(table: PartedTable, accounts: DataFrame) -> None:
+    """Bring contracts in as signed. That is their lowest version, so no amendment or cancellation is undone."""
+    signed = _as_signed(accounts)
+    if table.exists():
+        amended = table.read().where("amendment_id IS NOT NULL")
+        signed = table.unseen(signed).join(amended, "account_id", "left_anti")
+    table.upsert(signed, ["account_id"])
+
+
+def merge_amendments(table: PartedTable, amendments: DataFrame) -> None:
     """Bring a batch of the change log into the account table, in any order and as often as it comes.
 
     A cancelled contract stays as a marked row, or an older change arriving late would revive it.
@@ -27,7 +37,7 @@ def merge_amendments(table: Table, amendments: DataFrame) -> None:
     table.upsert(latest.select("account_id", "latest.*"), ["account_id"])
 
 
-def current_accounts(table: Table) -> DataFrame:
+def current_accounts(table: PartedTable) -> DataFrame:
     return table.read().where("NOT is_deleted").select("account_id", *named(**PUBLISHED_TERMS), "amendment_id")
 
 

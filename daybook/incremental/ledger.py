@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.columns import listed, named
 from daybook.sources.cleaning import PUBLISHED_PAYMENT
+from daybook.storage.parts import PartedTable, by_id
 from daybook.storage.scratch import kept
-from daybook.storage.tables import Table
+from daybook.storage.tables import Warehouse
 
 # Versions of a payment are ranked by these columns in turn, with null lowest.
 VERSION_ORDER = ("received_at", "amount_cents", "paid_at", "account_id", "is_down_payment")
@@ -16,8 +17,12 @@ def latest_versions(payments: DataFrame) -> DataFrame:
     return _best(_as_versions(payments))
 
 
-def merge_payments(ledger: Table, payments: DataFrame) -> None:
-    """Bring a batch of typed deliveries into the ledger, writing only the payments it names.
+def ledger_table(warehouse: Warehouse) -> PartedTable:
+    return PartedTable(warehouse, "payment_ledger", by_id("payment_id"))
+
+
+def merge_payments(ledger: PartedTable, payments: DataFrame) -> None:
+    """Bring a batch of typed deliveries into the ledger, touching only its ranges of receipt numbers.
 
     A maximum and a minimum decide each row, so batches may come in any order, or twice.
     """

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import listed, named, quoted
+from daybook.functions.days import utc_day
 from daybook.history import rules, stretches, usage
 from daybook.history.calendar import Calendar
-from daybook.history.daily import published
+from daybook.history.daily import BASIC_COLUMNS, STATUS_COLUMNS, account_figures, full_history, published
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
 from daybook.operators.credit import spend
 from daybook.storage.tables import Warehouse
 
-# The columns that are settled once their day is over. An account's age, for one, never is.
-HISTORY_COLUMNS = (
+# An account's age grows every night on all of its rows, so it is worked out on reading. All else is stored.
+_AGES = ("account_age_in_days", "account_age_excl_dp_in_days")
+
+# What the nightly job reports of the days that it added.
+REPORTED_COLUMNS = (
     "account_id",
     "reporting_date",
     "reporting_date_status",
@@ -47,7 +51,7 @@ class NightlyHistory:
         """Store the history through the timeline's last day, unless that day is stored already."""
         last_day = timeline.calendar.last_day
         self.carry.replace(_carry_after(timeline), batch=last_day)
-        self.history.replace(published(timeline.rows().where("day IS NOT NULL"), *HISTORY_COLUMNS), batch=last_day)
+        self.history.replace(full_history(timeline).where("reporting_date IS NOT NULL").drop(*_AGES), batch=last_day)
 
     def add_day(self, day: int, accounts: DataFrame, daily: DataFrame, write_offs: DataFrame) -> None:
         """Add the next reporting day. Of the `daily` payments, only those reported on it are read."""
@@ -59,6 +63,16 @@ class NightlyHistory:
         self.carry.replace(_advance(day, accounts, self.carry.read(), daily, write_offs), batch=day)
         self.history.append(_history_rows(self.carry.read()), batch=day)
 
+    def read(self) -> DataFrame:
+        """The dated rows of the full history, with all of its columns."""
+        figures = account_figures(age=f"reporting_day + {self.history.last_batch()} - {utc_day('reporting_date')}")
+        ages = named(
+            included_centidays="bigint(rint(down_payment_days_included * 100))", **{
+                name: figures[name] for name in _AGES
+            }
+        )
+        return self.history.read().select("*", *ages).select(*BASIC_COLUMNS, *STATUS_COLUMNS)
+
 
 def _carry_after(timeline: Timeline) -> DataFrame:
     return timeline.days(spans.on(timeline.calendar.last_day)).select("account_id", *_CARRIED)
@@ -78,7 +92,7 @@ def _advance(day: int, accounts: DataFrame, carry: DataFrame, daily: DataFrame,
         .join(received, "account_id", "left")
         .transform(stretches.with_statuses, stretches.dated_bookings(write_offs), str(day))
         .select(
-            "account_id",
+            *accounts.columns,
             "statuses",
             *named(
                 day=f"{day}L",
@@ -87,7 +101,8 @@ def _advance(day: int, accounts: DataFrame, carry: DataFrame, daily: DataFrame,
                 instalment_cents="coalesce(received.instalment_cents, 0)",
                 paid_cents="coalesce(before.paid_cents, 0) + amount_cents",
                 repaid_cents="coalesce(before.repaid_cents, 0) + instalment_cents",
-                top_up_cents=f"greatest({rules.released('day', 'instalment_cents')}, 0)",
+                released_cents=rules.released("day", "instalment_cents"),
+                top_up_cents="greatest(released_cents, 0)",
                 credited_cents="coalesce(before.credited_cents, 0) + top_up_cents",
                 **spend(available="coalesce(before.credit_cents, 0) + top_up_cents"),
                 cut_off_day=f"IF({is_cut_off}, day, before.cut_off_day)",
@@ -106,4 +121,4 @@ def _history_rows(today: DataFrame) -> DataFrame:
             **rules.rating(usage.usage_rate("use_marks", through="mark")),
         ),
     )
-    return published(rows, *HISTORY_COLUMNS)
+    return published(rows, *BASIC_COLUMNS, *STATUS_COLUMNS, **account_figures(age="reporting_day")).drop(*_AGES)

@@ -8,7 +8,7 @@ import pytest
 from daybook.history.calendar import Calendar
 from daybook.history.timeline import Timeline, daily_payments_and_calendar
 from daybook.incremental import amendments, jobs, ledger
-from daybook.incremental.nightly import HISTORY_COLUMNS, NightlyHistory
+from daybook.incremental.nightly import NightlyHistory
 from daybook.incremental.restatement import ClosedHistory
 from daybook.sources.arrivals import arrival_windows
 from tests.expected import Expected, assert_same_rows, records
@@ -23,11 +23,11 @@ def test_arrival_windows_split_a_log_without_loss(awkward):
 
 
 def test_the_ledger_survives_reversed_repeated_and_stopped_batches(awkward, expected, warehouse, monkeypatch):
-    table = warehouse.table("ledger")
+    table = ledger.ledger_table(warehouse)
     early, late = (awkward.payments.where(window) for window in arrival_windows(awkward.payments, 2))
     ledger.merge_payments(table, late)
     before = records(table.read())
-    fail_write(monkeypatch, "ledger")
+    fail_write(monkeypatch, "payment_ledger")
     with pytest.raises(OSError, match=MESSAGE):
         ledger.merge_payments(table, early)
     assert records(table.read()) == before
@@ -37,8 +37,8 @@ def test_the_ledger_survives_reversed_repeated_and_stopped_batches(awkward, expe
 
 
 def test_older_amendments_arriving_late_change_nothing(awkward, expected, warehouse):
-    table = warehouse.table("accounts")
-    amendments.store_signed_accounts(table, awkward.accounts)
+    table = amendments.account_table(warehouse)
+    amendments.merge_signed_accounts(table, awkward.accounts)
     for batch in ("year(changed_at) > 2022", "year(changed_at) <= 2022", "amendment_id % 2 = 0"):
         amendments.merge_amendments(table, awkward.amendments.where(batch))
     assert_same_rows(amendments.current_accounts(table), expected["merge_account_amendments"])
@@ -76,8 +76,8 @@ def test_nights_continue_the_history_exactly_even_when_stopped_or_rerun(eventful
         run_night(calendar.days[-4])
     for day in [*calendar.days[-4:], calendar.last_day]:
         run_night(day)
-    rebuilt = Expected(portfolio.source)["accounts_history_advanced"].select(HISTORY_COLUMNS)
-    assert_same_rows(NightlyHistory(warehouse).history.read(), rebuilt)
+    rebuilt = Expected(portfolio.source)["accounts_history_advanced"]
+    assert_same_rows(NightlyHistory(warehouse).read(), rebuilt)
 
 
 def test_a_restated_history_equals_a_full_build_and_stays_so(awkward, expected, warehouse):
@@ -103,3 +103,40 @@ def test_a_repeated_backfill_changes_no_figure_and_no_earlier_file(spark, eventf
     assert written.items() <= files().items()
     rewritten = {path.parent.name.split()[0] for path in files().keys() - written}
     assert rewritten == {"reporting_date=2022-01-05", "reporting_date=2022-01-06"}
+
+
+def test_a_later_night_aggregates_only_its_own_payments(spark, portfolio_of, warehouse, monkeypatch):
+    def recording(payments):
+        aggregated.append(payments.count())
+        return daily_payments_and_calendar(payments)
+
+    aggregated, payments = [], [payment(1, at(day), 15) for day in range(5)]
+    monkeypatch.setattr(jobs, "daily_payments_and_calendar", recording)
+    for known in (payments[:4], payments, payments):
+        source = portfolio_of(raw_accounts=[account(1, included_days=1.5)], raw_payments=known).source
+        added = jobs.append_history_days(spark, source, warehouse.path)
+        assert_same_rows(added, Expected(source)["append_history_days"])
+    assert aggregated == [4, 1, 0]
+    assert_same_rows(NightlyHistory(warehouse).read(), Expected(source)["accounts_history_advanced"])
+
+
+def test_a_stopped_second_merge_undoes_no_amendment(spark, awkward, expected, warehouse, monkeypatch):
+    jobs.merge_account_amendments(spark, awkward.source, warehouse.path)
+    fail_write(monkeypatch, "current_accounts", attempt=2)
+    with pytest.raises(OSError, match=MESSAGE):
+        jobs.merge_account_amendments(spark, awkward.source, warehouse.path)
+    stored = amendments.current_accounts(amendments.account_table(warehouse))
+    assert_same_rows(stored, expected["merge_account_amendments"])
+
+
+def test_restating_after_a_stop_and_again_books_each_change_once(spark, awkward, expected, warehouse, monkeypatch):
+    fail_write(monkeypatch, "history", attempt=2)
+    with pytest.raises(OSError, match=MESSAGE):
+        jobs.restate_late_payments(spark, awkward.source, warehouse.path)
+    closed, stored = ClosedHistory(warehouse, Calendar.of_payments(awkward.payments).without_last(30)), []
+    for _ in range(2):
+        changes = jobs.restate_late_payments(spark, awkward.source, warehouse.path)
+        assert_same_rows(changes, expected["restate_late_payments"])
+        assert_same_rows(closed.audit.read().drop("edition"), expected["restate_late_payments"])
+        stored.append(closed.history.folders())
+    assert stored[0] == stored[1]
