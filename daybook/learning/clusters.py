@@ -1,5 +1,7 @@
 """Grouping accounts by how they used their device in the first year."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from daybook.functions.columns import double, listed, named, quoted
 from daybook.functions.roots import array_sum
 from daybook.history import rules
 from daybook.history.timeline import Timeline
+from daybook.learning.training import MAX_ITERATIONS, TOLERANCE
 from daybook.operators import spans
 from daybook.storage.scratch import kept, staged
 from daybook.storage.tables import Table
@@ -62,7 +65,8 @@ def _k_means(distinct: DataFrame, clusters: int, seed: int) -> list[Point]:
     if len(few) <= clusters:
         return [row.profile for row in few] or [[0.0] * MONTHS]
     points = distinct.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=1e-2).fit(points)
+    model = KMeans(k=clusters, weightCol="count", seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
+    logging.getLogger(__name__).info("k-means took %d iterations", model.summary.numIter)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
 from daybook.functions.days import SECONDS_PER_DAY
-from daybook.functions.numbers import clamp, ratio
+from daybook.functions.numbers import ratio
 from daybook.learning.terms import TERM_COLUMNS, TERM_INPUTS
 from daybook.learning.training import ModelSpec
 from daybook.risk.repossession import Repossession
@@ -25,7 +25,7 @@ RESALE_VALUE = ModelSpec(
     },
     categories=("unit_grade", "product_id", "category"),
     fallback=Repossession().value,
-    greatest=10.0,
+    is_at_most_one=False,
     penalty=0.005,
 )
 
@@ -42,6 +42,6 @@ def resale_examples(repossessions: DataFrame, accounts: DataFrame, products: Dat
             "cash_price_cents",
             *RESALE_VALUE.categories,
             *TERM_COLUMNS,
-            *named(years=clamp(years, 0, 10), label=ratio("resale_cents", "price_cents")),
+            *named(years=years, label=ratio("resale_cents", "price_cents")),
         )
     )

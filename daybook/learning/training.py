@@ -6,24 +6,25 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import double, named
-from daybook.functions.numbers import clamp, ratio
+from daybook.functions.numbers import at_least_zero, clamp, ratio
 from daybook.storage.scratch import staged
 from daybook.storage.tables import Warehouse
 
 # Every fifth account is held out, with all of its rows, so that no account is on both sides.
 IS_TEST = "account_id % 5 = 0"
 
-# Categories are hashed, so the model's size is fixed and an unseen value is no error.
-CATEGORY_SLOTS = 128
+# Inputs are built to be of order 1. They count nearly as they are up to this size, and by their logarithm beyond.
+LINEAR_RANGE = 4
 
-# Inputs are built to be of order 1. Anything far beyond is a faulty record and is pulled in.
-INPUT_LIMIT = 20
+# A fit has converged when no coefficient moves by more than the tolerance. One that does not is an error.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 200
 
 # One penalty applies to all coefficients. Scaling numbers up leaves it to shrink mainly rare categories.
 INPUT_SCALE = 10
@@ -41,7 +42,7 @@ class ModelSpec:
     numbers: Mapping[str, str]
     categories: Sequence[str]
     fallback: float
-    greatest: float = 1.0
+    is_at_most_one: bool = True
     penalty: float = 0.05
 
 
@@ -50,15 +51,16 @@ def fit_and_predict(examples: DataFrame, spec: ModelSpec, warehouse: Warehouse)
 
     The model is saved in the warehouse. The table `models/<name>` says where, and how well it does on the test rows.
     """
-    inputs = {f"input_{name}": _bounded(formula) for name, formula in spec.numbers.items()}
-    rows = staged(examples.select("*", *named(is_test=IS_TEST, **inputs)), spec.name)
-    model = _fit(rows.where("NOT is_test AND label IS NOT NULL"), spec, list(inputs))
+    inputs = {f"input_{name}": _scaled(formula) for name, formula in spec.numbers.items()}
+    kinds = {f"kind_{name}": f"coalesce('is ' || {name}, 'unknown')" for name in spec.categories}
+    rows = staged(examples.select("*", *named(is_test=IS_TEST, **inputs, **kinds)), spec.name)
+    model, iterations = _fit(rows.where("NOT is_test AND label IS NOT NULL"), spec, list(inputs), list(kinds))
     model_path = f"{warehouse.path}/models/{spec.name}/fitted/{uuid4().hex}"
     model.save(model_path)
-    predicted = model.transform(rows).select(
-        *examples.columns, "is_test", *named(prediction=clamp("prediction", 0, spec.greatest))
-    )
-    quality = holdout_quality(predicted, spec.is_classifier).withColumn("model_path", F.lit(model_path))
+    prediction = clamp("prediction", 0, 1) if spec.is_at_most_one else at_least_zero("prediction")
+    predicted = model.transform(rows).select(*examples.columns, "is_test", *named(prediction=prediction))
+    fit = {"iterations": F.lit(iterations), "model_path": F.lit(model_path)}
+    quality = holdout_quality(predicted, spec.is_classifier).withColumns(fit)
     report = warehouse.publish(f"models/{spec.name}", quality).first()
     logging.getLogger(__name__).info("%s: %s", spec.name, report.asDict())
     return predicted
@@ -99,22 +101,31 @@ def _area_under_roc(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, spec: ModelSpec, inputs: list[str]) -> PipelineModel:
-    """Where labels are missing or all alike there is nothing to learn, and the model is a constant."""
+def _fit(training: DataFrame, spec: ModelSpec, inputs: list[str], kinds: list[str]) -> tuple[PipelineModel, int]:
+    """The model and the iterations that it took. Where labels are missing or all alike, it is a constant.
+
+    Each category in the training rows has a coefficient of its own, and an unseen one has none. Spark's solver
+    fails beyond 4,096 coefficients.
+    """
     least, greatest = training.selectExpr("min(label)", "max(label)").collect()[0]
     if least == greatest:
         constant = double(spec.fallback if least is None else least)
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant} AS prediction FROM __THIS__")])
-    categories = list(spec.categories)
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant} AS prediction FROM __THIS__")]), 0
+    numbers, flags = [f"{kind}_number" for kind in kinds], [f"{kind}_flags" for kind in kinds]
+    family = "binomial" if spec.is_classifier else "gaussian"
     stages = [
-        FeatureHasher(inputCols=categories, categoricalCols=categories, numFeatures=CATEGORY_SLOTS, outputCol="slots"),
-        VectorAssembler(inputCols=[*inputs, "slots"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial" if spec.is_classifier else "gaussian", regParam=spec.penalty, maxIter=12, tol=1e-2
-        ),
+        StringIndexer(inputCols=kinds, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=[*inputs, *flags], outputCol="features"),
+        GeneralizedLinearRegression(family=family, regParam=spec.penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
     ]
-    return Pipeline(stages=stages).fit(training)
+    model = Pipeline(stages=stages).fit(training)
+    iterations = model.stages[-1].summary.numIterations
+    if iterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"{spec.name} has not converged in {iterations} iterations")
+    return model, iterations
 
 
-def _bounded(formula: str) -> str:
-    return f"{INPUT_SCALE} * greatest(least(coalesce(double({formula}), 0), {INPUT_LIMIT}), -{INPUT_LIMIT})"
+def _scaled(formula: str) -> str:
+    value = f"coalesce(double({formula}), 0)"
+    return f"{INPUT_SCALE * LINEAR_RANGE} * signum({value}) * asinh(abs({value}) / {LINEAR_RANGE})"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from daybook.learning import clusters, first_months, jobs, reactivation
+from daybook.learning.training import MAX_ITERATIONS, ModelSpec, fit_and_predict
 from tests.expected import as_table, assert_same_rows, records
 from tests.portfolios import account
 
@@ -41,6 +42,7 @@ def test_scores_rank_and_match_held_out_outcomes(job, model, least_area, spark,
 
     report = warehouse.table(f"models/{model}").read().first()
     assert (report.test_rows, report.area_under_roc) == (len(test), pytest.approx(area, abs=1e-3))
+    assert 1 < report.iterations < MAX_ITERATIONS
     assert PipelineModel.load(report.model_path).stages
 
 
@@ -73,6 +75,15 @@ def test_labels_of_test_accounts_teach_nothing(spark, portfolio_of):
     assert [row["predicted"] for row in records(jobs.resale_value_model(spark, source))] == [0.2, 0.2]
 
 
+def test_every_category_has_its_own_coefficient_and_nothing_is_clipped(spark, warehouse):
+    spec = ModelSpec("levels", False, {"size": "size"}, ["kind"], fallback=0, is_at_most_one=False, penalty=1e-6)
+    examples = spark.range(3000).selectExpr(
+        "id AS account_id", "id DIV 10 AS kind", "id % 2 AS size", "double(kind) AS label"
+    )
+    rows = fit_and_predict(examples, spec, warehouse).collect()
+    assert [row.prediction for row in rows] == pytest.approx([row.label for row in rows], abs=0.01)
+
+
 def assert_sound_clusters(rows: list[dict], count: int) -> None:
     members = [np.array([row["profile"] for row in rows if row["cluster_id"] == n]) for n in range(count)]
     assert all(map(len, members)) and sum(map(len, members)) == len(rows)
