@@ -6,12 +6,13 @@ WITH cut_offs AS (
         d.*,
         write_off_status,
         row_number() OVER (PARTITION BY d.account_id ORDER BY reporting_date, write_off_status NULLS FIRST) AS position,
-        coalesce(
-            write_off_status,
-            if(reporting_day <= included_days, 'ENABLED', NULL),
-            if(paid >= price, 'UNLOCKED', NULL),
-            ['DISABLED', 'ENABLED'][1 + (used > 0)::INT]
-        ) AS status,
+        CASE
+            WHEN write_off_status IS NOT NULL THEN write_off_status
+            WHEN reporting_day <= included_days THEN 'ENABLED'
+            WHEN paid >= price THEN 'UNLOCKED'
+            WHEN used > 0 THEN 'ENABLED'
+            WHEN used <= 0 THEN 'DISABLED'
+        END AS status,
         if(used = 0 AND (paid >= price) IS NOT TRUE, date_sub('day', cut_off_at, reporting_date), NULL) AS days_disabled,
         (repaid * 100::HUGEINT)::BIGINT / nullif((financed * 100::HUGEINT)::BIGINT, 0) + 0 AS perc_paid
     FROM cut_offs d
@@ -23,6 +24,6 @@ WITH cut_offs AS (
 )
 SELECT
     *,
-    'DCBA'[1 + (usage >= 0.6)::INT + (usage >= 0.9)::INT + (usage >= 0.95)::INT] AS segment,
+    CASE WHEN usage >= 0.95 THEN 'A' WHEN usage >= 0.9 THEN 'B' WHEN usage >= 0.6 THEN 'C' ELSE 'D' END AS segment,
     (status IS DISTINCT FROM 'UNLOCKED' AND (status IN ('DETACHED', 'WRITTEN_OFF') OR days_disabled >= 180)) IS TRUE AS in_default
 FROM rated

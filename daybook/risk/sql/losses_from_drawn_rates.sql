@@ -8,11 +8,11 @@ WITH risks AS (
 )
 SELECT
     account_id, reporting_date, reporting_day, days_disabled, perc_paid, account_segmentation,
-    life_chance AS repayment_prob_churn, life_loss AS repayment_loss, 0.12 * life_chance AS repayment_recoveries,
-    late_chance AS immediate_prob_churn, late_loss AS immediate_loss, 0.12 * late_chance AS immediate_recoveries,
-    late_loss - least(late_loss, immediate_recoveries) AS immediate_ecl,
-    life_loss - least(life_loss, repayment_recoveries) AS repayment_ecl,
+    life_chance AS repayment_prob_churn, life_loss AS repayment_loss, life_chance * 0.6 * 0.2 AS repayment_recoveries,
+    late_chance AS immediate_prob_churn, late_loss AS immediate_loss, late_chance * 0.6 * 0.2 AS immediate_recoveries,
+    if(late_loss < immediate_recoveries, 0, late_loss - immediate_recoveries) AS immediate_ecl,
+    if(life_loss < repayment_recoveries, 0, life_loss - repayment_recoveries) AS repayment_ecl,
     late_loss + (1 - late_chance) * life_loss AS total_loss,
-    1 - (1 - late_chance) * (1 - life_chance) AS total_pchurn,
+    late_chance + (1 - late_chance) * life_chance AS total_pchurn,
     immediate_ecl + (1 - late_chance) * repayment_ecl AS total_ecl
 FROM risks
