@@ -1,9 +1,10 @@
--- The cut-offs of accounts without a booked status, in a `date_spine` given with days beyond the last payment.
+-- The devices that work on one day and not on the next, in a `date_spine` given with days beyond the last payment.
 SELECT
-    account_id, branch_id, cut_off_today AS cut_off_date,
-    date_sub('day', (SELECT max(reporting_date) FROM typed_payments), cut_off_today) AS days_left,
-    rate::DOUBLE AS daily_rate, (price - paid)::DOUBLE AS outstanding
-FROM history_rows
-WHERE cut_off_today > (SELECT max(reporting_date) FROM typed_payments)
-GROUP BY account_id, branch_id, cut_off_today, rate, price, paid
-HAVING count(write_off_status) = 0
+    today.account_id, today.branch_id, today.reporting_date AS cut_off_date,
+    date_sub('day', (SELECT max(reporting_date) FROM typed_payments), today.reporting_date) AS days_left,
+    daily_rate, today.owed::DOUBLE AS outstanding
+FROM state_days today
+JOIN state_days eve ON eve.account_id = today.account_id AND eve.reporting_date + INTERVAL 1 DAY = today.reporting_date
+JOIN cleaned_accounts terms ON terms.account_id = today.account_id
+WHERE eve.state = 'CURRENT' AND today.state LIKE 'LATE%'
+    AND today.reporting_date > (SELECT max(reporting_date) FROM typed_payments)

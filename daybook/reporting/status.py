@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.columns import named
+from daybook.functions.columns import named, quoted
 from daybook.functions.days import midnight, period_start
 from daybook.functions.numbers import money, total_money
 from daybook.history.calendar import Calendar
-from daybook.history.states import state_spans, states_on
+from daybook.history.states import LATE_STATES, state_spans, states_on
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
 from daybook.operators.credit import credit_on_day
@@ -82,12 +82,14 @@ def coming_cut_offs(
 ) -> DataFrame:
     """The accounts that will be cut off in the days after the calendar unless they pay again.
 
-    The history is simply continued over those days. Accounts with a booked status are left alone.
+    The history is simply continued over those days, so it makes no difference whether credit or the down
+    payment's days run out. Accounts that are paid off or have a booked status are left alone.
     """
     future = Timeline.build(accounts, daily, Calendar(calendar.first_day, calendar.last_day + days_ahead), write_offs)
     return (
-        states_on(future, spans.between(calendar.last_day + 1, "to_day"))
-        .where("day = cut_off_day AND state = 'LATE_0'")
+        states_on(future, spans.between(calendar.last_day, "to_day"))
+        .select("*", *named(previous_state="lag(state) OVER (PARTITION BY account_id ORDER BY day)"))
+        .where(f"previous_state = 'CURRENT' AND state IN ({quoted(LATE_STATES)})")
         .select(
             "account_id",
             "branch_id",
