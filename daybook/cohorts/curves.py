@@ -26,9 +26,9 @@ def with_cohort(days: DataFrame, timeline: Timeline) -> DataFrame:
     return days.select("*", *named(cohort_month=rules.cohort(), age=account_age(timeline.calendar)))
 
 
-def age_points(timeline: Timeline) -> DataFrame:
-    """Every account on its reporting days 1, 31, 61 and so on."""
-    return with_cohort(timeline.days(spans.every(DAYS_PER_POINT, "day_one")), timeline)
+def age_points(timeline: Timeline, days_per_point: int = DAYS_PER_POINT) -> DataFrame:
+    """Every account on its reporting days 1, 31, 61 and so on, or at another spacing."""
+    return with_cohort(timeline.days(spans.every(days_per_point, "day_one")), timeline)
 
 
 def per_point(points: DataFrame, cohort: Sequence[str], **measures: str) -> DataFrame:

@@ -7,17 +7,22 @@ from daybook.history.timeline import Timeline
 from daybook.sources.portfolio import Portfolio, with_category, with_market
 from daybook.storage.scratch import staged
 from daybook.storage.tables import Warehouse
+from daybook.tuning import Tuning
 
 
-def cohorts_beginner(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def cohorts_beginner(
+    spark: SparkSession, source: str, target: str | None = None, tuning: Tuning = Tuning()
+) -> DataFrame:
     """Store the share of its price that each monthly cohort has paid, every 30 days of age."""
-    return Warehouse(spark, target).publish("cohorts_beginner", curves.curves_by_age(_points(Portfolio(spark, source))))
+    return Warehouse(spark, target).publish("cohorts_beginner", _curves(Portfolio(spark, source), tuning))
 
 
-def cohorts_advanced(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def cohorts_advanced(
+    spark: SparkSession, source: str, target: str | None = None, tuning: Tuning = Tuning()
+) -> DataFrame:
     """Store the share of the financed amount that each monthly cohort has used, every 5% of the term."""
     timeline = Timeline.of_payments(Portfolio(spark, source))
-    return Warehouse(spark, target).publish("cohorts_advanced", curves.curves_by_term(timeline))
+    return Warehouse(spark, target).publish("cohorts_advanced", curves.curves_by_term(timeline, *tuning.term_grid))
 
 
 def cohort_curves_by_grain(spark: SparkSession, source: str) -> DataFrame:
@@ -26,14 +31,15 @@ def cohort_curves_by_grain(spark: SparkSession, source: str) -> DataFrame:
     return curves.curves_by_grain(with_market(_points(portfolio), portfolio.branches), by=["market"])
 
 
-def cohort_reference_curve(spark: SparkSession, source: str) -> DataFrame:
+def cohort_reference_curve(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """The benchmark behind the projection: the mean progress of the six latest cohorts at each age."""
-    return projection.benchmark_curve(curves.curves_by_age(_points(Portfolio(spark, source))))
+    by_age = _curves(Portfolio(spark, source), tuning)
+    return projection.benchmark_curve(by_age, (), tuning.benchmark_cohorts, tuning.days_per_point)
 
 
-def cohort_projection_model(spark: SparkSession, source: str) -> DataFrame:
+def cohort_projection_model(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Every monthly cohort's curve, extended with the benchmark to the age of the oldest cohort."""
-    return _projection(Portfolio(spark, source))
+    return _projection(Portfolio(spark, source), tuning)
 
 
 def cohort_projection_by_category(spark: SparkSession, source: str) -> DataFrame:
@@ -83,5 +89,10 @@ def _points(portfolio: Portfolio) -> DataFrame:
     return curves.age_points(Timeline.of_payments(portfolio))
 
 
-def _projection(portfolio: Portfolio) -> DataFrame:
-    return projection.project(staged(curves.curves_by_age(_points(portfolio)), "curves"))
+def _curves(portfolio: Portfolio, tuning: Tuning) -> DataFrame:
+    return curves.curves_by_age(curves.age_points(Timeline.of_payments(portfolio), tuning.days_per_point))
+
+
+def _projection(portfolio: Portfolio, tuning: Tuning = Tuning()) -> DataFrame:
+    by_age = staged(_curves(portfolio, tuning), "curves")
+    return projection.project(by_age, (), tuning.benchmark_cohorts, tuning.days_per_point)

@@ -25,11 +25,13 @@ INCREMENT = f"{PROJECTED}_incr"
 INCREMENT_SCALED = f"{INCREMENT}_with_scale_factor"
 
 
-def benchmark_curve(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_COHORTS) -> DataFrame:
+def benchmark_curve(
+    curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_COHORTS, days_per_point: int = DAYS_PER_POINT
+) -> DataFrame:
     """Per month of age, how far the latest cohorts had come before it and what they added in it."""
     latest_first = f"PARTITION BY {listed([*by, 'reporting_month'])} ORDER BY cohort_month DESC"
     return (
-        _monthly_steps(curves, by)
+        _monthly_steps(curves, by, days_per_point)
         .select("*", *named(recency=f"row_number() OVER ({latest_first})"))
         .where(f"recency <= {cohorts}")
         .groupBy(*by, "reporting_month")
@@ -45,7 +47,9 @@ def benchmark_curve(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BE
     )
 
 
-def project(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_COHORTS) -> DataFrame:
+def project(
+    curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_COHORTS, days_per_point: int = DAYS_PER_POINT
+) -> DataFrame:
     """Every cohort at every age that any cohort has reached, with gaps filled from the benchmark.
 
     The scaled variant stretches the benchmark by how the cohort has done against it so far: its best
@@ -53,7 +57,7 @@ def project(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_
     """
     cohort, month = [*by, "cohort_month"], [*by, "reporting_month"]
     grid = (
-        _monthly_steps(curves, by)
+        _monthly_steps(curves, by, days_per_point)
         .groupBy(*by)
         .agg(*named(cohorts="collect_set(cohort_month)", months="collect_set(reporting_month)"))
         .select(*by, "months", *named(cohort_month="explode(cohorts)"))
@@ -74,8 +78,8 @@ def project(curves: DataFrame, by: Sequence[str] = (), cohorts: int = BENCHMARK_
         for name, increment in ((PROJECTED, INCREMENT), (PROJECTED_SCALED, INCREMENT_SCALED))
     }
     return (
-        grid.join(_monthly_steps(curves, by), [*cohort, "reporting_month"], "left")
-        .join(benchmark_curve(curves, by, cohorts), month)
+        grid.join(_monthly_steps(curves, by, days_per_point), [*cohort, "reporting_month"], "left")
+        .join(benchmark_curve(curves, by, cohorts, days_per_point), month)
         .select(*cohort, "reporting_month", "amount_paid_percent", "amount_paid_percent_incr", *gaps)
         .select("*", *named(scale_factor=scale))
         .select("*", *named(**increments))
@@ -138,7 +142,7 @@ def backtest(points: DataFrame, holdout_days: Sequence[int] = HOLDOUT_DAYS) -> D
     )
 
 
-def _monthly_steps(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+def _monthly_steps(curves: DataFrame, by: Sequence[str], days_per_point: int = DAYS_PER_POINT) -> DataFrame:
     """Curve points by month of age, with the gain on the point before; a cohort starts from nothing."""
     before = f"lag(amount_paid_percent) OVER (PARTITION BY {listed([*by, 'cohort_month'])} ORDER BY reporting_day)"
     return curves.select(
@@ -146,7 +150,7 @@ def _monthly_steps(curves: DataFrame, by: Sequence[str]) -> DataFrame:
         "cohort_month",
         "amount_paid_percent",
         *named(
-            reporting_month=f"double(reporting_day DIV {DAYS_PER_POINT})",
+            reporting_month=f"double(reporting_day DIV {days_per_point})",
             amount_paid_percent_incr=f"amount_paid_percent - IF(reporting_day > 1, {before}, 0)",
         ),
     )

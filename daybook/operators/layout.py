@@ -1,6 +1,11 @@
 """Laying rows out over tasks."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybook.functions.columns import double, listed
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -12,6 +17,24 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def spread_in_ranges(rows: DataFrame, key: str, keys: DataFrame, per_range: int, then_by: str) -> DataFrame:
+    """Shuffle so that each task gets one range of a whole-number key, for some values of the number `then_by`.
+
+    The ranges hold about `per_range` rows of `keys` each. `repartitionByRange` would compute `rows` twice for them.
+    """
+    ranges, number = max(1, ceil(keys.count() / per_range)), "0"
+    if ranges > 1:
+        shares = listed(double(step / ranges) for step in range(1, ranges))
+        (bounds,) = keys.selectExpr(f"approx_percentile({key}, array({shares}), {100 * ranges})").first()
+        passed = f"get(array({listed(f'{bound}L' for bound in bounds)}), found + step - 1) < {key}"
+        steps = listed(2**power for power in reversed(range(len(bounds).bit_length())))
+        number = f"aggregate(array({steps}), 0, (found, step) -> IF({passed}, found + step, found))"
+    tasks = ceil(shuffle_partitions(rows) / ranges)
+    return rows.repartitionById(
+        ranges * tasks, F.expr(f"int({number} * {tasks} + pmod(coalesce({then_by}, 0), {tasks}))")
+    )
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -11,12 +11,9 @@ from daybook.sources.schemas import LOSS_STATUSES
 # An account defaults when a loss is booked on it, or after this many days cut off.
 DEFAULT_DAYS = 180
 
-_LONG_CUT_OFF = f"(days_disabled >= {DEFAULT_DAYS}) IS TRUE"
-
-# The rule for one history row, and for a day as a whole, which is in default if any of its rows is.
-ROW_IN_DEFAULT = f"""((reporting_date_status IN ({quoted(LOSS_STATUSES)})) IS TRUE
-    OR ({_LONG_CUT_OFF} AND NOT reporting_date_status <=> 'UNLOCKED'))"""
-IN_DEFAULT = f"({rules.booked(*LOSS_STATUSES)} OR ({_LONG_CUT_OFF} AND NOT statuses <=> array('UNLOCKED')))"
+# The rule for a day as a whole, which is in default if any of its rows is.
+IN_DEFAULT = f"""({rules.booked(*LOSS_STATUSES)}
+    OR ((days_disabled >= {DEFAULT_DAYS}) IS TRUE AND NOT statuses <=> array('UNLOCKED')))"""
 
 PUBLISHED_OUTCOME = {
     "account_id": "account_id",
@@ -26,6 +23,12 @@ PUBLISHED_OUTCOME = {
 }
 
 
+def row_in_default(default_days: int = DEFAULT_DAYS) -> str:
+    """The rule for one history row."""
+    return f"""((reporting_date_status IN ({quoted(LOSS_STATUSES)})) IS TRUE
+        OR ((days_disabled >= {default_days}) IS TRUE AND NOT reporting_date_status <=> 'UNLOCKED'))"""
+
+
 def per_status(days: DataFrame) -> DataFrame:
     """Repeat each day once per write-off status in force, as the history does."""
     return days.select("*", *named(write_off_status="explode(statuses)")).select(
@@ -33,10 +36,11 @@ def per_status(days: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(timeline: Timeline) -> DataFrame:
+def outcomes(timeline: Timeline, default_days: int = DEFAULT_DAYS) -> DataFrame:
     """The history rows of the last day, with `has_defaulted` as 1 or 0."""
+    has_defaulted = named(has_defaulted=f"bigint({row_in_default(default_days)})")
     return per_status(timeline.days(spans.on(timeline.calendar.last_day))).select(
-        "account_id", "registered_at", "first_day", "perc_paid", *named(has_defaulted=f"bigint({ROW_IN_DEFAULT})")
+        "account_id", "registered_at", "first_day", "perc_paid", *has_defaulted
     )
 
 

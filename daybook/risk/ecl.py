@@ -15,18 +15,22 @@ from daybook.functions.days import midnight
 from daybook.functions.numbers import at_least_zero, money, stable_sum
 from daybook.history import rules
 from daybook.history.timeline import Timeline
-from daybook.operators.layout import compiled_apart
+from daybook.operators.layout import compiled_apart, spread_in_ranges
 from daybook.operators.spans import Pick, every_day
 from daybook.risk import defaults, lateness, lifetime, segments
 from daybook.risk.repossession import Repossession
 from daybook.risk.segments import AT_REGISTRATION, CHUNKS, chunk_of, chunk_start
 from daybook.storage.scratch import staged
+from daybook.tuning import Tuning
 
 # The days cut off from which an account is in impairment stage 2 and stage 3.
 STAGE_2_DAYS = 30
 STAGE_3_DAYS = 180
 
-PARTITION_BY = ("reporting_date",)
+PARTITION_BY = "reporting_date"
+
+# A stored day is cut into files of consecutive accounts, about so many each.
+ACCOUNTS_PER_FILE = 4_000_000
 
 PREDICTION_COLUMNS = (
     "account_id",
@@ -123,14 +127,16 @@ class LossModel:
         )
 
     @classmethod
-    def standard(cls, timeline: Timeline) -> "LossModel":
+    def standard(cls, timeline: Timeline, tuning: Tuning = Tuning()) -> "LossModel":
         """Fit with drawn outcomes for censored accounts, and lifetime risk summed over all thresholds."""
-        return cls.from_rates(fit_rates(timeline, drawn=True), fit_lateness(timeline), own_threshold_only=False)
+        rates = fit_rates(timeline, drawn=True, tuning=tuning)
+        return cls.from_rates(rates, fit_lateness(timeline, tuning), own_threshold_only=False)
 
     @classmethod
-    def bookable(cls, timeline: Timeline) -> "LossModel":
+    def bookable(cls, timeline: Timeline, tuning: Tuning = Tuning()) -> "LossModel":
         """Fit without draws and with lifetime risk counted once, as audited figures need."""
-        return cls.from_rates(fit_rates(timeline, drawn=False), fit_lateness(timeline), own_threshold_only=True)
+        rates = fit_rates(timeline, drawn=False, tuning=tuning)
+        return cls.from_rates(rates, fit_lateness(timeline, tuning), own_threshold_only=True)
 
     def staged(self) -> "LossModel":
         """The same model fitted once, for a job that scores several times."""
@@ -156,31 +162,32 @@ class LossModel:
         )
 
 
-def fit_inputs(timeline: Timeline) -> DataFrame:
+def fit_inputs(timeline: Timeline, tuning: Tuning = Tuning()) -> DataFrame:
     """The rows on which lifetime default rates are estimated."""
-    outcomes = defaults.outcomes(timeline)
-    samples = lifetime.sample_dates(outcomes, timeline.calendar)
+    outcomes = staged(defaults.outcomes(timeline, tuning.default_days), "outcomes")
+    samples = lifetime.sample_dates(outcomes, timeline.calendar, tuning.max_censored_percent)
     return lifetime.model_inputs(outcomes, segments.threshold_segments(timeline), samples)
 
 
-def fit_rates(timeline: Timeline, drawn: bool) -> DataFrame:
-    return lifetime.default_rates(fit_inputs(timeline), drawn)
+def fit_rates(timeline: Timeline, drawn: bool, tuning: Tuning = Tuning()) -> DataFrame:
+    return lifetime.default_rates(fit_inputs(timeline, tuning), drawn, tuning.censored_default_chance)
 
 
-def fit_lateness(timeline: Timeline) -> DataFrame:
-    spells = lateness.with_events(lateness.spell_ends(timeline))
-    return lateness.default_probabilities(lateness.survival_curves(spells))
+def fit_lateness(timeline: Timeline, tuning: Tuning = Tuning()) -> DataFrame:
+    spells = lateness.with_events(staged(lateness.spell_ends(timeline), "spells"))
+    return lateness.default_probabilities(lateness.survival_curves(spells), tuning.horizon_days)
 
 
 def scored_by_day(
-    model: LossModel, active: DataFrame, columns: tuple[str, ...], repossession: Repossession
+    model: LossModel, timeline: Timeline, columns: tuple[str, ...], repossession: Repossession, pick: Pick = every_day
 ) -> DataFrame:
-    """Scored rows, ready to be stored by day and clustered by account.
+    """Scored rows, ready to be stored by day in files whose ranges of accounts do not overlap.
 
-    Rows are shuffled before scoring widens them, and rebalancing splits a day too large for one task.
+    Rows are shuffled before scoring widens them. The ranges come from the accounts, so days are expanded once.
     """
-    scored = model.score(active.hint("rebalance", "day"), repossession)
-    return scored.select(*columns).sortWithinPartitions(*PARTITION_BY, "account_id")
+    accounts = timeline.stretches.where("start_day = first_day")
+    active = spread_in_ranges(exposures(timeline, pick), "account_id", accounts, ACCOUNTS_PER_FILE, "day")
+    return model.score(active, repossession).select(*columns).sortWithinPartitions(PARTITION_BY, "account_id")
 
 
 def _under_scenarios(rows: DataFrame, scenarios: tuple[Repossession, ...]) -> DataFrame:

@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.history.states import states_on
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
-from daybook.risk import defaults, ecl, lateness, lifetime, provisions, segments
+from daybook.risk import capital, defaults, ecl, lateness, lifetime, provisions, segments
 from daybook.risk.repossession import Repossession, observed_repossession
 from daybook.sources.portfolio import Portfolio, with_category, with_market
 from daybook.storage.scratch import staged
 from daybook.storage.tables import Warehouse
+from daybook.tuning import Tuning
 
 BACKTEST_DAYS = 360
 
 
-def history_defaults(spark: SparkSession, source: str) -> DataFrame:
+def history_defaults(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Which accounts are in default on the last reporting day, and the share they had repaid."""
-    return defaults.published_outcomes(defaults.outcomes(_timeline(spark, source)))
+    return defaults.published_outcomes(defaults.outcomes(_timeline(spark, source), tuning.default_days))
 
 
 def history_segmentations(spark: SparkSession, source: str) -> DataFrame:
@@ -29,32 +30,35 @@ def segment_migration(spark: SparkSession, source: str) -> DataFrame:
     return segments.migration(_timeline(spark, source))
 
 
-def censoring_curve(spark: SparkSession, source: str) -> DataFrame:
+def censoring_curve(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """How the share of accounts with an unknown outcome grows with the registration cut-off."""
     timeline = _timeline(spark, source)
-    return lifetime.censoring_curve(defaults.outcomes(timeline), timeline.calendar)
+    return lifetime.censoring_curve(defaults.outcomes(timeline, tuning.default_days), timeline.calendar)
 
 
-def prepare_date_samples(spark: SparkSession, source: str) -> DataFrame:
+def prepare_date_samples(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Per tenth of repayment, the latest registration cut-off with at most 5% unknown outcomes."""
     timeline = _timeline(spark, source)
-    return lifetime.sample_dates(defaults.outcomes(timeline), timeline.calendar)
+    outcomes = defaults.outcomes(timeline, tuning.default_days)
+    return lifetime.sample_dates(outcomes, timeline.calendar, tuning.max_censored_percent)
 
 
-def prepare_model_inputs(spark: SparkSession, source: str) -> DataFrame:
+def prepare_model_inputs(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """The rows on which the lifetime default model is estimated, each with a repeatable draw."""
-    return lifetime.published_inputs(ecl.fit_inputs(_timeline(spark, source).staged()))
+    return lifetime.published_inputs(ecl.fit_inputs(_timeline(spark, source).staged(), tuning))
 
 
-def prepare_model_outputs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def prepare_model_outputs(
+    spark: SparkSession, source: str, target: str | None = None, tuning: Tuning = Tuning()
+) -> DataFrame:
     """Store lifetime default and loss rates, with drawn outcomes for unfinished accounts."""
-    rates = ecl.fit_rates(_timeline(spark, source).staged(), drawn=True)
+    rates = ecl.fit_rates(_timeline(spark, source).staged(), drawn=True, tuning=tuning)
     return Warehouse(spark, target).publish("prepare_model_outputs", rates)
 
 
-def expected_default_rates(spark: SparkSession, source: str) -> DataFrame:
+def expected_default_rates(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Lifetime default and loss rates free of noise: unfinished accounts count by their probability."""
-    return ecl.fit_rates(_timeline(spark, source).staged(), drawn=False)
+    return ecl.fit_rates(_timeline(spark, source).staged(), drawn=False, tuning=tuning)
 
 
 def history_disablements(spark: SparkSession, source: str) -> DataFrame:
@@ -67,9 +71,9 @@ def probability_calculation_survival(spark: SparkSession, source: str) -> DataFr
     return lateness.survival_curves(_spells(spark, source)).orderBy(*lateness.CURVE_ORDER)
 
 
-def probability_of_defaulting(spark: SparkSession, source: str) -> DataFrame:
+def probability_of_defaulting(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """The probability that an account cut off for some days is still cut off at 270 days."""
-    return lateness.default_probabilities(lateness.survival_curves(_spells(spark, source)))
+    return ecl.fit_lateness(_timeline(spark, source), tuning)
 
 
 def reactivation_curve_fit(spark: SparkSession, source: str) -> DataFrame:
@@ -95,55 +99,67 @@ def repossession_valuation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predict_ecls(
-    spark: SparkSession, source: str, target: str | None = None, repossession: Repossession = Repossession()
+    spark: SparkSession, source: str, target: str | None = None, repossession: Repossession = Repossession(
+        
+    ), tuning: Tuning = Tuning()
 ) -> DataFrame:
     """Store the expected loss of every active account on every day, by day and clustered by account."""
     timeline = _timeline(spark, source).staged()
-    model = ecl.LossModel.standard(timeline)
-    rows = ecl.scored_by_day(model, ecl.exposures(timeline), ecl.PREDICTION_COLUMNS, repossession)
+    model = ecl.LossModel.standard(timeline, tuning)
+    rows = ecl.scored_by_day(model, timeline, ecl.PREDICTION_COLUMNS, repossession)
     return Warehouse(spark, target).table("predict_ecls").replace(rows, partition_by=ecl.PARTITION_BY).read()
 
 
 def ecl_by_current_threshold(
-    spark: SparkSession, source: str, repossession: Repossession = Repossession()
+    spark: SparkSession, source: str, repossession: Repossession = Repossession(), tuning: Tuning = Tuning()
 ) -> DataFrame:
     """The bookable daily loss per account in money: no draws, and lifetime risk counted once."""
-    return _booked(_timeline(spark, source).staged(), spans.every_day, repossession).select(*ecl.BOOKING_COLUMNS)
+    timeline = _timeline(spark, source).staged()
+    return _booked(timeline, spans.every_day, tuning, repossession).select(*ecl.BOOKING_COLUMNS)
 
 
-def monthly_provisions(spark: SparkSession, source: str) -> DataFrame:
+def monthly_provisions(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """The loss allowance to book at each monthly close, by market and impairment stage."""
     portfolio = Portfolio(spark, source)
-    scored = _booked(Timeline.of(portfolio).staged(), spans.month_starts)
+    scored = _booked(Timeline.of(portfolio).staged(), spans.month_starts, tuning)
     return provisions.allowance(with_market(scored, portfolio.branches), by=["market", "stage"])
 
 
-def provision_movements(spark: SparkSession, source: str) -> DataFrame:
+def provision_movements(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """Each month's change in the allowance, split into new accounts, exits and moves between stages."""
     timeline = _timeline(spark, source).staged()
-    return provisions.movements(_booked(timeline, spans.month_starts), states_on(timeline, spans.month_starts))
+    return provisions.movements(_booked(timeline, spans.month_starts, tuning), states_on(timeline, spans.month_starts))
 
 
-def provision_sensitivity(spark: SparkSession, source: str) -> DataFrame:
+def provision_sensitivity(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """The allowance at each monthly close under nine pairs of repossession assumptions."""
     timeline = _timeline(spark, source).staged()
-    return provisions.sensitivity(_booked(timeline, spans.month_starts, *provisions.STRESS_SCENARIOS))
+    return provisions.sensitivity(_booked(timeline, spans.month_starts, tuning, *provisions.STRESS_SCENARIOS))
 
 
-def collections_worklist(spark: SparkSession, source: str) -> DataFrame:
+def collections_worklist(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """For each branch, the 20 late accounts with the most money at stake today."""
-    return provisions.worklist(_booked_today(_timeline(spark, source).staged()))
+    return provisions.worklist(_booked_today(_timeline(spark, source).staged(), tuning))
 
 
-def provision_audit_sample(spark: SparkSession, source: str) -> DataFrame:
+def provision_audit_sample(spark: SparkSession, source: str, tuning: Tuning = Tuning()) -> DataFrame:
     """A repeatable stratified sample of today's provisions, with weights that scale it to the portfolio."""
-    return provisions.audit_sample(_booked_today(_timeline(spark, source).staged()))
+    return provisions.audit_sample(_booked_today(_timeline(spark, source).staged(), tuning))
+
+
+def portfolio_loss_distribution(
+    spark: SparkSession, source: str, correlation: float = capital.CORRELATION, tuning: Tuning = Tuning()
+) -> DataFrame:
+    """Quantiles of today's total loss when accounts default together, by market and overall, for sizing capital."""
+    portfolio = Portfolio(spark, source)
+    scored = _booked_today(Timeline.of(portfolio).staged(), tuning)
+    return capital.loss_quantiles(with_market(scored, portfolio.branches), correlation)
 
 
 def default_model_backtest(spark: SparkSession, source: str, holdout_days: int = BACKTEST_DAYS) -> DataFrame:
     """The loss model fitted as of 360 days ago, against the defaults seen since."""
     timeline = _timeline(spark, source).staged()
-    scored = _booked_today(timeline.without_last(holdout_days))
+    scored = _booked_today(timeline.without_last(holdout_days), Tuning())
     return provisions.calibration(defaults.with_default_flag(scored, timeline))
 
 
@@ -155,9 +171,9 @@ def _spells(spark: SparkSession, source: str) -> DataFrame:
     return lateness.with_events(staged(lateness.spell_ends(_timeline(spark, source)), "spells"))
 
 
-def _booked(timeline: Timeline, pick: spans.Pick, *scenarios: Repossession) -> DataFrame:
-    return ecl.LossModel.bookable(timeline).score(ecl.exposures(timeline, pick), *scenarios)
+def _booked(timeline: Timeline, pick: spans.Pick, tuning: Tuning, *scenarios: Repossession) -> DataFrame:
+    return ecl.LossModel.bookable(timeline, tuning).score(ecl.exposures(timeline, pick), *scenarios)
 
 
-def _booked_today(timeline: Timeline) -> DataFrame:
-    return _booked(timeline, spans.on(timeline.calendar.last_day))
+def _booked_today(timeline: Timeline, tuning: Tuning) -> DataFrame:
+    return _booked(timeline, spans.on(timeline.calendar.last_day), tuning)

@@ -7,7 +7,7 @@ from daybook.functions.numbers import clamp, ratio
 from daybook.history import rules
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
-from daybook.risk.defaults import ROW_IN_DEFAULT
+from daybook.risk.defaults import row_in_default
 
 # Repayment is cut into ten equal chunks. A threshold is the start of a chunk, numbered from 0.
 CHUNKS = 10
@@ -79,7 +79,7 @@ def _journeys(timeline: Timeline) -> DataFrame:
         .agg(
             *named(
                 day_one_rows="count_if(reporting_day = 1)",
-                has_defaulted=f"bool_or(day = {last_day} AND {ROW_IN_DEFAULT})",
+                has_defaulted=f"bool_or(day = {last_day} AND {row_in_default()})",
                 **usage_rates,
             )
         )

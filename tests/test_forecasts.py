@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from daybook.cohorts import projection
 from daybook.cohorts.jobs import cohort_repayment_intervals
 from daybook.history.states import FINAL_STATES, STATES
 from daybook.reporting import jobs
+from daybook.risk import capital
 from tests.expected import Expected, as_table, assert_same_rows, records
-from tests.portfolios import account, at, payment
+from tests.portfolios import account, at, payment, write_off
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +115,40 @@ def test_upcoming_cut_offs_are_those_of_a_week_without_payments(spark, sample_da
     assert_same_rows(jobs.upcoming_cut_offs(spark, source), cut_offs)
 
 
+def test_devices_that_stop_when_their_included_days_end_are_listed(spark, portfolio_of):
+    source = portfolio_of(
+        raw_accounts=[account(1, included_days=3.5), account(2, included_days=5), account(3, price=30), account(4)],
+        raw_payments=[payment(1, at(0), 100, down_payment=True), payment(3, at(0), 30), payment(4, at(0), 30)],
+        raw_write_offs=[write_off(4, "DETACHED", at(0))],
+    ).source
+    listed = [(row["account_id"], row["cut_off_date"]) for row in records(jobs.upcoming_cut_offs(spark, source))]
+    assert listed == [(1, at(3)), (2, at(5))]
+
+
+def test_loss_quantiles_lie_within_those_of_a_plain_simulation(spark):
+    draws, sizes = np.random.default_rng(0), {"large": 600, "small": 12, "single": 1}
+    markets = np.repeat(list(sizes), list(sizes.values()))
+    chances, losses = np.r_[1.3, draws.uniform(0.02, 0.9, len(markets) - 1)], draws.lognormal(5, 0.7, len(markets))
+    losses[1] = 40_000
+    provisions = losses * np.minimum(chances, 1)
+    scored = pa.table(
+        {"market": markets, "account_id": range(len(markets)), "total_pchurn": chances, "provision": provisions}
+    )
+    rows = records(capital.loss_quantiles(spark.createDataFrame(scored)))
+    assert rows == records(capital.loss_quantiles(spark.createDataFrame(scored).repartition(5)))
+
+    thresholds = np.array([NormalDist().inv_cdf(chance) if chance < 1 else np.inf for chance in chances])
+    economy, luck = (draws.standard_normal((60_000, width), np.float32) for width in (1, len(markets)))
+    defaults = 0.1**0.5 * economy + 0.9**0.5 * luck < thresholds
+    assert len(rows) == 16
+    for row in rows:
+        members, level = (markets == row["market"]) | (row["market"] is None), row["confidence"]
+        margin = 0.05 * (level * (1 - level)) ** 0.5
+        low, high = np.quantile(defaults @ (losses * members), [level - margin, level + margin])
+        assert 0.99 * low <= row["loss_at_risk"] <= 1.01 * high
+        assert (row["accounts"], row["expected_loss"]) == (members.sum(), pytest.approx(provisions[members].sum()))
+
+
 def test_projection_on_a_worked_example(spark):
     """Cohort 1 is first seen at day 31, cohort 2 is complete, and cohort 3 has paid half of what 2 had."""
     curves = spark.sql("""

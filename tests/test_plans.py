@@ -6,6 +6,7 @@ import pytest
 
 from daybook.cohorts import curves
 from daybook.history import daily
+from daybook.history.states import states_on
 from daybook.history.stretches import daily_payments
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
@@ -79,3 +80,15 @@ def test_generated_code_is_short_enough_to_be_compiled(awkward, timeline, explai
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_fitting_scans_the_timeline_once_more_and_shuffles_no_spells(timeline, explained):
+    model = ecl.LossModel.bookable(timeline)
+    assert sum("start_day" in line for line in explained(model.lifetime_risk).splitlines() if "FileScan" in line) == 1
+    assert "hashpartitioning(account_id" not in explained(model.lateness_risk)
+
+
+def test_provision_movements_shuffle_account_months_once(timeline, explained):
+    scored = ecl.LossModel.bookable(timeline).staged().score(ecl.exposures(timeline, spans.month_starts))
+    plan = explained(provisions.movements(scored, states_on(timeline, spans.month_starts)))
+    assert plan.count("hashpartitioning(account_id") == 1
