@@ -38,6 +38,7 @@ from daybook.history.calendar import Calendar
 from daybook.operators.credit import credit_on_day
 from daybook.operators.spans import Pick, every_day
 from daybook.sources.portfolio import Portfolio
+from daybook.storage import builds
 from daybook.storage.scratch import staged
 
 
@@ -57,6 +58,7 @@ class Timeline:
 
     stretches: DataFrame
     calendar: Calendar
+    is_stored: bool = False
 
     @classmethod
     def build(
@@ -73,17 +75,19 @@ class Timeline:
 
     @classmethod
     def of(cls, portfolio: Portfolio) -> "Timeline":
-        """The full history of a portfolio."""
-        return cls.build(portfolio.accounts, *daily_payments_and_calendar(portfolio.payments), portfolio.write_offs)
+        """The full history of a portfolio, which a finished build has stored already."""
+        if portfolio.build:
+            return cls(portfolio.build.table(builds.TIMELINE).read(), _daily_of(portfolio)[1], is_stored=True)
+        return cls.build(portfolio.accounts, *_daily_of(portfolio), portfolio.write_offs)
 
     @classmethod
     def of_payments(cls, portfolio: Portfolio) -> "Timeline":
         """The history without write-offs, for jobs that look at money alone."""
-        return cls.build(portfolio.accounts, *daily_payments_and_calendar(portfolio.payments))
+        return cls.build(portfolio.accounts, *_daily_of(portfolio))
 
     def staged(self) -> "Timeline":
         """The same timeline computed once, for a job that reads it several times."""
-        return Timeline(staged(self.stretches, "timeline"), self.calendar)
+        return self if self.is_stored else Timeline(staged(self.stretches, "timeline"), self.calendar, is_stored=True)
 
     def without_last(self, days: int) -> "Timeline":
         """The dated history as it stood some days ago. No day depends on a later one, so it is a cut."""
@@ -110,6 +114,13 @@ class Timeline:
         return _rated(Timeline(placed.where("place IS NOT NULL"), self.calendar).days(pick))
 
 
+def _daily_of(portfolio: Portfolio) -> tuple[DataFrame, Calendar]:
+    if not portfolio.build:
+        return daily_payments_and_calendar(portfolio.payments)
+    daily = portfolio.build.table(builds.DAILY_PAYMENTS).read()
+    return daily, Calendar.of(daily)
+
+
 def _rated(rows: DataFrame) -> DataFrame:
     days_left = "int(days - coalesce(day - start_day, 0))"
     return rows.select(

@@ -12,78 +12,111 @@ from daybook.history.timeline import Timeline
 from daybook.risk import defaults, ecl, lateness, lifetime, segments
 from daybook.risk.repossession import Repossession
 from daybook.sources import cleaning
-from daybook.sources.portfolio import Portfolio
+from daybook.storage.builds import ACCOUNTS, DAILY_PAYMENTS, PAYMENTS, TIMELINE, WRITE_OFFS
 from daybook.storage.tables import Warehouse
+from daybook.tuning import Tuning
 
-# The two working tables: payments summed by day, and the compact history that all others expand.
-DAILY_PAYMENTS = "work/daily_payments"
-TIMELINE = "work/timeline"
+# A build keeps its own typed inputs, so that its views never change when the raw tables do.
+INPUTS = {
+    ACCOUNTS: lambda portfolio: portfolio.accounts,
+    PAYMENTS: lambda portfolio: portfolio.payments.drop("memo"),
+    WRITE_OFFS: lambda portfolio: portfolio.write_offs,
+}
 
 # Each table stands after those that it reads, so this is also the order in which to write.
-STORED = {
-    DAILY_PAYMENTS: lambda models: daily_payments(models.portfolio.payments),
-    "date_spine": lambda models: models.calendar.spine(models.portfolio.spark),
+HISTORIES = {
+    DAILY_PAYMENTS: lambda models: daily_payments(models[PAYMENTS]),
+    "date_spine": lambda models: models.calendar.spine(models.warehouse.spark),
     TIMELINE: lambda models: Timeline.build(
-        models.portfolio.accounts, models[DAILY_PAYMENTS], models.calendar, models.portfolio.write_offs
+        models[ACCOUNTS], models[DAILY_PAYMENTS], models.calendar, models[WRITE_OFFS]
     ).stretches,
     "accounts_history_beginner": lambda models: daily.basic_history(models.timeline),
     "accounts_history_advanced": lambda models: daily.full_history(models.timeline),
-    "cohorts_beginner": lambda models: curves.curves_by_age(curves.age_points(models.timeline)),
-    "cohorts_advanced": lambda models: curves.curves_by_term(models.timeline),
-    "prepare_model_outputs": lambda models: lifetime.default_rates(models.inputs, drawn=True),
+}
+TUNED = {
+    "cohorts_beginner": lambda models: curves.curves_by_age(
+        curves.age_points(models.timeline, models.tuning.days_per_point)
+    ),
+    "cohorts_advanced": lambda models: curves.curves_by_term(models.timeline, *models.tuning.term_grid),
+    "prepare_model_outputs": lambda models: models.default_rates(drawn=True),
     "predict_ecls": lambda models: ecl.scored_by_day(
-        models.loss_model, ecl.exposures(models.timeline), ecl.PREDICTION_COLUMNS, models.repossession
+        models.loss_model, models.timeline, ecl.PREDICTION_COLUMNS, models.repossession
     ),
 }
-TABLES = tuple(name for name in STORED if name not in (DAILY_PAYMENTS, TIMELINE))
+TABLES = tuple(name for name in HISTORIES | TUNED if name not in (DAILY_PAYMENTS, TIMELINE))
 PARTITIONS = {"predict_ecls": ecl.PARTITION_BY}
 
 VIEWS = {
-    "cleaned_accounts": lambda models: cleaning.published_accounts(models.portfolio.accounts),
-    "cleaned_payments": lambda models: cleaning.published_payments(models.portfolio.payments),
-    "cleaned_write_offs": lambda models: cleaning.published_write_offs(models.portfolio.write_offs),
-    "cohort_projection_model": lambda models: projection.project(models["cohorts_beginner"]),
+    "cleaned_accounts": lambda models: cleaning.published_accounts(models[ACCOUNTS]),
+    "cleaned_payments": lambda models: cleaning.published_payments(models[PAYMENTS]),
+    "cleaned_write_offs": lambda models: cleaning.published_write_offs(models[WRITE_OFFS]),
+    "cohort_projection_model": lambda models: projection.project(
+        models["cohorts_beginner"], (), models.tuning.benchmark_cohorts, models.tuning.days_per_point
+    ),
     "history_defaults": lambda models: defaults.published_outcomes(models.outcomes),
     "history_segmentations": lambda models: segments.published_segments(models.segments),
-    "prepare_date_samples": lambda models: lifetime.sample_dates(models.outcomes, models.calendar),
+    "prepare_date_samples": lambda models: lifetime.sample_dates(
+        models.outcomes, models.calendar, models.tuning.max_censored_percent
+    ),
     "prepare_model_inputs": lambda models: lifetime.published_inputs(models.inputs),
     "history_disablements": lambda models: lateness.published_spells(models.spells),
     "probability_calculation_survival": lambda models: models.survival.orderBy(*lateness.CURVE_ORDER),
-    "probability_of_defaulting": lambda models: lateness.default_probabilities(models.survival),
-    "repossession_valuation_parameters": lambda models: models.repossession.as_table(models.portfolio.spark),
+    "probability_of_defaulting": lambda models: lateness.default_probabilities(
+        models.survival, models.tuning.horizon_days
+    ),
+    "repossession_valuation_parameters": lambda models: models.repossession.as_table(models.warehouse.spark),
+}
+
+# The noise-free counterparts of the drawn rates and losses. They can be read, but are not registered.
+BOOKABLE = {
+    "expected_default_rates": lambda models: models.default_rates(drawn=False),
+    "ecl_by_current_threshold": lambda models: models.bookable_model.score(
+        ecl.exposures(models.timeline), models.repossession
+    ).select(*ecl.BOOKING_COLUMNS),
 }
 
 
 class Models:
-    """The relations of one warehouse by name. A table is read from storage; a view is defined on tables."""
+    """The relations of one build by name. A table is read from storage; a view is defined on tables.
+
+    The tuned tables lie in `warehouse`. So do the others, unless they are borrowed from `base`.
+    """
 
-    def __init__(self, portfolio: Portfolio, warehouse: Warehouse, repossession: Repossession):
-        self.portfolio = portfolio
+    def __init__(self, warehouse: Warehouse, repossession: Repossession, tuning: Tuning, base: Warehouse | None = None):
         self.warehouse = warehouse
         self.repossession = repossession
+        self.tuning = tuning
+        self._base = base or warehouse
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.warehouse.table(name).read() if name in STORED else VIEWS[name](self)
+            view, home = (VIEWS | BOOKABLE).get(name), self.warehouse if name in TUNED else self._base
+            self._opened[name] = view(self) if view else home.table(name).read()
         return self._opened[name]
 
+    def store(self, name: str) -> None:
+        self.warehouse.table(name).replace((HISTORIES | TUNED)[name](self), partition_by=PARTITIONS.get(name))
+
     def register(self) -> None:
         """Make every table and view readable by name in this session."""
         for name in (*TABLES, *VIEWS):
             self[name].createOrReplaceTempView(name)
 
+    def default_rates(self, drawn: bool) -> DataFrame:
+        return lifetime.default_rates(self.inputs, drawn, self.tuning.censored_default_chance)
+
     @cached_property
     def calendar(self) -> Calendar:
         return Calendar.of(self[DAILY_PAYMENTS])
 
     @cached_property
     def timeline(self) -> Timeline:
-        return Timeline(self[TIMELINE], self.calendar)
+        return Timeline(self[TIMELINE], self.calendar, is_stored=True)
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return defaults.outcomes(self.timeline)
+        return defaults.outcomes(self.timeline, self.tuning.default_days)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -105,3 +138,8 @@ class Models:
     def loss_model(self) -> ecl.LossModel:
         rates, probabilities = self["prepare_model_outputs"], self["probability_of_defaulting"]
         return ecl.LossModel.from_rates(rates, probabilities, own_threshold_only=False)
+
+    @cached_property
+    def bookable_model(self) -> ecl.LossModel:
+        rates, probabilities = self["expected_default_rates"], self["probability_of_defaulting"]
+        return ecl.LossModel.from_rates(rates, probabilities, own_threshold_only=True)

@@ -17,6 +17,11 @@ def account_month_ends(spark: SparkSession, source: str, target: str | None = No
     return Warehouse(spark, target).publish("account_month_ends", closing.snapshots(_closes(Portfolio(spark, source))))
 
 
+def contractual_arrears(spark: SparkSession, source: str) -> DataFrame:
+    """Arrears and days past due against each contract's schedule at every close, which show up slow payers."""
+    return closing.arrears(Timeline.of(Portfolio(spark, source)))
+
+
 def portfolio_at_risk(spark: SparkSession, source: str) -> DataFrame:
     """The share of the outstanding balance that is 30, 90 and 180 days late, by branch, market and overall."""
     portfolio = Portfolio(spark, source)
@@ -49,7 +54,7 @@ def account_status_periods(spark: SparkSession, source: str) -> DataFrame:
 
 
 def upcoming_cut_offs(spark: SparkSession, source: str, days_ahead: int = 7) -> DataFrame:
-    """The accounts whose credit runs out within a week, to remind them before their device stops."""
+    """The accounts whose device stops within a week unless they pay, to remind them in time."""
     portfolio = Portfolio(spark, source)
     daily, calendar = daily_payments_and_calendar(portfolio.payments)
     return status.coming_cut_offs(portfolio.accounts, daily, calendar, portfolio.write_offs, days_ahead)

@@ -9,8 +9,9 @@ from daybook.functions.columns import named
 from daybook.operators.skew import hot_keys
 from daybook.sources import cleaning
 from daybook.sources.schemas import RAW_PAYMENTS, RAW_TABLES, SCHEMAS, as_instants, check_schema
+from daybook.storage import builds
 from daybook.storage.files import Folder
-from daybook.storage.tables import Table
+from daybook.storage.tables import Table, Warehouse
 
 UNKNOWN = "unknown"
 
@@ -21,13 +22,25 @@ class Portfolio:
 
     Raw tables that were loaded into the folder from CSV extracts are found too, and come first.
     A job needs only the tables that it uses.
+
+    The folder may instead be the target of a finished build. Accounts, payments, write-offs and the
+    timeline then come from that build, and all other tables from the source that it was built from.
     """
 
     spark: SparkSession
     source: str
 
+    @cached_property
+    def build(self) -> Warehouse | None:
+        """The tables of the published build, if the folder has one and no raw payments of its own."""
+        return self._builds.tables(self._published) if self._published else None
+
+    @property
+    def raw_source(self) -> str:
+        return self._published.inputs["source"] if self._published else self.source
+
     def locations(self, name: str) -> list[str]:
-        return Table(self.spark, f"{self.source}/{name}").folders() or [f"{self.source}/{name}.parquet"]
+        return Table(self.spark, f"{self.raw_source}/{name}").folders() or [f"{self.raw_source}/{name}.parquet"]
 
     def table(self, name: str) -> DataFrame:
         """A source table as it is stored, under its declared schema."""
@@ -51,21 +64,23 @@ class Portfolio:
     @cached_property
     def accounts(self) -> DataFrame:
         """One typed row per readable contract."""
-        return self.typed(cleaning.ACCOUNTS)
+        return self.build.table(builds.ACCOUNTS).read() if self.build else self.typed(cleaning.ACCOUNTS)
 
     @cached_property
     def payments(self) -> DataFrame:
         """Every readable delivery of a payment, repeats and corrections included."""
-        return self.typed(cleaning.PAYMENTS)
+        return self.build.table(builds.PAYMENTS).read() if self.build else self.typed(cleaning.PAYMENTS)
 
     @cached_property
     def bulk_accounts(self) -> list[int]:
         """The few accounts that may hold a large share of all payments."""
-        return hot_keys(self.table(RAW_PAYMENTS), "account_id")
+        return hot_keys(self.payments if self.build else self.table(RAW_PAYMENTS), "account_id")
 
     @cached_property
     def write_offs(self) -> DataFrame:
         """The earliest booking of each status on each account."""
+        if self.build:
+            return self.build.table(builds.WRITE_OFFS).read()
         return cleaning.earliest_bookings(self.typed(cleaning.WRITE_OFFS))
 
     @cached_property
@@ -84,6 +99,14 @@ class Portfolio:
     def branches(self) -> DataFrame:
         return self.table("branches")
 
+    @cached_property
+    def _builds(self) -> builds.Builds:
+        return builds.Builds(Warehouse(self.spark, self.source))
+
+    @cached_property
+    def _published(self) -> builds.BuildRecord | None:
+        return None if Folder(self.spark, self.source).names(f"{RAW_PAYMENTS}*") else self._builds.published()
+
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the category of each row's product; 'unknown' where there is none."""

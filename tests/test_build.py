@@ -8,10 +8,13 @@ import pytest
 
 from daybook import specifications
 from daybook.plans import jobs
-from daybook.plans.build import build, open_models
+from daybook.plans.build import build, open_models, refresh
 from daybook.plans.models import TABLES, VIEWS
+from daybook.risk import ecl
+from daybook.risk.jobs import monthly_provisions, predict_ecls
 from daybook.risk.repossession import Repossession
 from daybook.sources.portfolio import Portfolio
+from daybook.storage.builds import Builds
 from daybook.storage.tables import Warehouse
 from tests.expected import Expected, as_table, assert_same_rows, records
 from tests.faults import MESSAGE, fail_write
@@ -24,6 +27,11 @@ SMALL = {
 }
 
 
+def tables_of(target: Warehouse) -> Warehouse:
+    """The tables of the build that was begun last."""
+    return Builds(target).tables(Builds(target).last_begun())
+
+
 def assert_models_are_right(spark, source: str) -> None:
     """Every relation, read by its name, against the SQL. Those that rest on draws are given the draws."""
     drawn = {name: as_table(spark.table(name)) for name in ("prepare_model_inputs", "prepare_model_outputs")}
@@ -50,15 +58,15 @@ def test_the_build_counts_the_rows_of_all_its_relations(built):
 def test_a_later_session_can_read_every_relation_by_name(spark, built):
     portfolio, warehouse, _ = built
     later = spark.newSession()
-    open_models(Portfolio(later, portfolio.source), Warehouse(later, warehouse.path))
+    open_models(Warehouse(later, warehouse.path))
     assert_models_are_right(later, portfolio.source)
     assert tuple(later.table("repossession_valuation_parameters").first()) == (0.6, 0.2)
 
 
 def test_losses_are_stored_by_day_and_sorted_by_account(built):
-    (folder,) = built[1].table("predict_ecls").folders()
-    paths = list(Path(folder).glob("*/*.parquet"))
-    days = as_table(built[1].table("predict_ecls").read().select("reporting_date").distinct())[0].to_pylist()
+    folders = tables_of(built[1]).table("predict_ecls").folders()
+    paths = [path for folder in folders for path in Path(folder).glob("*.parquet")]
+    days = as_table(tables_of(built[1]).table("predict_ecls").read().select("reporting_date").distinct())[0].to_pylist()
     assert {unquote(path.parent.name) for path in paths} == {f"reporting_date={day}" for day in days}
     for path in paths:
         accounts = pq.ParquetFile(path).read(["account_id"])[0].to_pylist()
@@ -70,17 +78,17 @@ def test_a_stopped_build_hides_its_partial_table_and_resumes(spark, portfolio_of
     fail_write(monkeypatch, "accounts_history_advanced")
     with pytest.raises(OSError, match=MESSAGE):
         build(portfolio, warehouse)
-    assert [name for name in TABLES if warehouse.table(name).exists()] == finished
+    assert [name for name in TABLES if tables_of(warehouse).table(name).exists()] == finished
     with pytest.raises(FileNotFoundError):
-        open_models(portfolio, warehouse)
+        open_models(warehouse)
 
-    kept = [warehouse.table(name).folders() for name in finished]
+    kept = [tables_of(warehouse).table(name).folders() for name in finished]
     summary = {row["model_name"]: row for row in records(jobs.resume_build(spark, portfolio.source, warehouse.path))}
     assert [name for name in TABLES if summary[name]["reused"]] == finished
-    assert [warehouse.table(name).folders() for name in finished] == kept
+    assert [tables_of(warehouse).table(name).folders() for name in finished] == kept
     sizes = [(summary[name]["row_count"], summary[name]["accounts"]) for name in TABLES[:3]]
     assert sizes == [(8, None), (16, 2), (16, 2)]
-    assert [row.account_id for row in warehouse.quarantine("raw_accounts").read().collect()] == [3]
+    assert [row.account_id for row in tables_of(warehouse).quarantine("raw_accounts").read().collect()] == [3]
     assert_models_are_right(spark, portfolio.source)
 
 
@@ -92,7 +100,7 @@ def test_nothing_is_reused_after_a_change_or_in_a_fresh_run(portfolio_of, wareho
         fail_write(monkeypatch, "timeline")
         with pytest.raises(OSError, match=MESSAGE):
             build(Portfolio(portfolio.spark, portfolio.source), warehouse, **options)
-        return warehouse.table("date_spine").folders()
+        return tables_of(warehouse).table("date_spine").folders()
 
     first = spine_after_stopped_build()
     if change == "input":
@@ -104,3 +112,78 @@ def test_nothing_is_reused_after_a_change_or_in_a_fresh_run(portfolio_of, wareho
 def test_a_portfolio_without_dated_payments_builds_empty_models(spark, portfolio_of):
     source = portfolio_of(raw_accounts=[account(1)], raw_payments=[payment(1, None, 5)]).source
     assert_same_rows(jobs.build_all_models(spark, source), Expected(source)["build_all_models"])
+
+
+def test_the_files_of_a_day_hold_disjoint_ranges_of_accounts(spark, portfolio_of, warehouse, monkeypatch):
+    monkeypatch.setattr(ecl, "ACCOUNTS_PER_FILE", 25)
+    accounts = [account(number**3) for number in range(100)]
+    predict_ecls(spark, portfolio_of(**SMALL | {"raw_accounts": accounts}).source, warehouse.path)
+    days = warehouse.table("predict_ecls").folders()
+    assert len(days) == 8
+    for day in days:
+        files = sorted(pq.ParquetFile(path).read(["account_id"])[0].to_pylist() for path in Path(day).glob("*.parquet"))
+        assert len(files) == 4 and sum(files, []) == sorted(sum(files, []))
+
+
+def test_the_last_good_build_stays_readable_until_the_next_replaces_it(spark, portfolio_of, warehouse, monkeypatch):
+    def seen() -> tuple[int, int]:
+        models = open_models(Warehouse(spark.newSession(), warehouse.path))
+        return models["date_spine"].count(), models["cleaned_payments"].count()
+
+    source = portfolio_of(**SMALL).source
+    build(Portfolio(spark, source), warehouse)
+    write_source(Path(source), **SMALL | {"raw_payments": [payment(1, at(3), 5)]})
+    fail_write(monkeypatch, "timeline")
+    with pytest.raises(OSError, match=MESSAGE):
+        refresh(Portfolio(spark, source), warehouse)
+    assert seen() == (8, 3)
+    assert refresh(Portfolio(spark, source), warehouse) == []
+    assert seen() == (2, 1)
+    assert list(map(str, Path(warehouse.path).glob("builds/build-*"))) == [tables_of(warehouse).path]
+
+
+@pytest.fixture
+def without_raw_tables(monkeypatch):
+    table = Portfolio.table
+    monkeypatch.setattr(Portfolio, "table", lambda self, name: None if name.startswith("raw_") else table(self, name))
+
+
+def test_jobs_start_from_a_finished_build(spark, built, warehouse, without_raw_tables):
+    expected, finished = Expected(built[0].source), built[1].path
+    assert_same_rows(monthly_provisions(spark, finished), expected["monthly_provisions"])
+    assert_same_rows(jobs.month_end_close(spark, finished, warehouse.path), expected["month_end_close"])
+    for name in ("account_month_ends", "portfolio_at_risk", "roll_rates", "monthly_provisions", "provision_movements"):
+        assert_same_rows(warehouse.table(f"reports/{name}").read(), expected[name])
+
+
+# The stricter review, as changes to the constants of the SQL statements.
+REVIEWED_SQL = {
+    "cohort_points": {"% 30": "% 15"},
+    "sliced_curves": {"% 30": "% 15", "// 30": "// 15"},
+    "sliced_benchmarks": {"6 >": "3 >"},
+    "cohorts_advanced": {"20 *": "10 *", "5 *": "10 *", "<= 200": "<= 300", "98 *": "90 *"},
+    "history_rows": {">= 180": ">= 120"},
+    "prepare_date_samples": {"20 *": "10 *"},
+    "expected_default_rates": {"0.4 /": "0.5 /", "0.04": "0.05"},
+    "probability_of_defaulting": {"= 270": "= 210"},
+}
+
+
+def test_recalibration_equals_the_sql_with_other_constants(spark, built, warehouse, without_raw_tables, monkeypatch):
+    def assert_figures(side: str) -> None:
+        expected = Expected(built[0].source)
+        undrawn = {"prepare_model_inputs": "undrawn_model_inputs", "predict_ecls": "ecl_by_current_threshold"}
+        for row in impact:
+            values = expected[
+                undrawn.get(row["model_name"], row["model_name"])
+            ][jobs.IMPACT_MEASURES[row["model_name"]]]
+            figures = (len(values), pytest.approx(sum(values.drop_null().to_pylist())))
+            assert (row[f"rows_{side}"], row[f"total_{side}"]) == figures, row
+
+    impact = records(jobs.recalibrate_models(spark, built[1].path, warehouse.path))
+    assert len(impact) == 9 and any(row["total_before"] != row["total_after"] for row in impact)
+    assert_figures("before")
+    for name, changes in REVIEWED_SQL.items():
+        for old, new in changes.items():
+            monkeypatch.setitem(specifications.statements(), name, specifications.statements()[name].replace(old, new))
+    assert_figures("after")
