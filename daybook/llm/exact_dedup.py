@@ -14,13 +14,14 @@ text is empty. A null id is counted, but stays only if its text has no other id.
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import listed, named
-from daybook.llm.documents import TEXT, carried, restored
+from daybook.llm.documents import TEXT, carried, let, restored
 from daybook.llm.execution import constant_array, stored, write_table
 from daybook.storage.files import Journal
 from daybook.storage.scratch import passing_folder, scratch_folder
@@ -38,8 +39,11 @@ MAX_HOT_KEYS = 2**16
 _ENTRY_BYTES = 32
 _ENTRIES = "key long, link int, size long, text string, keep_id long, group_size long"
 
-# A single space needs no replacing, which spares a match per word.
-_NORMALISED = rf"regexp_replace({TEXT}, r'\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*', ' ')"
+# Plain replacements are several times faster than a regex, which is left for the few texts that have runs.
+_NORMALISED = let(
+    "IF(contains(spaced, '  '), regexp_replace(spaced, '  +', ' '), spaced)",
+    spaced=reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), TEXT),
+)
 
 
 @dataclass(frozen=True)
