@@ -99,9 +99,11 @@ def repossession_valuation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def predict_ecls(
-    spark: SparkSession, source: str, target: str | None = None, repossession: Repossession = Repossession(
-        
-    ), tuning: Tuning = Tuning()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    repossession: Repossession = Repossession(),
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Store the expected loss of every active account on every day, by day and clustered by account."""
     timeline = _timeline(spark, source).staged()
