@@ -38,7 +38,8 @@ def drawn_signals(spark, strata: int, each: int):
 
 
 def test_signals_equal_a_plain_count_and_without_labels_only_base_rules_apply(spark, rows):
-    rows = [*rows, (900, "a a a a"), (901, "a b c\n\n \n \na b c\na b c \n#*$%&|<>!"), (902, "a b c"), (903, "😀 " * 60)]
+    texts = ["a a a a", "a b c\n\n \n \na b c\na b c \n#*$%&|<>!", "a b c", "😀 " * 60]
+    rows = [*rows, *enumerate(texts, start=900)]
     labels = spark.createDataFrame([], "doc_id long, quality int")
     judged = quality.judge_quality(quality.with_signals(frame(spark, rows)), labels, stratum="key")
     expected = Counter((doc_id, *counted(text), not counted(text)[-1]) for doc_id, text in rows)
