@@ -15,6 +15,10 @@ from daybook.storage.scratch import passing_folder
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
 
+# Bitmaps that take at most this much memory are sent to the texts. Beyond it the texts are shuffled to them.
+BROADCAST_BYTES = 2**25
+_BITMAP_BYTES = "96 + 32 * size(keep)"
+
 # A line is hot if it would fill half a partition. The sample that finds such lines holds each about this often.
 _SAMPLED_PER_HOT_LINE = 64
 
@@ -54,7 +58,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         "array_join(filter(lines, (x, i) -> bit_get(coalesce(get(words, int(i DIV 64)), -1L), i % 64) = 1), '\\n')",
         words=f"flatten(transform(keep, (x, i) -> array_append(array_repeat(-1L, {skipped}), x.bits)))",
     )
-    joined = carried(docs, **ROW_KEY).join(bitmaps, list(ROW_KEY), "left")
+    joined = carried(docs, **ROW_KEY).join(_broadcast_if_small(bitmaps), list(ROW_KEY), "left")
     return restored(
         joined.select("carried", "keep", "carried.text").select("*", *named(lines=_LINES)),
         n_lines="bigint(size(lines))",
@@ -68,6 +72,11 @@ def drop_shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documen
     return apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents))
 
 
+def _broadcast_if_small(bitmaps: DataFrame) -> DataFrame:
+    size = bitmaps.selectExpr(f"coalesce(sum({_BITMAP_BYTES}), 0)").first()[0]
+    return F.broadcast(bitmaps) if size <= BROADCAST_BYTES else bitmaps
+
+
 def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
     keys = ("doc_id", *ROW_KEY, "position")
     return (
