@@ -69,18 +69,22 @@ def curves_by_term(
     """The share of the financed amount that each monthly cohort has used, by share of the term gone.
 
     An account counts once per step, on its first day in it: the day that takes it less than one day's
-    progress past the start of a step. That needs no window over days. It is worked out in whole numbers,
-    since rounding would move the many accounts that land exactly on a step.
+    progress past the start of a step. That needs no window, and only two days per step are generated. Whole
+    numbers choose between them, since rounding would move the many accounts that land exactly on a step.
     """
     step_size = f"{step_percent} * {rules.FINANCED_CENTS}"
     runs_backwards = f"int((rate_cents < 0) <> ({step_size} < 0))"
     enters_step = f"pmod(abs(progress) - {runs_backwards}, nullif(abs({step_size}), 0)) < 100 * abs(rate_cents)"
     beyond_bigint = f"floor(double(billed_centidays) * rate_cents / nullif({step_size}, 0))"
     within_horizon = f"IF(step <= {horizon_percent // step_percent}, double(step) * {step_percent}, NULL)"
-    first_billed_day = "greatest(first_day, day_one - 1 + ceil(included_centidays / 100))"
+    step_days = spans.around_every(
+        period=f"abs(try_divide({step_size}, rate_cents)) / 100",
+        anchor="day_one - 1 + included_centidays / 100D",
+        also="first_day",
+    )
     return (
         timeline.where(f"included_centidays IS NOT NULL AND rate_cents <> 0 AND {step_size} <> 0")
-        .days(spans.between(first_billed_day, "to_day"))
+        .days(step_days)
         .select(
             "*",
             *named(
@@ -88,6 +92,7 @@ def curves_by_term(
                 progress="try_multiply(billed_centidays, rate_cents)",
             ),
         )
+        .where("billed_centidays >= 0")
         .where(f"day = first_day OR billed_centidays < 100 OR ({enters_step}) IS NOT FALSE")
         .transform(compiled_apart)
         .select("*", *named(step=f"coalesce({floor_div('progress', step_size)}, {beyond_bigint})"))

@@ -57,6 +57,23 @@ def every(step: int, anchor: str) -> Pick:
     return lambda spans: spans.select("*", *named(day=f"explode({days})"))
 
 
+def around_every(period: str, anchor: str, also: str) -> Pick:
+    """For each moment a multiple of `period` days from `anchor`, the nearest day and the one after it.
+
+    Both may be fractions. The first day at or after a moment is among the two however the doubles round, so an
+    exact test can choose. A period of under three days gives all days, and so does a span that holds the day
+    `also`. No day comes twice.
+    """
+    spacing = f"IF({period} < 3 OR {also} BETWEEN from_day AND to_day, 2D, {period})"
+    turns = _range("2 * floor((from_day - _anchor) / _period)", "2 * floor((to_day + 1 - _anchor) / _period) + 1")
+    return lambda spans: (
+        spans.select("*", *named(_anchor=f"double({anchor})", _period=spacing))
+        .select("*", *named(_turn=f"explode({turns})"))
+        .transform(on("floor(_anchor + shiftright(_turn, 1) * _period + 0.5D) + (_turn & 1)"))
+        .drop("_anchor", "_period", "_turn")
+    )
+
+
 def _range(first: str, last: str, step: int = 1) -> str:
     """Spark's `sequence` fails on an empty range; null explodes to no rows instead."""
     return f"IF({first} <= {last}, sequence({first}, {last}, {step}), NULL)"
