@@ -18,12 +18,15 @@ def repayment_intervals(
 
     This is the Poisson bootstrap: each account enters a resample a Poisson(1) number of times, which
     it can decide alone. All resamples are thus summed in one pass, and no cohort is ever gathered in
-    one task. Resample 0 takes every account once and gives the curve itself.
+    one task. Resample 0 takes every account once and gives the curve itself. An account draws once per
+    resample for all its points, which the calendar bounds, and adds no rows to a resample that leaves it out.
     """
     tail = (1 - confidence) / 2
     resampled = "FILTER (WHERE resample > 0)"
     shares = (
-        points.select("*", *named(resample=f"explode(sequence(0, {resamples}))"))
+        points.groupBy("account_id", "cohort_month", "age", "price_cents")
+        .agg(*named(curve="collect_list(struct(reporting_day, paid_cents))"))
+        .select("*", *named(resample=f"explode(sequence(0, {resamples}))"))
         .select(
             "*",
             *named(
@@ -31,6 +34,8 @@ def repayment_intervals(
                 weight=f"IF(price_cents > 0, IF(resample = 0, 1, {poisson_one('draw')}), 0)",
             ),
         )
+        .where("resample = 0 OR weight > 0")
+        .selectExpr("cohort_month", "age", "price_cents", "resample", "weight", "inline(curve)")
         .groupBy("cohort_month", "reporting_day", "resample")
         .agg(
             *named(

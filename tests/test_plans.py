@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from daybook.cohorts import curves
+from daybook.cohorts import curves, intervals
 from daybook.history import daily
 from daybook.history.states import states_on
 from daybook.history.stretches import daily_payments
@@ -92,3 +92,11 @@ def test_provision_movements_shuffle_account_months_once(timeline, explained):
     scored = ecl.LossModel.bookable(timeline).staged().score(ecl.exposures(timeline, spans.month_starts))
     plan = explained(provisions.movements(scored, states_on(timeline, spans.month_starts)))
     assert plan.count("hashpartitioning(account_id") == 1
+
+
+def test_the_bootstrap_draws_per_account_within_the_shuffle_of_the_timeline(awkward, explained):
+    points = curves.age_points(Timeline.of_payments(awkward))
+    plan = explained(intervals.repayment_intervals(points))
+    per_point, per_account = plan.split("Generate inline(curve")
+    assert "xxhash64" in per_account and "xxhash64" not in per_point
+    assert plan.count("hashpartitioning(account_id") == explained(points).count("hashpartitioning(account_id")
