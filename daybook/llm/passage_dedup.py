@@ -124,9 +124,9 @@ def _dealt(
 ) -> Iterator[pa.RecordBatch]:
     """Sift each batch, and pack its surviving runs by bucket. The spans found so far ride along."""
 
-    def parcels(runs: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    def parcels(runs: np.ndarray, chosen: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
         targets = (runs["anchor"] // parts % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
+        order = chosen[np.argsort(targets[chosen], kind="stable")]
         groups = np.split(order, np.flatnonzero(changes(targets[order]))[1:])
         return pa.record_batch(
             [
@@ -137,30 +137,35 @@ def _dealt(
             schema=_PARCELS,
         )
 
-    def scattered(runs: np.ndarray) -> Iterator[np.ndarray]:
-        is_hot = hot.searchsorted(runs["anchor"]) < hot.searchsorted(runs["anchor"], side="right")
-        yield runs.compress(~is_hot)
-        crowded = runs.compress(is_hot)
+    def scattered(runs: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        anchors = runs["anchor"][chosen]
+        is_hot = hot.searchsorted(anchors) < hot.searchsorted(anchors, side="right")
+        yield runs, chosen[~is_hot]
+        crowded = chosen[is_hot]
         for first in range(0, len(crowded), _SCATTERED_AT_ONCE):
-            yield sort.singled_out(crowded[first : first + _SCATTERED_AT_ONCE])
+            singles = sort.singled_out(runs.take(crowded[first : first + _SCATTERED_AT_ONCE]))
+            yield singles, np.arange(len(singles))
 
     for batch in batches:
         keys = {name: batch[name].to_numpy() for name in ("id_key", "text_key")}
-        spans, survivors = sort.sifted(sort.runs(*bytes_of(batch["text"]), keys, part, parts))
-        for runs in filter(len, scattered(survivors)):
-            yield parcels(runs, spans)
-            spans = spans[:0]
+        found = sort.runs(*bytes_of(batch["text"]), keys, part, parts)
+        spans, survives = sort.sifted(found)
+        for runs, chosen in scattered(found, np.flatnonzero(survives)):
+            if len(chosen):
+                yield parcels(runs, chosen, spans)
+                spans = spans[:0]
 
 
 def _bucket_spans(batches: Iterable[pa.RecordBatch], sort: SuffixSort, bucket_bytes: int) -> Iterator[pa.RecordBatch]:
     """Sort one bucket. If copies make it outgrow its size, it is sifted on the way and only survivors are held."""
     held, size, limit = [np.empty(0, sort.dtype)], 0, 2 * bucket_bytes
 
-    def sift() -> pa.RecordBatch:
+    def sift(is_last: bool) -> pa.RecordBatch:
         runs = np.concatenate([some.view(np.uint8) for some in held]).view(sort.dtype)
         held.clear()
-        spans, survivors = sort.sifted(runs)
-        held.append(survivors)
+        spans, survives = sort.sifted(runs)
+        if not is_last:
+            held.append(runs.compress(survives))
         return _span_rows(spans)
 
     for batch in batches:
@@ -169,10 +174,10 @@ def _bucket_spans(batches: Iterable[pa.RecordBatch], sort: SuffixSort, bucket_by
             held.append(sort.unpacked(parcel.as_buffer()))
             size += held[-1].nbytes
             if size > limit:
-                yield sift()
+                yield sift(is_last=False)
                 size = held[0].nbytes
                 limit = max(limit, 2 * size)
-    yield sift()
+    yield sift(is_last=True)
 
 
 def _span_rows(spans: np.ndarray) -> pa.RecordBatch:

@@ -23,7 +23,7 @@ SPANS = np.dtype([("id_key", "<i8"), ("text_key", "<i8"), ("start", "<i4"), ("en
 _HEAD = [("id_key", "<i8"), ("text_key", "<i8"), ("start", "<i4"), ("suffixes", "u1")]
 
 # These keep the working arrays within the processor's cache.
-_HASHED_AT_ONCE = 2**16
+_HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**11
 
 
@@ -54,7 +54,7 @@ class SuffixSort:
         padded = np.concatenate([data, np.zeros(self._width + 8, np.uint8)])
         starts, anchors = self._anchor_changes(padded, offsets)
         counts = np.diff(starts, append=len(data))
-        texts = np.searchsorted(offsets, starts, side="right") - 1
+        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
         wanted = np.flatnonzero((starts + self.depth <= offsets[texts + 1]) & (anchors % parts == part))
 
         rows, number = expanded(-(-counts[wanted] // self._longest_run))
@@ -82,7 +82,7 @@ class SuffixSort:
         return singles
 
     def sifted(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The spans of the windows that these runs also hold under a smaller id, and the runs that have others.
+        """The spans of the windows that these runs also hold under a smaller id, and which runs have others.
 
         The smallest id of each window survives, so survivors can be sifted again with any further runs.
         """
@@ -94,7 +94,7 @@ class SuffixSort:
             start = some["start"][run]
             fields = [some["id_key"][run], some["text_key"][run], start + first, start + end + self.depth - 1]
             spans.append(np.rec.fromarrays(fields, SPANS))
-        return np.concatenate(spans), runs.compress(survives)
+        return np.concatenate(spans), survives
 
     def packed(self, runs: np.ndarray) -> bytes:
         """Runs compressed field by field. Half an anchor is enough to tell the groups of one bucket apart."""
@@ -135,10 +135,11 @@ class SuffixSort:
         return np.concatenate(starts), mixed(np.concatenate(anchors))
 
     def _string_hashes(self, padded: np.ndarray, low: int, high: int) -> np.ndarray:
-        words, hashes = _words(padded), np.full(high - low, 0x2545F4914F6CDD1D, np.uint64)
+        words, hashes = _words(padded)[low : high + self._anchor_bytes].copy(), np.uint64(0x2545F4914F6CDD1D)
         for done in range(0, self._anchor_bytes, 8):
+            digits, size = words[done : done + high - low], self._anchor_bytes - done
             hashes ^= hashes >> 32
-            hashes += words[low + done : high + done] & np.uint64(256 ** min(8, self._anchor_bytes - done) - 1)
+            hashes += digits if size >= 8 else digits & np.uint64(256**size - 1)
             hashes *= np.uint64(0x9E3779B97F4A7C15)
         return hashes
 
