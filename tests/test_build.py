@@ -8,14 +8,14 @@ import pytest
 
 from daybook import specifications
 from daybook.plans import jobs
-from daybook.plans.build import build, open_models, refresh
-from daybook.plans.models import TABLES, VIEWS
+from daybook.plans.build import build, open_models, published_models, refresh
+from daybook.plans.models import SUMMARIES, TABLES, VIEWS
 from daybook.risk import ecl
 from daybook.risk.jobs import monthly_provisions, predict_ecls
 from daybook.risk.repossession import Repossession
 from daybook.sources.portfolio import Portfolio
 from daybook.storage.builds import Builds
-from daybook.storage.tables import Warehouse
+from daybook.storage.tables import Table, Warehouse
 from tests.expected import Expected, as_table, assert_same_rows, records
 from tests.faults import MESSAGE, fail_write
 from tests.portfolios import account, at, payment, write_off, write_source
@@ -63,6 +63,25 @@ def test_a_later_session_can_read_every_relation_by_name(spark, built):
     assert tuple(later.table("repossession_valuation_parameters").first()) == (0.6, 0.2)
 
 
+def scans(rows, table: str) -> bool:
+    return any(f"/{table}/data/" in path for path in rows.inputFiles())
+
+
+def test_no_view_of_a_build_scans_the_timeline(built):
+    models = published_models(built[1])
+    assert scans(models.timeline.stretches, "timeline")
+    assert [name for name in VIEWS if scans(models[name], "timeline")] == []
+
+
+def test_a_build_without_stored_summaries_gives_the_same_views(built, monkeypatch):
+    exists = Table.exists
+    monkeypatch.setattr(Table, "exists", lambda table: not table.path.endswith(SUMMARIES) and exists(table))
+    models, expected = published_models(built[1]), Expected(built[0].source)
+    for name in ("history_defaults", "history_segmentations", "history_disablements"):
+        assert scans(models[name], "timeline")
+        assert_same_rows(models[name], expected[name])
+
+
 def test_losses_are_stored_by_day_and_sorted_by_account(built):
     folders = tables_of(built[1]).table("predict_ecls").folders()
     paths = [path for folder in folders for path in Path(folder).glob("*.parquet")]

@@ -111,3 +111,11 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
     with default_settings(spark, {chosen: "1", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_style_holds_only_for_its_own_writes(spark, table):
+    setting, rows = "spark.sql.shuffle.partitions", spark.range(100).repartition("id")
+    style = files.WriteStyle({"compression": "gzip"}, {setting: "3", "spark.sql.adaptive.enabled": "false"})
+    assert [".gz." in path for path in table.styled(style).replace(rows).read().inputFiles()] == 3 * [True]
+    assert spark.conf.get(setting) == "8"
+    assert not any(".gz." in path for path in table.replace(rows).read().inputFiles())
