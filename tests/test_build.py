@@ -8,7 +8,7 @@ import pytest
 
 from daybook import specifications
 from daybook.plans import jobs
-from daybook.plans.build import build, open_models, published_models, refresh
+from daybook.plans.build import build, open_models, published_models, recalibrate, refresh
 from daybook.plans.models import SUMMARIES, TABLES, VIEWS
 from daybook.risk import ecl
 from daybook.risk.jobs import monthly_provisions, predict_ecls
@@ -206,3 +206,8 @@ def test_recalibration_equals_the_sql_with_other_constants(spark, built, warehou
         for old, new in changes.items():
             monkeypatch.setitem(specifications.statements(), name, specifications.statements()[name].replace(old, new))
     assert_figures("after")
+
+
+def test_recalibration_refits_without_scanning_the_timeline(spark, portfolio_of, warehouse):
+    models = recalibrate(build(portfolio_of(**SMALL), warehouse).models, jobs.STRICTER_REVIEW, warehouse)
+    assert [name for name in (*VIEWS, "expected_default_rates") if scans(models[name], "timeline")] == []
