@@ -10,7 +10,7 @@ from daybook.history.calendar import Calendar
 from daybook.history.timeline import BYTES_PER_TASK, Timeline
 from daybook.operators.layout import compiled_apart
 from daybook.sources.cleaning import PUBLISHED_TERMS
-from daybook.storage.files import WriteStyle
+from daybook.storage.files import FAST_ZSTD, WriteStyle, dictionaries_only_for, without_statistics
 
 _CENTIDAYS_BILLED = "reporting_day * 100 - included_centidays"
 
@@ -61,7 +61,16 @@ STATUS_COLUMNS = (
     "portfolio_scope",
 )
 
-HISTORY_STYLE = WriteStyle(settings={"spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK)})
+# Encoding is most of the cost of a history. Its numbers mostly repeat the day before, and compression finds
+# that more cheaply than a dictionary, which looks up every value.
+HISTORY_STYLE = WriteStyle(
+    options={
+        **FAST_ZSTD,
+        **without_statistics({*BASIC_COLUMNS, *STATUS_COLUMNS} - {"account_id", "reporting_date"}),
+        **dictionaries_only_for("reporting_date_status", "account_segmentation"),
+    },
+    settings={"spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK)},
+)
 
 
 def account_age(calendar: Calendar) -> str:

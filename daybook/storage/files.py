@@ -1,7 +1,7 @@
 """Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -13,6 +13,8 @@ from daybook.session import WRITE_SETTINGS, default_settings
 # Apart from its own scratch folders, these are the only paths that the library ever removes.
 _MADE_IN_THIS_RUN: set[str] = set()
 
+FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class WriteStyle:
@@ -22,6 +24,18 @@ class WriteStyle:
     settings: dict[str, str] = field(default_factory=dict)
 
 
+def dictionaries_only_for(*columns: str) -> dict[str, str]:
+    """Parquet options that leave the repeats in all other columns to compression."""
+    per_column = {f"parquet.enable.dictionary#{column}": "true" for column in columns}
+    return per_column | {"parquet.enable.dictionary": "false"}
+
+
+def without_statistics(columns: Iterable[str]) -> dict[str, str]:
+    """Parquet options that spare the writer the bounds of columns by which no reader could skip."""
+    per_column = {f"parquet.column.statistics.enabled#{column}": "false" for column in columns}
+    return per_column | {"parquet.size.statistics.enabled": "false"}
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write rows to a folder that must not exist yet."""
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
