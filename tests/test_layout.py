@@ -3,9 +3,14 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from daybook.history.jobs import accounts_history_advanced
+from daybook.incremental import backfill
+from daybook.risk import ecl
+from daybook.risk.repossession import Repossession
 from daybook.storage.tables import Table
+from tests.expected import assert_same_rows
 
 
 def files_in(folder: str) -> list[pq.ParquetFile]:
@@ -28,3 +33,19 @@ def assert_encoded_as_history(table: Table) -> None:
 def test_a_history_has_dictionaries_only_for_text_and_bounds_only_for_keys(spark, awkward, warehouse):
     accounts_history_advanced(spark, awkward.source, warehouse.path)
     assert_encoded_as_history(warehouse.table("accounts_history_advanced"))
+
+
+@pytest.fixture(scope="module")
+def losses(spark, timeline, tmp_path_factory) -> Table:
+    table = Table(spark, str(tmp_path_factory.mktemp("losses")))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ecl, "ACCOUNTS_PER_FILE", 100)
+        backfill.store_losses(table, timeline, ecl.LossModel.bookable(timeline), Repossession())
+    return table
+
+
+def test_blocks_of_days_and_ranges_of_accounts_give_every_loss_once_and_in_order(losses, expected):
+    assert_same_rows(losses.read(), expected["ecl_by_current_threshold"])
+    days = [sorted(file.read(["account_id"])[0].to_pylist() for file in files_in(day)) for day in losses.folders()]
+    assert len(days) > ecl.DAYS_PER_TASK and max(map(len, days)) == 2
+    assert all(sum(files, []) == sorted(sum(files, [])) for files in days)

@@ -12,6 +12,7 @@ from daybook.history.timeline import Timeline
 from daybook.operators import spans
 from daybook.reporting import closing, status
 from daybook.risk import ecl, provisions
+from daybook.risk.repossession import Repossession
 from daybook.session import default_settings
 from daybook.sources.portfolio import with_market
 
@@ -58,6 +59,14 @@ def test_scoring_is_two_broadcast_lookups(timeline, explained):
     assert re.findall(r"\w*Join|\w*Exchange", plan) == 2 * ["BroadcastHashJoin"] + 2 * ["BroadcastExchange"]
 
 
+def test_losses_are_laid_out_by_day_without_shuffling_or_sorting_days(timeline, explained):
+    rows = ecl.scored_by_day(ecl.LossModel.bookable(timeline).staged(), timeline, ecl.BOOKING_COLUMNS, Repossession())
+    after_expansion, _ = explained(rows).split("Generate explode", 1)
+    assert not re.search("Exchange|Sort", after_expansion)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_fitting_pairs_no_tables_without_a_key(timeline, explained):
     assert not re.search("Cartesian|NestedLoop", explained(booked(timeline)))
 
