@@ -175,6 +175,11 @@ def test_jobs_start_from_a_finished_build(spark, built, warehouse, without_raw_t
         assert_same_rows(warehouse.table(f"reports/{name}").read(), expected[name])
 
 
+def test_the_close_fits_its_loss_model_without_scanning_the_timeline(built):
+    model = published_models(built[1]).bookable_model
+    assert not scans(model.lifetime_risk, "timeline") and not scans(model.lateness_risk, "timeline")
+
+
 # The stricter review, as changes to the constants of the SQL statements.
 REVIEWED_SQL = {
     "cohort_points": {"% 30": "% 15"},
