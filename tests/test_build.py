@@ -19,6 +19,7 @@ from daybook.storage.tables import Table, Warehouse
 from tests.expected import Expected, as_table, assert_same_rows, records
 from tests.faults import MESSAGE, fail_write
 from tests.portfolios import account, at, payment, write_off, write_source
+from tests.test_layout import assert_encoded_as_history
 
 SMALL = {
     "raw_accounts": [account(1), account(2, price=150), account(3, rate="n/a")],
@@ -82,6 +83,11 @@ def test_a_build_without_stored_summaries_gives_the_same_views(built, monkeypatc
         assert_same_rows(models[name], expected[name])
 
 
+@pytest.mark.parametrize("name", ["accounts_history_beginner", "accounts_history_advanced"])
+def test_the_build_encodes_its_histories_like_the_single_jobs(built, name):
+    assert_encoded_as_history(tables_of(built[1]).table(name))
+
+
 def test_losses_are_stored_by_day_and_sorted_by_account(built):
     folders = tables_of(built[1]).table("predict_ecls").folders()
     paths = [path for folder in folders for path in Path(folder).glob("*.parquet")]
