@@ -49,3 +49,8 @@ def test_blocks_of_days_and_ranges_of_accounts_give_every_loss_once_and_in_order
     days = [sorted(file.read(["account_id"])[0].to_pylist() for file in files_in(day)) for day in losses.folders()]
     assert len(days) > ecl.DAYS_PER_TASK and max(map(len, days)) == 2
     assert all(sum(files, []) == sorted(sum(files, [])) for files in days)
+
+
+def test_losses_and_the_timeline_staged_for_them_are_compressed_tightly(losses, timeline):
+    assert {chunk.compression for chunk in column_chunks(losses)} == {"ZSTD"}
+    assert {path.split(".")[-2] for path in timeline.stretches.inputFiles()} == {"zstd"}
