@@ -6,7 +6,7 @@ from daybook.functions.columns import listed, named, quoted
 from daybook.functions.days import utc_day
 from daybook.history import rules, stretches, usage
 from daybook.history.calendar import Calendar
-from daybook.history.daily import BASIC_COLUMNS, STATUS_COLUMNS, account_figures, full_history, published
+from daybook.history.daily import BASIC_COLUMNS, HISTORY_STYLE, STATUS_COLUMNS, account_figures, full_history, published
 from daybook.history.timeline import Timeline
 from daybook.operators import spans
 from daybook.operators.credit import spend
@@ -44,7 +44,7 @@ class NightlyHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.history = warehouse.table("daily_history")
+        self.history = warehouse.table("daily_history").styled(HISTORY_STYLE)
         self.carry = warehouse.table("daily_history_carry")
 
     def start(self, timeline: Timeline) -> None:

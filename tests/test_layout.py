@@ -7,6 +7,7 @@ import pytest
 
 from daybook.history.jobs import accounts_history_advanced
 from daybook.incremental import backfill
+from daybook.incremental.jobs import append_history_days
 from daybook.risk import ecl
 from daybook.risk.repossession import Repossession
 from daybook.storage.tables import Table
@@ -35,6 +36,11 @@ def test_a_history_has_dictionaries_only_for_text_and_bounds_only_for_keys(spark
     assert_encoded_as_history(warehouse.table("accounts_history_advanced"))
 
 
+def test_the_nightly_history_is_encoded_alike_from_its_start_to_its_last_night(spark, awkward, warehouse):
+    append_history_days(spark, awkward.source, warehouse.path, nights=1)
+    assert_encoded_as_history(warehouse.table("daily_history"))
+
+
 @pytest.fixture(scope="module")
 def losses(spark, timeline, tmp_path_factory) -> Table:
     table = Table(spark, str(tmp_path_factory.mktemp("losses")))
