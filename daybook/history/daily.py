@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
-from daybook.functions.days import midnight
+from daybook.functions.days import midnight, select_bounded
 from daybook.functions.numbers import at_least_zero, money, ratio
 from daybook.history import rules
 from daybook.history.calendar import Calendar
 from daybook.history.timeline import BYTES_PER_TASK, Timeline
 from daybook.operators.layout import compiled_apart
 from daybook.sources.cleaning import PUBLISHED_TERMS
+from daybook.storage.columnar import STARTS_RUN, ColumnWriter
 from daybook.storage.files import FAST_ZSTD, WriteStyle, dictionaries_only_for, without_statistics
 
 _CENTIDAYS_BILLED = "reporting_day * 100 - included_centidays"
@@ -61,15 +62,35 @@ STATUS_COLUMNS = (
     "portfolio_scope",
 )
 
+# These stand still within a stretch.
+STEADY_COLUMNS = (
+    "account_id",
+    *PUBLISHED_TERMS,
+    "paid_total",
+    "paid_total_excl_dp",
+    "unlock_price_excl_dp",
+    "nominal_term",
+    "nominal_term_excl_dp",
+    "account_age_in_days",
+    "account_age_excl_dp_in_days",
+    "cohort_month",
+    "cohort_quarter",
+    "cohort_year",
+    "perc_paid",
+)
+_KEYS = ("account_id", "reporting_date")
+_TEXTS = ("reporting_date_status", "account_segmentation")
+
 # Encoding is most of the cost of a history. Its numbers mostly repeat the day before, and compression finds
 # that more cheaply than a dictionary, which looks up every value.
 HISTORY_STYLE = WriteStyle(
     options={
         **FAST_ZSTD,
-        **without_statistics({*BASIC_COLUMNS, *STATUS_COLUMNS} - {"account_id", "reporting_date"}),
-        **dictionaries_only_for("reporting_date_status", "account_segmentation"),
+        **without_statistics({*BASIC_COLUMNS, *STATUS_COLUMNS} - {*_KEYS}),
+        **dictionaries_only_for(*_TEXTS),
     },
     settings={"spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK)},
+    by_column=ColumnWriter(dictionaries=_TEXTS, statistics=_KEYS, steady=STEADY_COLUMNS),
 )
 
 
@@ -84,14 +105,23 @@ def published(days: DataFrame, *columns: str, **formulas: str) -> DataFrame:
     return days.select(*named(**{column: known.get(column, column) for column in columns}))
 
 
-def basic_history(timeline: Timeline) -> DataFrame:
-    """Every account on every day, with its terms, payments, age and cohorts."""
-    return published(_with_account_figures(timeline).days(), *BASIC_COLUMNS)
+def basic_history(timeline: Timeline, in_runs: bool = False) -> DataFrame:
+    """Every account on every day, with its terms, payments, age and cohorts.
+
+    `in_runs` flags the first day of each stretch, for rows that are stored as they are, neither filtered nor moved.
+    """
+    return _history(_with_account_figures(timeline).days(), BASIC_COLUMNS, in_runs)
 
 
-def full_history(timeline: Timeline) -> DataFrame:
+def full_history(timeline: Timeline, in_runs: bool = False) -> DataFrame:
     """The basic history plus daily use, status, lateness, share repaid, usage rate and segment."""
-    return published(_with_account_figures(timeline).rows(), *BASIC_COLUMNS, *STATUS_COLUMNS)
+    return _history(_with_account_figures(timeline).rows(), (*BASIC_COLUMNS, *STATUS_COLUMNS), in_runs)
+
+
+def _history(days: DataFrame, columns: tuple[str, ...], in_runs: bool) -> DataFrame:
+    flag = {STARTS_RUN: "day <=> start_day"} if in_runs else {}
+    known = PUBLISHED_TERMS | DAILY_FIGURES
+    return select_bounded(days, **{column: known.get(column, column) for column in columns}, **flag)
 
 
 def _with_account_figures(timeline: Timeline) -> Timeline:

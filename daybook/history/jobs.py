@@ -17,13 +17,13 @@ def date_spine(spark: SparkSession, source: str, target: str | None = None) -> D
 
 def accounts_history_beginner(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every account on every day, with its terms, daily and total payments, age and cohorts."""
-    history = daily.basic_history(Timeline.of_payments(Portfolio(spark, source)))
+    history = daily.basic_history(Timeline.of_payments(Portfolio(spark, source)), in_runs=True)
     return Warehouse(spark, target).publish("accounts_history_beginner", history, daily.HISTORY_STYLE)
 
 
 def accounts_history_advanced(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the full daily history, with daily use, status, days late, usage rate and risk segment."""
-    history = daily.full_history(Timeline.of(Portfolio(spark, source)))
+    history = daily.full_history(Timeline.of(Portfolio(spark, source)), in_runs=True)
     return Warehouse(spark, target).publish("accounts_history_advanced", history, daily.HISTORY_STYLE)
 
 

@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from daybook.functions.columns import named
+from daybook.functions.days import select_bounded
 from daybook.history import rules, stretches, usage
 from daybook.history.calendar import Calendar
 from daybook.operators.credit import credit_on_day
@@ -154,26 +155,28 @@ def _daily_of(portfolio: Portfolio) -> tuple[DataFrame, Calendar]:
 
 def _rated(rows: DataFrame) -> DataFrame:
     days_left = "int(days - coalesce(day - start_day, 0))"
-    return rows.select(
+    return select_bounded(
+        rows,
         "*",
-        *named(
-            mark=f"length(use_marks) - {days_left} * size(statuses) + place + 1",
-            **rules.rating(usage.usage_rate("use_marks", through="mark")),
-        ),
+        mark=f"length(use_marks) - {days_left} * size(statuses) + place + 1",
+        **rules.rating(usage.usage_rate("use_marks", through="mark")),
     )
 
 
 def _with_day_values(days: DataFrame) -> DataFrame:
     """Work out how things stand on the `day` of each row, from the stretch that holds it."""
-    return days.select(
+    with_money = select_bounded(days, "*", reporting_day="day - day_one + 1").select(
         "*",
         *named(
-            reporting_day="day - day_one + 1",
             amount_cents="IF(day > start_day, 0, start_amount_cents)",
             instalment_cents="IF(day > start_day, 0, start_instalment_cents)",
             released_cents=rules.released("day", "instalment_cents"),
             **credit_on_day(),
-            cut_off_day="IF(day >= next_cut_off_day, next_cut_off_day, prior_cut_off_day)",
-            **rules.standing(uses_credit="day < off_day"),
         ),
     )
+    return select_bounded(
+        with_money,
+        "*",
+        cut_off_day="IF(day >= next_cut_off_day, next_cut_off_day, prior_cut_off_day)",
+        **rules.standing(uses_credit="day < off_day"),
+    )

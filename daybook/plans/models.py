@@ -40,8 +40,8 @@ HISTORIES = {
     TIMELINE: lambda models: Timeline.build(
         models[ACCOUNTS], models[DAILY_PAYMENTS], models.calendar, models[WRITE_OFFS]
     ).stretches,
-    "accounts_history_beginner": lambda models: daily.basic_history(models.timeline),
-    "accounts_history_advanced": lambda models: daily.full_history(models.timeline),
+    "accounts_history_beginner": lambda models: daily.basic_history(models.timeline, in_runs=True),
+    "accounts_history_advanced": lambda models: daily.full_history(models.timeline, in_runs=True),
     SEGMENTS: lambda models: segments.threshold_segments(models.timeline),
     SPELL_ENDS: lambda models: lateness.spell_ends(models.timeline),
 }

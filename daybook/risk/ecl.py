@@ -20,6 +20,7 @@ from daybook.operators.spans import Pick, between, every_day
 from daybook.risk import defaults, lateness, lifetime, segments
 from daybook.risk.repossession import Repossession
 from daybook.risk.segments import AT_REGISTRATION, CHUNKS, chunk_of, chunk_start
+from daybook.storage.columnar import ColumnWriter
 from daybook.storage.files import WriteStyle, dictionaries_only_for, without_statistics
 from daybook.storage.scratch import staged
 from daybook.tuning import Tuning
@@ -73,23 +74,26 @@ BOOKING_COLUMNS = (
     "stage",
 )
 
+# Dictionaries of the other columns, for all open files, would not fit the processor's cache.
+_FEW_VALUES = (
+    "account_segmentation",
+    "days_disabled",
+    "perc_paid_current",
+    "stage",
+    "repayment_prob_churn",
+    "repayment_loss",
+    "immediate_prob_churn",
+)
+
 BY_DAY_STYLE = WriteStyle(
     options={
         "compression": "zstd",
         **without_statistics({*PREDICTION_COLUMNS, *BOOKING_COLUMNS} - {"account_id"}),
-        # These have few values. Larger dictionaries for all open files would not fit the processor's cache.
-        **dictionaries_only_for(
-            "account_segmentation",
-            "days_disabled",
-            "perc_paid_current",
-            "stage",
-            "repayment_prob_churn",
-            "repayment_loss",
-            "immediate_prob_churn",
-        ),
+        **dictionaries_only_for(*_FEW_VALUES),
     },
     # Spark sorts a task's remaining rows as soon as it has this many files open.
     settings={"spark.sql.maxConcurrentOutputFileWriters": str(DAYS_PER_TASK + 1)},
+    by_column=ColumnWriter(dictionaries=_FEW_VALUES, statistics=("account_id",)),
 )
 
 

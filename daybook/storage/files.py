@@ -1,6 +1,7 @@
 """Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
 import json
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -8,7 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.session import WRITE_SETTINGS, default_settings
+from daybook.session import WRITE_SETTINGS, default_settings, forced_settings
+from daybook.storage.columnar import BATCH_SETTINGS, STARTS_RUN, ColumnWriter
 
 # Apart from its own scratch folders, these are the only paths that the library ever removes.
 _MADE_IN_THIS_RUN: set[str] = set()
@@ -18,10 +20,14 @@ FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 @dataclass(frozen=True)
 class WriteStyle:
-    """The Parquet options and session settings under which a kind of table is written. No row depends on them."""
+    """The Parquet options and session settings under which a kind of table is written. No row depends on them.
+
+    `by_column` takes the place of Spark's writer and its `options` where the table lies on a mounted file system.
+    """
 
     options: dict[str, str] = field(default_factory=dict)
     settings: dict[str, str] = field(default_factory=dict)
+    by_column: ColumnWriter | None = None
 
 
 def dictionaries_only_for(*columns: str) -> dict[str, str]:
@@ -36,10 +42,20 @@ def without_statistics(columns: Iterable[str]) -> dict[str, str]:
     return per_column | {"parquet.size.statistics.enabled": "false"}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), by_column: ColumnWriter | None = None, **options: str
+) -> None:
     """Write rows to a folder that must not exist yet."""
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+        if by_column and (mounted := Folder(rows.sparkSession, path).mounted_path()):
+            if os.path.exists(mounted):
+                raise FileExistsError(path)
+            with forced_settings(rows.sparkSession, BATCH_SETTINGS):
+                if by_column.write(rows, mounted, *partition_by):
+                    return
+            # A table without rows still needs its folder and schema.
+            rows = rows.limit(0)
+        rows.drop(STARTS_RUN).write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 class Folder:
@@ -51,6 +67,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def mounted_path(self) -> str | None:
+        """The folder as the operating system knows it; None if it takes a Hadoop connector to reach it."""
+        address = self._files.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order. They cross from the JVM as one string."""
         matches = self._files.globStatus(self._child(pattern))

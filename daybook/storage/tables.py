@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.session import default_settings, forced_settings
+from daybook.storage.columnar import STARTS_RUN
 from daybook.storage.files import Folder, Journal, WriteStyle, write_parquet
 from daybook.storage.scratch import scratch_folder
 
@@ -114,12 +115,12 @@ class Table:
         """Write rows that stay invisible until they are committed."""
         latest = self._latest()
         write = self._data.new_name(_write_prefix(latest.number + 1))
-        options = self._style.options | _PARTITION_ZONE
+        partitions, options = [partition_by] if partition_by else [], self._style.options | _PARTITION_ZONE
         with forced_settings(rows.sparkSession, self._style.settings):
-            write_parquet(rows, f"{self.path}/data/{write}", [partition_by] if partition_by else [], **options)
+            write_parquet(rows, f"{self.path}/data/{write}", partitions, self._style.by_column, **options)
         folders = [f"{write}/{name}" for name in self._data.names(f"{write}/*=*")] if partition_by else [write]
         batch = latest.batch if batch is None else batch
-        return Commit(latest.number + 1, batch, rows.schema.jsonValue(), partition_by, folders)
+        return Commit(latest.number + 1, batch, rows.drop(STARTS_RUN).schema.jsonValue(), partition_by, folders)
 
     def commit(self, draft: Commit, beside: Sequence[str] = ()) -> None:
         """Fails if another writer has committed since the draft was begun."""

@@ -109,3 +109,10 @@ def test_the_bootstrap_draws_per_account_within_the_shuffle_of_the_timeline(awkw
     per_point, per_account = plan.split("Generate inline(curve")
     assert "xxhash64" in per_account and "xxhash64" not in per_point
     assert plan.count("hashpartitioning(account_id") == explained(points).count("hashpartitioning(account_id")
+
+
+def test_only_the_credit_of_a_day_is_checked_for_overflow(spark, timeline, explained):
+    stages = explained(daily.full_history(timeline), "codegen").split("== Subtree")
+    (per_day,) = (stage for stage in stages if "bitmapCount" in stage)
+    assert len(re.findall(r"MathUtils\.\w+Exact", per_day)) == 5
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
