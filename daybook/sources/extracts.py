@@ -1,11 +1,16 @@
 """Loading the delivered CSV extracts into stored raw tables."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from daybook.functions.columns import listed, named
-from daybook.session import default_settings
+from daybook.operators.layout import shuffle_partitions
+from daybook.session import default_settings, forced_settings
 from daybook.sources.schemas import RAW_TABLES, SCHEMAS
+from daybook.storage.files import Folder
+from daybook.storage.scratch import staged
 from daybook.storage.tables import Warehouse
 
 # The extracts' dialect: RFC 4180 quoting, values kept exactly as written, times to the microsecond.
@@ -19,6 +24,9 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# One task counts the distinct values of about so many bytes of an extract.
+PROFILED_BYTES_PER_TASK = 128 * 2**20
+
 
 def read_extract(spark: SparkSession, folder: str, name: str, line_end: str = "\n") -> DataFrame:
     """Read `<name>.csv`, a file or a folder of files, under its declared schema.
@@ -45,6 +53,14 @@ def load(folder: str, warehouse: Warehouse, line_end: str = "\n") -> None:
         warehouse.table(name).commit(draft)
 
 
+def profile_loaded(folder: str, warehouse: Warehouse, name: str) -> DataFrame:
+    """The `profile` of a stored raw table. Most values are distinct, so a larger extract gets more tasks."""
+    rows, size = warehouse.table(name).read(), Folder(warehouse.spark, folder).size(f"{name}.csv")
+    tasks = max(shuffle_partitions(rows), ceil(size / PROFILED_BYTES_PER_TASK))
+    with forced_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        return staged(profile(name, rows), "profile")
+
+
 def profile(name: str, rows: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and characters of each column, from a single scan."""
     values = listed(f"string(`{column}`)" for column in rows.columns)

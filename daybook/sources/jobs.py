@@ -17,7 +17,7 @@ def load_extracts(spark: SparkSession, source: str, target: str | None = None, l
     """
     warehouse = Warehouse(spark, target)
     extracts.load(source, warehouse, line_end)
-    return reduce(DataFrame.unionByName, (extracts.profile(name, warehouse.table(name).read()) for name in RAW_TABLES))
+    return reduce(DataFrame.unionByName, (extracts.profile_loaded(source, warehouse, name) for name in RAW_TABLES))
 
 
 def cleaned_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -123,6 +123,11 @@ class Folder:
         if self.has(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
+    def size(self, pattern: str) -> int:
+        """The bytes in the files and folders that match a glob pattern."""
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def fingerprint(self) -> str:
         """Text that changes when the files here are replaced, without reading them."""
         status, content = self._files.getFileStatus(self._path), self._files.getContentSummary(self._path)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 
 from daybook.functions.columns import named
 from daybook.functions.parsing import FLAG, HUNDREDTHS, INSTANT
-from daybook.sources import jobs
+from daybook.sources import extracts, jobs
 from daybook.sources.portfolio import Portfolio
 from daybook.sources.schemas import RAW_TABLES, SCHEMAS, SchemaMismatch
 from tests.expected import as_table, assert_same_rows, records
@@ -134,3 +135,18 @@ def test_an_extract_with_another_header_is_refused_and_nothing_is_replaced(spark
     with pytest.raises(Exception, match="(?i)header"):
         jobs.load_extracts(spark, folder, warehouse.path)
     assert not any(warehouse.table(name).exists() for name in RAW_TABLES)
+
+
+def test_a_larger_extract_is_profiled_by_more_tasks(spark, tmp_path, warehouse, monkeypatch, capsys):
+    def explained(name, rows):
+        profile(name, rows).explain()
+        return profile(name, rows)
+
+    folder = write_extracts(tmp_path, {"raw_payments": [payment(1, at(day), 5) for day in range(200)]})
+    profile, size = extracts.profile, (tmp_path / "raw_payments.csv").stat().st_size
+    monkeypatch.setattr(extracts, "profile", explained)
+    monkeypatch.setattr(extracts, "PROFILED_BYTES_PER_TASK", size // 20 + 1)
+    rows = jobs.load_extracts(spark, folder, warehouse.path).where("table_name = 'raw_payments'").collect()
+    distinct = {row.column_name: row.distinct_values for row in rows}
+    assert (distinct["account_id"], distinct["payment_effective_date"]) == (1, 200)
+    assert re.findall(r"hashpartitioning\(position.*, (\d+)\)", capsys.readouterr().out) == ["8", "20", "8"]
