@@ -51,7 +51,8 @@ class NightlyHistory:
         """Store the history through the timeline's last day, unless that day is stored already."""
         last_day = timeline.calendar.last_day
         self.carry.replace(_carry_after(timeline), batch=last_day)
-        self.history.replace(full_history(timeline).where("reporting_date IS NOT NULL").drop(*_AGES), batch=last_day)
+        dated = timeline.where("start_day IS NOT NULL")
+        self.history.replace(full_history(dated, in_runs=True, without=_AGES), batch=last_day)
 
     def add_day(self, day: int, accounts: DataFrame, daily: DataFrame, write_offs: DataFrame) -> None:
         """Add the next reporting day. Of the `daily` payments, only those reported on it are read."""
